@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +88,11 @@ def bronze_ingest(
 
 def read_bronze(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Bronze as written, with columns added by later deliveries merged in."""
-    if not storage.path_exists(spark, path):
+    try:
+        df = feeds.read_table(spark, path, merge_schema=True)
+    except AnalysisException:
+        # Not written yet, or written with no rows: no files to take a schema from.
         return spark.createDataFrame([], presets.RAW_SCHEMAS[table])
-    df = feeds.read_table(spark, path, merge_schema=True)
     declared = raw_column_order(table)
     return df.select(*[c for c in declared if c in df.columns], *[c for c in df.columns if c not in declared])
 
