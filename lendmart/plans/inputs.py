@@ -8,6 +8,7 @@ cleaning is a projection fused into the scan stage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,14 +56,37 @@ def silver_rows(
     return layers.refine(feed_months(spark, root, table, start, end), table, contract)
 
 
-def typed_ledger_rows(spark: SparkSession, root: str, contracts=None, start=presets.BACKFILL_START, end=presets.BACKFILL_END) -> DataFrame:
-    """Ledger rows of the range, typed as silver types them (no de-duplication)."""
+def typed_ledger_rows(
+    spark: SparkSession,
+    root: str,
+    contracts=None,
+    start: DateLike | None = presets.BACKFILL_START,
+    end: DateLike | None = presets.BACKFILL_END,
+) -> DataFrame:
+    """Ledger rows of the range (every row when both bounds are None), typed as silver types them."""
     contracts = contracts or layers.contracts_from(spark, root)
     contract = layers.silver_contract(contracts, presets.LOANS)
-    return layers.clean_feed(feed_months(spark, root, presets.LOANS, start, end), presets.LOANS, contract)
+    rows = raw_feed(spark, root, presets.LOANS) if start is None and end is None else feed_months(spark, root, presets.LOANS, start, end)
+    return layers.clean_feed(rows, presets.LOANS, contract)
+
 
+def latest_ledger(
+    spark: SparkSession,
+    root: str,
+    contracts=None,
+    start: DateLike | None = presets.BACKFILL_START,
+    end: DateLike | None = presets.BACKFILL_END,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per loan-month: the version with the latest export time (NULL earliest).
 
-def latest_ledger(spark: SparkSession, root: str, contracts=None, start=presets.BACKFILL_START, end=presets.BACKFILL_END) -> DataFrame:
-    """One row per loan-month: the version with the latest export time (NULL earliest)."""
+    Versions of a loan-month with the same export time are identical, so the
+    survivor's values do not depend on which other columns are carried:
+    ``columns`` limits the row to what the caller needs, and only those
+    columns are read from the feed.
+    """
     rows = typed_ledger_rows(spark, root, contracts, start, end)
+    if columns is not None:
+        keep = [*presets.FEED_KEYS[presets.LOANS], presets.EXPORT_TS_COL]
+        rows = rows.select(*keep, *[c for c in columns if c not in keep])
     return dedup.latest_version(rows, presets.FEED_KEYS[presets.LOANS], presets.EXPORT_TS_COL)

@@ -15,12 +15,15 @@ from lendmart.plans import inputs, layers
 from lendmart.sources import feeds, storage
 
 LEDGER_KEY = list(presets.FEED_KEYS[presets.LOANS])
+# Ledger columns the labels and delinquency columns are derived from.
+LABEL_INPUTS = ("Customer_ID", "installment_num", "overdue_amt", "due_amt")
 DELINQUENCY_COLUMNS = ("loan_id", "snapshot_date", "Customer_ID", "mob", "installments_missed", "first_missed_date", "dpd")
 
 
 def loan_delinquency(spark: SparkSession, root: str) -> DataFrame:
     """Months on book, missed instalments, first missed date and days past due per loan-month."""
-    return with_delinquency(inputs.latest_ledger(spark, root)).select(*DELINQUENCY_COLUMNS)
+    ledger = inputs.latest_ledger(spark, root, columns=[*LABEL_INPUTS])
+    return with_delinquency(ledger).select(*DELINQUENCY_COLUMNS)
 
 
 def _read_labels(spark: SparkSession, path: str, contract) -> DataFrame:
@@ -35,7 +38,8 @@ def label_store(spark: SparkSession, root: str) -> DataFrame:
     """
     contracts = layers.contracts_from(spark, root)
     path = layers.MartPaths(storage.new_run_folder(spark, "label-store")).gold(presets.LABEL_STORE)
-    ledger = inputs.silver_rows(spark, root, presets.LOANS, contracts)
+    # Silver keeps each loan-month's latest export; only the label inputs are carried.
+    ledger = inputs.latest_ledger(spark, root, contracts, columns=LABEL_INPUTS)
     contract = layers.gold_contract(contracts, presets.LABEL_STORE)
     layers.label_store_job(ledger, contract, path, presets.BACKFILL_START, presets.BACKFILL_END)
     return _read_labels(spark, path, contract)
@@ -45,7 +49,7 @@ def label_store_all_dates(spark: SparkSession, root: str) -> DataFrame:
     """Label every ledger row at month 6 whatever its date, replacing the whole store."""
     contracts = layers.contracts_from(spark, root)
     path = layers.MartPaths(storage.new_run_folder(spark, "label-store-all")).gold(presets.LABEL_STORE)
-    ledger = layers.refine(inputs.raw_feed(spark, root, presets.LOANS), presets.LOANS, layers.silver_contract(contracts, presets.LOANS))
+    ledger = inputs.latest_ledger(spark, root, contracts, start=None, end=None, columns=LABEL_INPUTS)
     contract = layers.gold_contract(contracts, presets.LABEL_STORE)
     layers.label_store_job(ledger, contract, path)
     return _read_labels(spark, path, contract)
@@ -81,7 +85,7 @@ def label_store_by_definition(spark: SparkSession, root: str) -> DataFrame:
     """One label store per label definition, kept apart by a definition partition."""
     contracts = layers.contracts_from(spark, root)
     path = f"{storage.new_run_folder(spark, 'labels-by-definition')}/gold/label_store_by_definition"
-    ledger = inputs.silver_rows(spark, root, presets.LOANS, contracts)
+    ledger = inputs.latest_ledger(spark, root, contracts, columns=LABEL_INPUTS)
     definitions = feeds.read_config(spark, root, presets.LABEL_DEFINITIONS)
     labels = labels_by_definition(ledger, definitions)
     write_definition_labels(labels, path)
@@ -161,7 +165,7 @@ def label_restatements(spark: SparkSession, root: str, dpd: int = presets.DEFAUL
 
 def label_summary(spark: SparkSession, root: str) -> DataFrame:
     """Loans, defaults and default rate per month and label definition of the label store."""
-    labels = label_store_rows(inputs.silver_rows(spark, root, presets.LOANS))
+    labels = label_store_rows(inputs.latest_ledger(spark, root, columns=LABEL_INPUTS))
     return summarize_labels(labels)
 
 

@@ -24,14 +24,17 @@ LOAN = presets.LOAN_COL
 CUST = presets.CUSTOMER_COL
 
 
-def delinquent_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Latest-version ledger with months on book and days past due."""
-    return with_delinquency(inputs.latest_ledger(spark, root))
+DELINQUENCY_INPUTS = ("installment_num", "overdue_amt", "due_amt")
+
+
+def delinquent_ledger(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Latest-version ledger with months on book and days past due, plus ``columns``."""
+    return with_delinquency(inputs.latest_ledger(spark, root, columns=[*DELINQUENCY_INPUTS, *columns]))
 
 
 def dpd_bucket_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Loans, balance and overdue amount per month and days-past-due bucket."""
-    df = delinquent_ledger(spark, root).withColumn("dpd_bucket", dq.dpd_bucket(F.col("dpd")))
+    df = delinquent_ledger(spark, root, "balance").withColumn("dpd_bucket", dq.dpd_bucket(F.col("dpd")))
     return df.groupBy(SNAP, "dpd_bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
         F.sum(F.col("balance").cast("double")).alias("balance"),
@@ -53,7 +56,7 @@ def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def vintage_default_curve(spark: SparkSession, root: str, dpd: int = presets.DEFAULT_DPD) -> DataFrame:
     """Share of each start-month cohort's loans at least ``dpd`` days past due, by month on book."""
-    df = delinquent_ledger(spark, root).where(F.col("loan_start_date").isNotNull() & F.col("mob").isNotNull())
+    df = delinquent_ledger(spark, root, "loan_start_date").where(F.col("loan_start_date").isNotNull() & F.col("mob").isNotNull())
     df = df.withColumn("cohort_month", F.trunc("loan_start_date", "month"))
     per_loan = df.groupBy("cohort_month", "mob", LOAN).agg(F.max((F.col("dpd") >= dpd).cast("int")).alias("hit"))
     out = per_loan.groupBy("cohort_month", "mob").agg(
@@ -114,7 +117,10 @@ def portfolio_totals(ledger: DataFrame) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
     """Loans, customers, balances, overdue amounts and delinquent counts per month."""
-    return portfolio_totals(delinquent_ledger(spark, root))
+    return portfolio_totals(delinquent_ledger(spark, root, CUST, "balance"))
+
+
+EXPOSURE_INPUTS = (CUST, "loan_amt", "balance")
 
 
 def exposure(ledger: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def exposure(ledger: DataFrame) -> DataFrame:
 
 
 def customer_loan_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return exposure(delinquent_ledger(spark, root))
+    return exposure(delinquent_ledger(spark, root, *EXPOSURE_INPUTS))
 
 
 def top_exposure_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -144,7 +150,7 @@ def top_exposure_customers(spark: SparkSession, root: str, k: int = 10) -> DataF
     per-task top-k before the shuffle: each task sends at most ``k`` rows per
     month.
     """
-    ex = exposure(delinquent_ledger(spark, root))
+    ex = exposure(delinquent_ledger(spark, root, *EXPOSURE_INPUTS))
     w = Window.partitionBy(SNAP).orderBy(F.col("total_balance").desc_nulls_last(), F.col(CUST).asc())
     ranked = ex.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(SNAP, F.col("rank").cast("int"), CUST, "total_balance", "loans")
@@ -184,7 +190,7 @@ def ledger_gap_report(spark: SparkSession, root: str) -> DataFrame:
     only the months in between, so no calendar is joined.
     """
     w = Window.partitionBy(LOAN).orderBy(SNAP)
-    df = inputs.latest_ledger(spark, root).select(LOAN, SNAP).withColumn("prev", F.lag(SNAP).over(w))
+    df = inputs.latest_ledger(spark, root, columns=[]).select(LOAN, SNAP).withColumn("prev", F.lag(SNAP).over(w))
     gaps = df.where(F.col("prev").isNotNull() & (F.add_months(F.col("prev"), 1) < F.col(SNAP)))
     missing = F.sequence(F.add_months(F.col("prev"), 1), F.add_months(F.col(SNAP), -1), F.expr("interval 1 month"))
     return gaps.select(LOAN, F.explode(missing).alias("missing_month"))
@@ -192,7 +198,7 @@ def ledger_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def undefined_dpd_report(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows whose days past due are undefined or that can never be labelled."""
-    df = inputs.latest_ledger(spark, root)
+    df = inputs.latest_ledger(spark, root, columns=DELINQUENCY_INPUTS)
     overdue, due = F.col("overdue_amt"), F.col("due_amt")
     reasons = F.array(
         F.when((overdue > 0) & (due.isNull() | (due == 0)), F.lit("overdue_without_due")),

@@ -21,7 +21,6 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,20 +141,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Record a finished step as a small JSON document written by Spark."""
+    """Record a step's state as one small JSON file, replacing any earlier state."""
     text = json.dumps(payload, sort_keys=True, default=str)
-    spark.createDataFrame([(text,)], "payload string").coalesce(1).write.mode("overwrite").json(path)
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The payload of a marker, or None when the step has not finished."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    """The payload of a step's marker, or None when the step never started."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or not fs.isFile(p):
         return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        rows = spark.read.schema("payload string").json(path).collect()
-    except AnalysisException:
-        return None
-    return json.loads(rows[0]["payload"]) if rows else None
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return json.loads(line) if line else None
 
 
 def months_in(values: Iterable[dt.date]) -> list[dt.date]:
