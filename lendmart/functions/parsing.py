@@ -65,31 +65,35 @@ def spark_type(name: str) -> DataType:
 def parse_int_text(c: Column) -> Column:
     """Integer from text: digits with an optional fraction cut toward zero.
 
-    Anything else, and values beyond the 32-bit range, give NULL.
+    Anything else, and values beyond the 32-bit range, give NULL. The
+    anchored pattern extracts the number or an empty string, so the input is
+    referenced once and no guard has to re-evaluate it.
     """
-    body = F.regexp_extract(c, INT_TEXT, 1)
-    as_decimal = try_cast(F.when(c.rlike(INT_TEXT), body), "decimal(38,18)")
+    as_decimal = try_cast(F.regexp_extract(c, INT_TEXT, 1), "decimal(38,18)")
     return try_cast(as_decimal, "int")
 
 
-def _finite_float(c: Column) -> Column:
-    """NULL for values outside the finite 32-bit range (and NaN)."""
-    return F.when(F.abs(c) <= F.lit(FLOAT_MAX), c.cast("float"))
+def finite_float(c: Column) -> Column:
+    """NULL for values outside the finite 32-bit range (infinities and NaN)."""
+    return F.when(F.abs(c) <= F.lit(FLOAT_MAX), c)
 
 
 def parse_float_text(c: Column) -> Column:
-    """32-bit float from text in decimal or exponent form; other text is NULL."""
-    body = F.regexp_extract(c, FLOAT_TEXT, 1)
-    # Round once from the decimal text, then drop values too large for 32 bits.
-    parsed = try_cast(F.when(c.rlike(FLOAT_TEXT), body), "float")
-    return F.when(F.abs(parsed) <= F.lit(FLOAT_MAX), parsed)
+    """32-bit float from text in decimal or exponent form; other text is NULL.
+
+    Values too large for 32 bits come out infinite: apply :func:`finite_float`
+    to the result (as :func:`to_type` callers do in a following projection).
+    """
+    return try_cast(F.regexp_extract(c, FLOAT_TEXT, 1), "float")
 
 
 def to_type(c: Column, source: DataType, target: DataType) -> Column:
     """Convert a column of type ``source`` to ``target`` without raising.
 
     Text is parsed with the grammars above; numbers are narrowed with
-    overflow giving NULL; other combinations use ``try_cast``.
+    overflow giving NULL (integers) or infinity (floats, see
+    :func:`finite_float`); other combinations use ``try_cast``. The input is
+    referenced once, so it may be any expression.
     """
     if source == target:
         return c
@@ -104,13 +108,9 @@ def to_type(c: Column, source: DataType, target: DataType) -> Column:
     if isinstance(target, FloatType):
         if isinstance(source, StringType):
             return parse_float_text(c)
-        if isinstance(source, _INTEGRAL):
-            return c.cast("float")
-        if isinstance(source, _FRACTIONAL):
-            return _finite_float(c.cast("double"))
+        return c.cast("float")
     if isinstance(target, DoubleType) and isinstance(source, StringType):
-        body = F.regexp_extract(c, FLOAT_TEXT, 1)
-        return try_cast(F.when(c.rlike(FLOAT_TEXT), body), "double")
+        return try_cast(F.regexp_extract(c, FLOAT_TEXT, 1), "double")
     if isinstance(target, StringType):
         return c.cast("string")
     return try_cast(c, target.simpleString())

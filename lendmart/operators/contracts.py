@@ -11,10 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FloatType, StructField, StructType
 
 from lendmart.functions.cleaning import ColumnRule
-from lendmart.functions.parsing import spark_type, to_type
+from lendmart.functions.parsing import finite_float, spark_type, to_type
 
 
 @dataclass(frozen=True)
@@ -61,16 +61,26 @@ def require_columns(df: DataFrame, contract: Contract) -> None:
 
 
 def apply_rules(df: DataFrame, rules: tuple[ColumnRule, ...]) -> DataFrame:
-    """Apply each column's cleaning steps in one projection; other columns pass."""
+    """Apply each column's cleaning steps; other columns pass unchanged.
+
+    Step ``k`` of every column is one projection over the outputs of step
+    ``k - 1``. Steps refer to their input several times (a format check and
+    the value), so each input must be a computed column, not a repeated
+    expression: Catalyst keeps the projections apart rather than re-running
+    a regular expression per reference.
+    """
     if not rules:
         return df
     types = {f.name: f.dataType for f in df.schema.fields}
-    exprs = {}
-    for rule in rules:
-        if rule.column in types:
-            c, _ = rule.apply(F.col(rule.column), types[rule.column])
-            exprs[rule.column] = c
-    return df.withColumns(exprs)
+    active = [r for r in rules if r.column in types]
+    for k in range(max((len(r.steps) for r in active), default=0)):
+        exprs = {}
+        for rule in active:
+            if k < len(rule.steps):
+                c, types[rule.column] = rule.steps[k](F.col(rule.column), types[rule.column])
+                exprs[rule.column] = c
+        df = df.withColumns(exprs)
+    return df
 
 
 def conform_types(df: DataFrame, contract: Contract, keep_undeclared: bool = True) -> DataFrame:
@@ -78,11 +88,17 @@ def conform_types(df: DataFrame, contract: Contract, keep_undeclared: bool = Tru
 
     Declared columns come first, in contract order; undeclared columns follow
     unchanged when ``keep_undeclared`` (silver is open), else are dropped.
+    Floats outside the 32-bit range become NULL in a second projection.
     """
     require_columns(df, contract)
     types = {f.name: f.dataType for f in df.schema.fields}
-    declared = [
-        to_type(F.col(name), types[name], spark_type(t)).alias(name) for name, t in contract.columns
-    ]
+    targets = {name: spark_type(t) for name, t in contract.columns}
+    declared = [to_type(F.col(name), types[name], targets[name]).alias(name) for name in contract.names]
     rest = [F.col(c) for c in df.columns if c not in set(contract.names)] if keep_undeclared else []
-    return df.select(*declared, *rest)
+    typed = df.select(*declared, *rest)
+    narrowed = {
+        name: finite_float(F.col(name))
+        for name, t in targets.items()
+        if isinstance(t, FloatType) and types[name] != t
+    }
+    return typed.withColumns(narrowed) if narrowed else typed
