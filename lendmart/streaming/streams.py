@@ -161,7 +161,62 @@ def restate_portfolio(spark: SparkSession, ledger_path: str, contract: ct.Contra
     storage.replace_months(portfolio_totals(with_delinquency(ledger)), totals_path, months)
 
 
-# --------------------------------------------------------------- clickstream
+# ---------------------------------------------------------- customer feeds
+
+
+def merge_silver(spark: SparkSession, batch: DataFrame, path: str, contract: ct.Contract) -> list[dt.date]:
+    """Merge cleaned rows into a silver table with one row per key; returns the months touched.
+
+    The survivor of a key is the largest row (see ``dedup_by_key``), which
+    does not depend on arrival order, so replaying a batch changes nothing.
+    """
+    typed = storage.checkpointed(batch)
+    months = sorted(r[0] for r in typed.select(SNAP).distinct().collect() if r[0] is not None)
+    if not months:
+        return []
+    existing = snapshots.dates_filter(layers.read_silver(spark, path, contract), months)
+    union = existing.unionByName(typed.select(*existing.columns))
+    merged = storage.checkpointed(dedup.dedup_by_key(union, list(contract.keys)))
+    storage.replace_months(merged, path, months)
+    return months
+
+
+def stream_silver(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    contract: ct.Contract,
+    silver_path: str,
+    checkpoint: str,
+    on_months: Callable[[list[dt.date]], None] | None = None,
+    start=presets.BACKFILL_START,
+    end=presets.BACKFILL_END,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep a customer feed's silver table current; ``on_months`` hears of every changed month."""
+    rows = _in_range(feed_stream(spark, source, table, max_files_per_trigger), start, end)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        months = merge_silver(spark, layers.clean_feed(batch, table, contract), silver_path, contract)
+        if on_months and months:
+            on_months(months)
+
+    run_batches(rows, handle, checkpoint)
+
+
+def restate_history(spark: SparkSession, silver_path: str, contract: ct.Contract, history_path: str, months: list[dt.date]) -> None:
+    """Recompute clickstream history statistics from the earliest changed month on.
+
+    A changed month M changes the statistics of M and of every later month
+    of the same customers, so all silver months from M are restated.
+    """
+    silver = layers.read_silver(spark, silver_path, contract)
+    later = sorted(r[0] for r in silver.where(F.col(SNAP) >= F.lit(months[0])).select(SNAP).distinct().collect())
+    if not later:
+        return
+    stats = clickstream_long(silver.where(F.col(SNAP) <= F.lit(later[-1])))
+    stats = storage.checkpointed(stats.where(F.col(SNAP) >= F.lit(months[0])))
+    storage.replace_months(stats, history_path, later)
 
 
 def stream_clickstream_history(
@@ -175,27 +230,90 @@ def stream_clickstream_history(
     end=presets.BACKFILL_END,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep clickstream history statistics current, late months included.
+    """Keep clickstream history statistics current, late months included."""
 
-    Each batch is merged into silver (one row per customer-month). A batch
-    whose earliest month is M changes the statistics of M and every later
-    month, so those months are recomputed from silver and replaced.
-    """
-    keys = list(contract.keys)
-    rows = _in_range(feed_stream(spark, source, presets.CLICKSTREAM, max_files_per_trigger), start, end)
+    def restate(months: list[dt.date]) -> None:
+        restate_history(spark, silver_path, contract, history_path, months)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = storage.checkpointed(layers.clean_feed(batch, presets.CLICKSTREAM, contract))
-        months = sorted(r[0] for r in typed.select(SNAP).distinct().collect())
-        if not months:
+    stream_silver(spark, source, presets.CLICKSTREAM, contract, silver_path, checkpoint, restate, start, end, max_files_per_trigger)
+
+
+def restate_feature_store(
+    spark: SparkSession, silver_paths: dict[str, str], contracts, store_path: str, first: dt.date, last: dt.date | None = None
+) -> None:
+    """Rebuild the feature store's months from ``first`` (through ``last``, else the latest financial month)."""
+    fin, attr, clicks = (
+        layers.read_silver(spark, silver_paths[t], layers.silver_contract(contracts, t))
+        for t in (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM)
+    )
+    if last is None:
+        latest = fin.agg(F.max(SNAP)).first()[0]
+        if latest is None or latest < first:
             return
-        existing = snapshots.dates_filter(layers.read_silver(spark, silver_path, contract), months)
-        merged = storage.checkpointed(dedup.dedup_by_key(existing.unionByName(typed.select(*existing.columns)), keys))
-        storage.replace_months(merged, silver_path, months)
-        silver = layers.read_silver(spark, silver_path, contract)
-        later = [r[0] for r in silver.where(F.col(SNAP) >= F.lit(months[0])).select(SNAP).distinct().collect()]
-        stats = clickstream_long(silver.where(F.col(SNAP) <= F.lit(max(later))))
-        stats = storage.checkpointed(stats.where(F.col(SNAP) >= F.lit(months[0])))
-        storage.replace_months(stats, history_path, sorted(later))
+        last = latest
+    contract = layers.gold_contract(contracts, presets.FEATURE_STORE)
+    layers.feature_store_job(fin, attr, clicks, contract, store_path, first, last)
 
-    run_batches(rows, handle, checkpoint)
+
+def stream_feature_store(
+    spark: SparkSession,
+    sources: dict[str, str],
+    contracts,
+    silver_paths: dict[str, str],
+    store_path: str,
+    checkpoints: dict[str, str],
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep the point-in-time feature store current from the three customer feeds.
+
+    Each feed's stream merges into its silver table. Financial and attribute
+    batches restate exactly the months they touched; a clickstream batch
+    restates its earliest month and every later month, whose history it
+    changes. Restating replaces whole months, so replays are harmless.
+    """
+    for table in (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM):
+        contract = layers.silver_contract(contracts, table)
+
+        def restate(months: list[dt.date], table: str = table) -> None:
+            last = None if table == presets.CLICKSTREAM else months[-1]
+            restate_feature_store(spark, silver_paths, contracts, store_path, months[0], last)
+
+        stream_silver(
+            spark, sources[table], table, contract, silver_paths[table], checkpoints[table], restate,
+            max_files_per_trigger=max_files_per_trigger,
+        )
+
+
+# ------------------------------------------------------------ de-duplication
+
+
+def stream_dedup_watermark(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    lateness: str = "45 days",
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Drop re-sent ledger rows with bounded state.
+
+    A row's event time is its export time, or its snapshot date when it has
+    none. Copies of a (loan, month, export) arriving within ``lateness`` of
+    the latest event time seen are dropped; rows older than that watermark
+    are discarded. State is kept only for the lateness window.
+    """
+    ts = F.coalesce(F.col(presets.EXPORT_TS_COL), F.col(SNAP).cast("timestamp"))
+    rows = feed_stream(spark, source, presets.LOANS, max_files_per_trigger).withColumn("event_time", ts)
+    kept = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
+        [presets.LOAN_COL, SNAP, presets.EXPORT_TS_COL]
+    )
+    query = (
+        kept.drop("event_time")
+        .writeStream.format("parquet")
+        .partitionBy(SNAP)
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
