@@ -31,8 +31,8 @@ def trim_spaces() -> Step:
 
 
 def delete_underscores() -> Step:
-    """Delete every underscore, wherever it is."""
-    return lambda c, t: (F.regexp_replace(_as_text(c, t), "_", ""), StringType())
+    """Delete every underscore, wherever it is (a character translation, no regular expression)."""
+    return lambda c, t: (F.translate(_as_text(c, t), "_", ""), StringType())
 
 
 def parse_as(target: DataType) -> Step:
@@ -79,12 +79,18 @@ def keep_matching(pattern: str) -> Step:
     return lambda c, t: (F.when(_as_text(c, t).rlike(pattern), _as_text(c, t)), StringType())
 
 
+def keep_listed(values: Sequence[str]) -> Step:
+    """Keep the text only when it is exactly one of ``values`` (case-sensitive)."""
+    return lambda c, t: (F.when(_as_text(c, t).isin(list(values)), _as_text(c, t)), StringType())
+
+
 def null_placeholder() -> Step:
-    """NULL when the text consists only of underscores."""
+    """NULL when the text consists only of underscores (one or more)."""
 
     def step(c: Column, t: DataType) -> tuple[Column, DataType]:
         s = _as_text(c, t)
-        return F.when(~s.rlike(presets.PLACEHOLDER_PATTERN), c), t
+        only_underscores = (F.length(s) > 0) & (F.translate(s, "_", "") == F.lit(""))
+        return F.when(~only_underscores, c), t
 
     return step
 
@@ -94,8 +100,7 @@ def null_wrapped_sentinel() -> Step:
 
     def step(c: Column, t: DataType) -> tuple[Column, DataType]:
         s = _as_text(c, t)
-        cleaned = F.regexp_replace(s, r"_+\z", "")
-        return F.when(~s.rlike(presets.WRAPPED_SENTINEL_PATTERN), cleaned), StringType()
+        return F.when(~s.rlike(presets.WRAPPED_SENTINEL_PATTERN), F.rtrim(s, F.lit("_"))), StringType()
 
     return step
 
@@ -138,7 +143,7 @@ FINANCIAL_RULES = (
     ColumnRule("Outstanding_Debt", [delete_underscores()]),
     ColumnRule("Total_EMI_per_month", [null_when_zero()]),
     ColumnRule("Amount_invested_monthly", [null_wrapped_sentinel()]),
-    ColumnRule("Payment_Behaviour", [keep_matching(presets.PAYMENT_BEHAVIOUR_PATTERN)]),
+    ColumnRule("Payment_Behaviour", [keep_listed(presets.PAYMENT_BEHAVIOURS)]),
     ColumnRule("Monthly_Balance", [null_wrapped_sentinel()]),
 )
 
