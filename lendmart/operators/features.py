@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart import presets
@@ -51,13 +51,8 @@ def attribute_features(df: DataFrame) -> DataFrame:
     return df.drop("Name", "SSN").withColumn("age_group", fx.age_group(F.col("Age")))
 
 
-def history_window(key: str = presets.CUSTOMER_COL, date_col: str = presets.SNAPSHOT_COL):
-    """Every row of the same key dated on or before the current row."""
-    return (
-        Window.partitionBy(key)
-        .orderBy(date_col)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def history_stats(
@@ -70,13 +65,19 @@ def history_stats(
 
     NULLs are skipped; the sample deviation is NULL with fewer than two
     values. Rows with a NULL key have no history. All statistics share one
-    window, so Spark evaluates them in one sort and one pass.
+    window (every row of the key dated on or before the current row), so
+    Spark evaluates them in one sort and one pass. The forty expressions are
+    stated as one SQL statement.
     """
-    w = history_window(key, date_col)
-    has_key = F.col(key).isNotNull()
-    means = {f"{c}_mean": F.when(has_key, F.avg(F.col(c)).over(w)).cast("float") for c in cols}
-    stds = {f"{c}_std": F.when(has_key, F.stddev_samp(F.col(c)).over(w)).cast("float") for c in cols}
-    return df.withColumns({**means, **stds})
+    k, d = _q(key), _q(date_col)
+    stats = [
+        f"CAST(CASE WHEN {k} IS NOT NULL THEN {fn}({_q(c)}) OVER history END AS FLOAT) AS {_q(c + suffix)}"
+        for fn, suffix in (("avg", "_mean"), ("stddev_samp", "_std"))
+        for c in cols
+    ]
+    window = f"PARTITION BY {k} ORDER BY {d} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    sql = f"SELECT *, {', '.join(stats)} FROM {{rows}} WINDOW history AS ({window})"
+    return df.sparkSession.sql(sql, rows=df)
 
 
 def clickstream_features(df: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:
@@ -87,16 +88,9 @@ def clickstream_features(df: DataFrame, cols: Sequence[str] = presets.CLICK_COLS
 def clickstream_long(df: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:
     """One row per clickstream row and feature: value, history mean and deviation."""
     stats = history_stats(df, cols)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(c).cast("float").alias("value"),
-            F.col(f"{c}_mean").alias("history_mean"),
-            F.col(f"{c}_std").alias("history_std"),
-        )
-        for c in cols
-    ]
-    return stats.select(*_KEY, F.inline(F.array(*entries)))
+    entries = ", ".join(f"'{c}', CAST({_q(c)} AS FLOAT), {_q(c + '_mean')}, {_q(c + '_std')}" for c in cols)
+    stacked = f"stack({len(cols)}, {entries}) AS (feature, value, history_mean, history_std)"
+    return stats.selectExpr(*[_q(c) for c in _KEY], stacked)
 
 
 def feature_store(

@@ -35,23 +35,34 @@ def _store(spark: SparkSession, root: str) -> tuple[DataFrame, Contract]:
     return customers.feature_store_plan(spark, root, contracts), layers.gold_contract(contracts, presets.FEATURE_STORE)
 
 
-def _unpivot(wide: DataFrame, keys: list[str], entries: list[Column]) -> DataFrame:
-    return wide.select(*keys, F.inline(F.array(*entries)))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _wide_then_long(store: DataFrame, aggregates: list[str], rows: list[str], fields: str) -> DataFrame:
+    """One grouped aggregation per month, then one output row per column via ``stack``.
+
+    The statement is built as SQL text: one call into Spark however many
+    columns are profiled.
+    """
+    spark = store.sparkSession
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({fields})"
+    sql = (
+        f"SELECT {SNAP}, {stacked} FROM ("
+        f"SELECT {SNAP}, {', '.join(aggregates)} FROM {{store}} GROUP BY {SNAP})"
+    )
+    return spark.sql(sql, store=store)
 
 
 def null_profile(store: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]
-    wide = store.groupBy(SNAP).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_rows").cast("bigint").alias("rows"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            (F.col(f"n{i}") / F.col("_rows")).cast("double").alias("null_share"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot(wide, [SNAP], entries)
+    aggs = ["count(1) AS _rows"] + [f"count_if({_q(c)} IS NULL) AS n{i}" for i, c in enumerate(columns)]
+    rows = [f"{_lit(c)}, _rows, n{i}, CAST(n{i} / _rows AS DOUBLE)" for i, c in enumerate(columns)]
+    out = _wide_then_long(store, aggs, rows, "column_name, rows, nulls, null_share")
+    return out.select(SNAP, "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"), "null_share")
 
 
 def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -63,27 +74,11 @@ def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def summary_stats(store: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.avg(v).alias(f"a{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = store.groupBy(SNAP).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}").cast("bigint").alias("non_null"),
-            F.col(f"a{i}").alias("mean"),
-            F.col(f"s{i}").alias("stddev"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot(wide, [SNAP], entries)
+        v = f"CAST({_q(c)} AS DOUBLE)"
+        aggs += [f"count({v}) AS c{i}", f"avg({v}) AS a{i}", f"stddev_samp({v}) AS s{i}", f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
+    rows = [f"{_lit(c)}, c{i}, a{i}, s{i}, lo{i}, hi{i}" for i, c in enumerate(columns)]
+    out = _wide_then_long(store, aggs, rows, "column_name, non_null, mean, stddev, min, max")
+    return out.withColumn("non_null", F.col("non_null").cast("bigint"))
 
 
 def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -93,24 +88,18 @@ def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
+QUANTILE_NAMES = ("p25", "p50", "p75", "p90", "p99")
 
 
 def approx_quantiles(store: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
+    qs = ", ".join(str(q) for q in QUANTILES)
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"c{i}"), F.percentile_approx(v, list(QUANTILES), accuracy).alias(f"q{i}")]
-    wide = store.groupBy(SNAP).agg(*aggs)
-    names = ("p25", "p50", "p75", "p90", "p99")
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}").cast("bigint").alias("non_null"),
-            *[F.col(f"q{i}")[j].cast("double").alias(n) for j, n in enumerate(names)],
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot(wide, [SNAP], entries)
+        v = f"CAST({_q(c)} AS DOUBLE)"
+        aggs += [f"count({v}) AS c{i}", f"percentile_approx({v}, array({qs}), {accuracy}) AS q{i}"]
+    rows = [f"{_lit(c)}, c{i}, " + ", ".join(f"q{i}[{j}]" for j in range(len(QUANTILES))) for i, c in enumerate(columns)]
+    out = _wide_then_long(store, aggs, rows, "column_name, non_null, " + ", ".join(QUANTILE_NAMES))
+    return out.withColumn("non_null", F.col("non_null").cast("bigint"))
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -165,23 +154,25 @@ def drift_psi(store: DataFrame, columns: list[str], baseline_date, bins: int = P
     cols = [c for c in columns if c in cuts]
     if not cols:
         return store.sparkSession.createDataFrame([], f"{SNAP} date, column_name string, psi double")
-    binned = store.where(F.col(SNAP) >= F.lit(baseline_date)).select(
-        SNAP, *[_bin_index(F.col(c).cast("double"), cuts[c]).alias(f"b{i}") for i, c in enumerate(cols)]
-    )
+
+    def bin_index(c: str) -> str:
+        v = f"CAST({_q(c)} AS DOUBLE)"
+        terms = " + ".join(f"CAST({v} > CAST('{x!r}' AS DOUBLE) AS INT)" for x in cuts[c]) or "0"
+        return f"CASE WHEN {v} IS NOT NULL THEN {terms} END"
+
+    binned_cols = ", ".join(f"{bin_index(c)} AS b{i}" for i, c in enumerate(cols))
     aggs = []
     for i, _ in enumerate(cols):
-        aggs.append(F.count(f"b{i}").alias(f"n{i}"))
-        aggs += [F.count_if(F.col(f"b{i}") == F.lit(b)).alias(f"n{i}_{b}") for b in range(bins)]
-    wide = binned.groupBy(SNAP).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.array(*[F.col(f"n{i}_{b}") for b in range(bins)]).alias("counts"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    shares = _unpivot(wide, [SNAP], entries).where(F.col("n") > 0)
+        aggs.append(f"count(b{i}) AS n{i}")
+        aggs += [f"count_if(b{i} = {b}) AS n{i}_{b}" for b in range(bins)]
+    rows = [f"{_lit(c)}, n{i}, array({', '.join(f'n{i}_{b}' for b in range(bins))})" for i, c in enumerate(cols)]
+    sql = (
+        f"SELECT {SNAP}, stack({len(rows)}, {', '.join(rows)}) AS (column_name, n, counts) FROM ("
+        f"SELECT {SNAP}, {', '.join(aggs)} FROM ("
+        f"SELECT {SNAP}, {binned_cols} FROM {{store}} WHERE {SNAP} >= DATE {_lit(str(baseline_date))}"
+        f") GROUP BY {SNAP})"
+    )
+    shares = store.sparkSession.sql(sql, store=store).where(F.col("n") > 0)
     shares = shares.select(
         SNAP, "column_name", F.transform("counts", lambda x: F.when(x == 0, F.lit(PSI_FLOOR)).otherwise(x / F.col("n"))).alias("share")
     )
