@@ -160,21 +160,29 @@ def drift_psi(store: DataFrame, columns: list[str], baseline_date, bins: int = P
         terms = " + ".join(f"CAST({v} > CAST('{x!r}' AS DOUBLE) AS INT)" for x in cuts[c]) or "0"
         return f"CASE WHEN {v} IS NOT NULL THEN {terms} END"
 
-    binned_cols = ", ".join(f"{bin_index(c)} AS b{i}" for i, c in enumerate(cols))
-    aggs = []
-    for i, _ in enumerate(cols):
-        aggs.append(f"count(b{i}) AS n{i}")
-        aggs += [f"count_if(b{i} = {b}) AS n{i}_{b}" for b in range(bins)]
-    rows = [f"{_lit(c)}, n{i}, array({', '.join(f'n{i}_{b}' for b in range(bins))})" for i, c in enumerate(cols)]
+    # One (column, bin) pair per numeric value, counted per month: the pairs are
+    # generated and combined inside each scan task, so only the small
+    # (month, column, bin) counts are shuffled.
+    pairs = ", ".join(f"{_lit(c)}, {bin_index(c)}" for c in cols)
     sql = (
-        f"SELECT {SNAP}, stack({len(rows)}, {', '.join(rows)}) AS (column_name, n, counts) FROM ("
-        f"SELECT {SNAP}, {', '.join(aggs)} FROM ("
-        f"SELECT {SNAP}, {binned_cols} FROM {{store}} WHERE {SNAP} >= DATE {_lit(str(baseline_date))}"
-        f") GROUP BY {SNAP})"
+        f"SELECT {SNAP}, column_name, bin, count(1) AS n FROM ("
+        f"SELECT {SNAP}, stack({len(cols)}, {pairs}) AS (column_name, bin) FROM {{store}} "
+        f"WHERE {SNAP} >= DATE {_lit(str(baseline_date))}"
+        f") WHERE bin IS NOT NULL GROUP BY {SNAP}, column_name, bin"
+    )
+    counts = store.sparkSession.sql(sql, store=store)
+    per_column = counts.groupBy(SNAP, "column_name").agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("by_bin")
     )
-    shares = store.sparkSession.sql(sql, store=store).where(F.col("n") > 0)
-    shares = shares.select(
-        SNAP, "column_name", F.transform("counts", lambda x: F.when(x == 0, F.lit(PSI_FLOOR)).otherwise(x / F.col("n"))).alias("share")
+    shares = per_column.select(
+        SNAP,
+        "column_name",
+        F.transform(
+            F.sequence(F.lit(0), F.lit(bins - 1)),
+            lambda b: F.when(F.coalesce(F.element_at("by_bin", b), F.lit(0)) == 0, F.lit(PSI_FLOOR)).otherwise(
+                F.element_at("by_bin", b) / F.col("n")
+            ),
+        ).alias("share"),
     )
     base_shares = shares.where(F.col(SNAP) == F.lit(baseline_date)).select("column_name", F.col("share").alias("base"))
     later = shares.where(F.col(SNAP) > F.lit(baseline_date))
