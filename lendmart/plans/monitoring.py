@@ -1,11 +1,11 @@
 """Feature-store monitoring: null profile, summary statistics, drift and quantiles.
 
-Each report is one wide aggregation per month over the feature store (all
-columns' statistics side by side, partially aggregated in every task), then
-unpivoted into one row per month and column. The feature store is never
-exploded into a long table, which would multiply its rows by the column
-count. Only the drift baseline (one month) is reshaped to find exact cut
-points.
+Each report is one pass over the feature store: a generator turns every row
+into one (column, value) pair per profiled column and the pairs are
+aggregated per month and column inside the task that read them (partial
+aggregation), so the shuffle carries only a few partial aggregates per
+month and column, never the multiplied rows. The drift report also ranks the
+baseline month's distinct values per column to find exact cut points.
 """
 
 from __future__ import annotations
@@ -43,26 +43,28 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _wide_then_long(store: DataFrame, aggregates: list[str], rows: list[str], fields: str) -> DataFrame:
-    """One grouped aggregation per month, then one output row per column via ``stack``.
+def _per_column(store: DataFrame, columns: list[str], value_sql, aggregates: str) -> DataFrame:
+    """Aggregate each column's values per month.
 
-    The statement is built as SQL text: one call into Spark however many
-    columns are profiled.
+    Every row is turned into one (column, value) pair per column by a
+    ``stack`` generator and aggregated per (month, column) straight away, so
+    the pairs never leave the task that read the row: only the partial
+    aggregates, a few per month and column, are shuffled. One SQL statement
+    covers all columns, and each aggregate stays small enough for code
+    generation however many columns there are.
     """
-    spark = store.sparkSession
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({fields})"
+    pairs = ", ".join(f"{_lit(c)}, {value_sql(c)}" for c in columns)
     sql = (
-        f"SELECT {SNAP}, {stacked} FROM ("
-        f"SELECT {SNAP}, {', '.join(aggregates)} FROM {{store}} GROUP BY {SNAP})"
+        f"SELECT {SNAP}, column_name, {aggregates} FROM ("
+        f"SELECT {SNAP}, stack({len(columns)}, {pairs}) AS (column_name, v) FROM {{store}}"
+        f") GROUP BY {SNAP}, column_name"
     )
-    return spark.sql(sql, store=store)
+    return store.sparkSession.sql(sql, store=store)
 
 
 def null_profile(store: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = ["count(1) AS _rows"] + [f"count_if({_q(c)} IS NULL) AS n{i}" for i, c in enumerate(columns)]
-    rows = [f"{_lit(c)}, _rows, n{i}, CAST(n{i} / _rows AS DOUBLE)" for i, c in enumerate(columns)]
-    out = _wide_then_long(store, aggs, rows, "column_name, rows, nulls, null_share")
-    return out.select(SNAP, "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"), "null_share")
+    aggs = "count(1) AS rows, count_if(v) AS nulls, CAST(count_if(v) / count(1) AS DOUBLE) AS null_share"
+    return _per_column(store, columns, lambda c: f"{_q(c)} IS NULL", aggs)
 
 
 def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -72,13 +74,8 @@ def feature_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_stats(store: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = []
-    for i, c in enumerate(columns):
-        v = f"CAST({_q(c)} AS DOUBLE)"
-        aggs += [f"count({v}) AS c{i}", f"avg({v}) AS a{i}", f"stddev_samp({v}) AS s{i}", f"min({v}) AS lo{i}", f"max({v}) AS hi{i}"]
-    rows = [f"{_lit(c)}, c{i}, a{i}, s{i}, lo{i}, hi{i}" for i, c in enumerate(columns)]
-    out = _wide_then_long(store, aggs, rows, "column_name, non_null, mean, stddev, min, max")
-    return out.withColumn("non_null", F.col("non_null").cast("bigint"))
+    aggs = "count(v) AS non_null, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max"
+    return _per_column(store, columns, lambda c: f"CAST({_q(c)} AS DOUBLE)", aggs)
 
 
 def feature_summary_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -93,13 +90,9 @@ QUANTILE_NAMES = ("p25", "p50", "p75", "p90", "p99")
 
 def approx_quantiles(store: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     qs = ", ".join(str(q) for q in QUANTILES)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = f"CAST({_q(c)} AS DOUBLE)"
-        aggs += [f"count({v}) AS c{i}", f"percentile_approx({v}, array({qs}), {accuracy}) AS q{i}"]
-    rows = [f"{_lit(c)}, c{i}, " + ", ".join(f"q{i}[{j}]" for j in range(len(QUANTILES))) for i, c in enumerate(columns)]
-    out = _wide_then_long(store, aggs, rows, "column_name, non_null, " + ", ".join(QUANTILE_NAMES))
-    return out.withColumn("non_null", F.col("non_null").cast("bigint"))
+    aggs = f"count(v) AS non_null, percentile_approx(v, array({qs}), {accuracy}) AS q"
+    out = _per_column(store, columns, lambda c: f"CAST({_q(c)} AS DOUBLE)", aggs)
+    return out.select(SNAP, "column_name", "non_null", *[F.col("q")[i].alias(n) for i, n in enumerate(QUANTILE_NAMES)])
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
