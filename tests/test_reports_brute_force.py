@@ -143,3 +143,18 @@ def test_summary_stats_and_null_profile_against_store(spark):
     for (month, col), r in list(nulls.items())[::41]:
         part = store.loc[store.snapshot_date == month, col]
         assert r["rows"] == len(part) and r["nulls"] == int(part.isna().sum())
+
+
+def test_approx_feature_quantiles_within_rank_error(spark):
+    folder = data_dir("sf0.001")
+    store = customers.feature_store_plan(spark, folder).toPandas()
+    got = monitoring.approx_feature_quantiles(spark, folder).collect()
+    assert got
+    for r in got[::13]:
+        values = store.loc[store.snapshot_date == r["snapshot_date"], r["column_name"]].dropna().astype(float).tolist()
+        assert r["non_null"] == len(values)
+        for q, name in zip(monitoring.QUANTILES, monitoring.QUANTILE_NAMES):
+            if values:
+                assert _rank_ok(values, q, r[name]), (r["column_name"], q)
+            else:
+                assert r[name] is None
