@@ -112,3 +112,23 @@ def test_missing_declared_column_fails(spark, contracts):
     df = _attributes(spark, [("n", "1", None, None)]).drop("SSN")
     with pytest.raises(ValueError, match="SSN"):
         layers.clean_feed(df, presets.ATTRIBUTES, layers.silver_contract(contracts, presets.ATTRIBUTES))
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    from lendmart.plans import customers, ledger
+    from tests.conftest import rows_equal
+
+    folder = data_dir("odd")
+    results = {}
+    for ansi in ("false", "true"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results[ansi] = [
+                customers.clean_financials(spark, folder).collect(),
+                customers.clean_attributes(spark, folder).collect(),
+                ledger.loan_delinquency(spark, folder).collect(),
+            ]
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
+    for off, on in zip(results["false"], results["true"]):
+        rows_equal(off, on)
