@@ -36,19 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
     laptop), a fresh temporary folder is created and registered as the
     checkpoint folder. On a cluster the setting is required.
     """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
         if current:
+            # Spark checkpoints into a per-application subfolder of the folder it was given.
             folder = current.rsplit("/", 1)[0]
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="lendmart-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
