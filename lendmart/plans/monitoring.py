@@ -108,17 +108,37 @@ PSI_FLOOR = 0.0001
 
 
 def baseline_cut_points(baseline: DataFrame, columns: list[str], bins: int = PSI_BINS) -> DataFrame:
-    """Exact cut points of each column: the values at ranks ceil(k * n / bins).
-
-    Values are first counted per (column, value), so the ranking window runs
-    over distinct values, not rows. Each distinct value emits the cut ranks it
-    covers: the value at rank r is the one whose running count first reaches r.
+    """Exact cut points of each column: the values at ranks ceil(k * n / bins), k = 1 .. bins - 1.
+
+    Ranks are computed without gathering a column into one task: the
+    distinct (column, value) counts are sorted globally (range-partitioned),
+    each sorted partition's per-column total gives the offset of that
+    partition, and running sums inside a partition give every value's rank.
+    A value emits the cut ranks it covers: the value at rank r is the one
+    whose running count first reaches r.
     """
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
-    long = baseline.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    spark = baseline.sparkSession
+    pairs = ", ".join(f"{_lit(c)}, CAST({_q(c)} AS DOUBLE)" for c in columns)
+    long = spark.sql(
+        f"SELECT column_name, value FROM (SELECT stack({len(columns)}, {pairs}) AS (column_name, value) FROM {{base}}) "
+        "WHERE value IS NOT NULL",
+        base=baseline,
+    )
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumns({"cum": F.sum("cnt").over(w), "n": F.sum("cnt").over(Window.partitionBy("column_name"))})
+    # Materialise the sort so every later step sees the same range partitions.
+    ranked = storage.checkpointed(counts.orderBy("column_name", "value").withColumn("part", F.spark_partition_id()))
+    per_part = ranked.groupBy("column_name", "part").agg(F.sum("cnt").alias("part_cnt"))
+    by_part = Window.partitionBy("column_name").orderBy("part")
+    offsets = per_part.select(
+        "column_name",
+        "part",
+        F.coalesce(F.sum("part_cnt").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("part_cnt").over(Window.partitionBy("column_name")).alias("n"),
+    )
+    # One row per (column, sorted partition): bounded by columns x partitions, not by the data.
+    joined = ranked.join(F.broadcast(offsets), ["column_name", "part"])
+    within = Window.partitionBy("column_name", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = joined.withColumn("cum", F.col("before") + F.sum("cnt").over(within))
     ks = F.sequence(F.lit(1), F.lit(bins - 1))
 
     def rank_of(k: Column) -> Column:
@@ -128,14 +148,6 @@ def baseline_cut_points(baseline: DataFrame, columns: list[str], bins: int = PSI
     return cum.select("column_name", F.explode(covered).alias("k"), "value")
 
 
-def _bin_index(value: Column, cuts: list[float]) -> Column:
-    """Bin of ``value`` for bins (-inf, c1], (c1, c2], ..., (c_last, +inf)."""
-    idx = F.lit(0)
-    for c in cuts:
-        idx = idx + (value > F.lit(c)).cast("int")
-    return F.when(value.isNotNull(), idx)
-
-
 def drift_psi(store: DataFrame, columns: list[str], baseline_date, bins: int = PSI_BINS) -> DataFrame:
     """Population stability index of each column per month against the baseline month."""
     base = store.where(F.col(SNAP) == F.lit(baseline_date))
