@@ -27,7 +27,6 @@ from lendmart.plans import inputs, layers
 from lendmart.sources import storage
 
 DateLike = dt.date | str
-REPORT_SCHEMA = "layer string, table_name string, snapshot_date date, row_count bigint"
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendmart import presets
 from lendmart.functions import delinquency as dq
 from lendmart.operators import dedup, snapshots
-from lendmart.operators.delinquency import LABEL_COLUMNS, label_rows, label_store_rows, with_delinquency
+from lendmart.operators.delinquency import LABEL_COLUMNS, label_store_rows, with_delinquency
 from lendmart.plans import inputs, layers
 from lendmart.sources import feeds, storage
 
@@ -175,15 +175,3 @@ def summarize_labels(labels: DataFrame) -> DataFrame:
         F.sum((F.col("label") == 1).cast("long")).cast("bigint").alias("defaults"),
     )
     return agg.withColumn("default_rate", (F.col("defaults") / F.col("loans")).cast("double"))
-
-
-__all__ = [
-    "label_rows",
-    "loan_delinquency",
-    "label_store",
-    "label_store_all_dates",
-    "label_store_by_definition",
-    "loan_ledger_upsert",
-    "label_restatements",
-    "label_summary",
-]

@@ -106,3 +106,16 @@ def test_ledger_merge_is_order_independent_and_idempotent(spark):
         ledger.merge_ledger(spark, batches[order[0]], path, contract)
         got = layers.read_silver(spark, path, contract, "extract_ts timestamp").collect()
         rows_equal(got, want)
+
+
+def test_csv_feed_reads_like_parquet(spark):
+    from lendmart.sources import feeds
+
+    root = tempfile.mkdtemp(prefix="lendmart-csv-")
+    parquet = feeds.read_feed(spark, data_dir("sf0.001"), presets.LOANS)
+    parquet.write.option("header", True).csv(f"{root}/{presets.LOANS}.csv")
+    declared = feeds.read_feed(spark, root, presets.LOANS, fmt="csv")
+    assert declared.schema == parquet.schema
+    rows_equal(declared.collect(), parquet.collect())
+    inferred = feeds.read_csv(spark, f"{root}/{presets.LOANS}.csv")
+    assert inferred.columns == parquet.columns and inferred.count() == parquet.count()
