@@ -14,6 +14,7 @@ uninterrupted run; restarting a finished run changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,7 @@ from lendmart.plans import inputs, layers
 from lendmart.sources import storage
 
 DateLike = dt.date | str
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,9 @@ def run_backfill(
     for step in steps or backfill_steps():
         marker = paths.marker(step.name)
         if storage.read_marker(spark, marker) == {**params, "state": "done"}:
+            log.info("backfill %s: already done for %s", step.name, params)
             continue
+        log.info("backfill %s: building %s to %s", step.name, params["start"], params["end"])
         storage.write_marker(spark, marker, {**params, "state": "running"})
         run_step(spark, step, feeds, contracts, paths, start, end, dpd, mob)
         storage.write_marker(spark, marker, {**params, "state": "done"})

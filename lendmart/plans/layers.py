@@ -8,6 +8,7 @@ undated runs append (bronze) or replace the whole table (silver, gold).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,7 @@ from lendmart.operators.features import feature_store as build_feature_store
 from lendmart.sources import feeds, storage
 
 DateLike = dt.date | str
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,10 @@ def silver_refine(
     rows = rows.observe(obs_in, F.count(F.lit(1)).alias("_all"), *storage.month_count_exprs(presets.SNAPSHOT_COL, months))
     out = storage.replace_months(refine(rows, table, contract), path, months)
     rows_in = storage.observed_counts(obs_in, months)
-    return [(table, m, rows_in[m], out[m], rows_in[m] - out[m]) for m in months if rows_in[m] or out[m]]
+    audit = [(table, m, rows_in[m], out[m], rows_in[m] - out[m]) for m in months if rows_in[m] or out[m]]
+    for _, month, n_in, n_out, dropped in audit:
+        log.info("%s %s: %d rows in, %d kept, %d dropped as duplicates", table, month, n_in, n_out, dropped)
+    return audit
 
 
 def read_silver(spark: SparkSession, path: str, contract: ct.Contract, extra: str | None = None) -> DataFrame:
