@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.operators.skew import HOT_MIN_ROWS, join_one_per_key
 from lendmart.sources import storage
 
 
@@ -21,34 +22,37 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot_min_rows: int) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     both = _both_ways(edges)
     low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    up = both.where(F.col("v") > F.col("u"))
+    out = join_one_per_key(up, low, "u", hot_min_rows).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_min_rows: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     both = _both_ways(edges)
     down = both.where(F.col("v") < F.col("u"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u")
+    linked = join_one_per_key(down, low, "u", hot_min_rows)
     out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         linked.select("u", F.col("m").alias("v"))
     )
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """Label each node of ``edges(u, v)`` with its component's smallest node.
 
     Returns ``(node, component)`` for every node that has at least one edge.
+    Nodes with at least ``hot_min_rows`` edges in a round are joined through
+    a bounded broadcast (see :mod:`lendmart.operators.skew`).
     """
     current = storage.checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
-        nxt = storage.checkpointed(_small_star(_large_star(current)))
+        nxt = storage.checkpointed(_small_star(_large_star(current, hot_min_rows), hot_min_rows))
         # Converged when the edges form stars: every node has at most one
         # (smaller) parent and no parent has a parent of its own.
         several_parents = nxt.groupBy("u").count().where(F.col("count") > 1)

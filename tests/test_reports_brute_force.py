@@ -30,15 +30,18 @@ def _union_find(edges):
     return {x: find(x) for x in parent}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_connected_components_match_union_find(spark, seed):
+@pytest.mark.parametrize("seed, hot_min_rows", [(1, 1_000_000), (2, 1_000_000), (3, 3)])
+def test_connected_components_match_union_find(spark, seed, hot_min_rows):
     rng = random.Random(seed)
     nodes = [f"n{i:03d}" for i in range(80)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(70)]
     # A long chain, the slowest case for label propagation.
     edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(40)]
     edges = [(u, v) for u, v in edges if u != v]
-    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "u string, v string")).collect()}
+    # A hub node linked to many others, so low thresholds exercise the hot-key path.
+    edges += [("h000", f"n{i:03d}") for i in range(0, 80, 3)]
+    frame = spark.createDataFrame(edges, "u string, v string")
+    got = {r["node"]: r["component"] for r in connected_components(frame, hot_min_rows=hot_min_rows).collect()}
     want = _union_find(edges)
     roots = {}
     for node, root in want.items():
@@ -46,7 +49,8 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == {n: min(members) for members in roots.values() for n in members}
 
 
-def test_ssn_clusters_against_brute_force(spark):
+@pytest.mark.parametrize("hot_min_rows", [1_000_000, 2])
+def test_ssn_clusters_against_brute_force(spark, hot_min_rows):
     folder = data_dir("odd")
     rows = customers.clean_attributes(spark, folder).where("SSN is not null and Customer_ID is not null").collect()
     pairs = {(r["Customer_ID"], r["SSN"]) for r in rows}
@@ -63,7 +67,8 @@ def test_ssn_clusters_against_brute_force(spark):
         ssns = {s for c, s in pairs if c in cs}
         for c in cs:
             want[c] = (min(cs), len(cs), len(ssns))
-    got = {r["Customer_ID"]: (r["cluster_id"], r["cluster_size"], r["ssn_count"]) for r in customers.ssn_identity_clusters(spark, folder).collect()}
+    clusters = customers.ssn_identity_clusters(spark, folder, hot_min_rows=hot_min_rows)
+    got = {r["Customer_ID"]: (r["cluster_id"], r["cluster_size"], r["ssn_count"]) for r in clusters.collect()}
     assert got == {c: v for c, v in want.items() if v[1] >= 2}
 
 
@@ -158,3 +163,13 @@ def test_approx_feature_quantiles_within_rank_error(spark):
                 assert _rank_ok(values, q, r[name]), (r["column_name"], q)
             else:
                 assert r[name] is None
+
+
+def test_hot_key_join_keeps_every_row(spark):
+    from lendmart.operators.skew import join_one_per_key
+
+    rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, v int")
+    per_key = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, tag string")
+    for threshold in (1, 10, 1_000_000):
+        got = sorted(map(tuple, join_one_per_key(rows, per_key, "k", hot_min_rows=threshold).select("k", "v", "tag").collect()))
+        assert got == sorted([("hot", i, "H") for i in range(50)] + [("cold", 1, "C")])
