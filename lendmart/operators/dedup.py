@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _survivor(df: DataFrame, keys: Sequence[str], order_first: Sequence[str]) -> DataFrame:
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    columns = df.columns
+    rest = [c for c in columns if c not in keys]
     ordered = list(order_first) + [c for c in rest if c not in order_first]
-    packed = F.max(F.struct(*[F.col(c) for c in ordered])).alias("_row")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in ordered]).select(
-        *df.columns
-    )
+    packed = F.expr(f"max(struct({', '.join(_q(c) for c in ordered)}))").alias("_row")
+    picked = df.groupBy(*keys).agg(packed)
+    return picked.selectExpr(*[_q(c) if c in keys else f"_row.{_q(c)} AS {_q(c)}" for c in columns])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
