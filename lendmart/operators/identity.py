@@ -3,10 +3,10 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): each round is a
 group-by and a join on the edge table, the edge count never grows, and the
-number of rounds is logarithmic in the component size. Each round's edges
-are checkpointed to the shared folder to keep plans short and to survive
-lost executors. Nodes are compared with their natural order, so each
-component's label is its smallest node.
+number of rounds is logarithmic in the component size. The edges are
+checkpointed to the shared folder after every star to keep plans short and
+to survive lost executors. Nodes are compared with their natural order, so
+each component's label is its smallest node.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.skew import HOT_MIN_ROWS, join_one_per_key
+from lendmart.operators.skew import join_one_per_key
 from lendmart.sources import storage
 
 
@@ -22,46 +22,51 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame, hot_min_rows: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
     both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    low = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
     up = both.where(F.col("v") > F.col("u"))
-    out = join_one_per_key(up, low, "u", hot_min_rows).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    out = join_one_per_key(up, low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _small_star(edges: DataFrame, hot_min_rows: int) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    both = _both_ways(edges)
-    down = both.where(F.col("v") < F.col("u"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = join_one_per_key(down, low, "u", hot_min_rows)
-    out = linked.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-        linked.select("u", F.col("m").alias("v"))
-    )
-    return out.where(F.col("u") != F.col("v")).distinct()
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them. Edges run from larger to smaller."""
+    low = edges.groupBy("u").agg(F.min("v").alias("m"))
+    siblings = join_one_per_key(edges, low, "u").where(F.col("v") != F.col("m"))
+    out = low.select("u", F.col("m").alias("v")).unionByName(siblings.select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return out.distinct()
+
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free hash of an edge set: equal for equal sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label each node of ``edges(u, v)`` with its component's smallest node.
 
-    Returns ``(node, component)`` for every node that has at least one edge.
-    Nodes with at least ``hot_min_rows`` edges in a round are joined through
-    a bounded broadcast (see :mod:`lendmart.operators.skew`).
+    Returns ``(node, component)`` for every node that has at least one edge
+    to another node. The rounds end when the edges no longer change; the
+    count of rounds grows with the logarithm of the largest component, and
+    ``max_rounds`` only guards against an endless loop: reaching it raises,
+    it never returns unfinished labels.
     """
-    current = storage.checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    current = storage.checkpointed(down.where(F.col("u") != F.col("v")).distinct())
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = storage.checkpointed(_small_star(_large_star(current, hot_min_rows), hot_min_rows))
-        # Converged when the edges form stars: every node has at most one
-        # (smaller) parent and no parent has a parent of its own.
-        several_parents = nxt.groupBy("u").count().where(F.col("count") > 1)
-        roots_with_parent = nxt.select(F.col("v").alias("u")).distinct().join(nxt.select("u").distinct(), "u")
-        done = several_parents.isEmpty() and roots_with_parent.isEmpty()
-        current = nxt
-        if done:
+        if seen[0] == 0:
+            break
+        current = storage.checkpointed(_small_star(storage.checkpointed(_large_star(current))))
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    both = _both_ways(current)
-    return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("component"))
+    # The edges are stars now: one edge from each member to its component's smallest node.
+    roots = current.select("v").distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    )

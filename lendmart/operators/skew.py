@@ -1,14 +1,11 @@
-"""Joins that split hot keys.
+"""A join that spreads every key over several tasks.
 
 A join of many rows with a table holding one row per key sends every row
 of a key to one task. When a key holds a large share of the rows (a shared
 identity number, the root of a large component) that task does most of the
-work. ``join_one_per_key`` first counts rows per key (partially aggregated,
-so the count itself is cheap), takes the keys above a row threshold, at
-most ``max_hot_keys`` of them, and joins their rows through a broadcast of
-their few per-key rows, so they stay spread over the tasks that read them.
-All other keys use a regular shuffle join. No row is dropped: keys beyond
-the broadcast bound simply take the regular path.
+work. ``join_one_per_key`` adds a salt to the key: rows draw one of
+``salts`` values from their own content and the per-key side is repeated
+once per salt. The plan is the same for every input size and key.
 """
 
 from __future__ import annotations
@@ -16,25 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_MIN_ROWS = 1_000_000
-MAX_HOT_KEYS = 1_000
+SALTS = 8
 
 
-def join_one_per_key(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    hot_min_rows: int = HOT_MIN_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key`` (one row per ``key``), hot keys broadcast."""
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_keys = counts.where(F.col("_rows") >= hot_min_rows).orderBy(F.col("_rows").desc()).limit(max_hot_keys).select(key)
-    hot_list = [r[0] for r in hot_keys.collect()]
-    if not hot_list:
-        return rows.join(per_key, key)
-    # At most max_hot_keys rows: a broadcast with a bound that does not grow with the data.
-    hot_side = per_key.where(F.col(key).isin(hot_list))
-    hot = rows.where(F.col(key).isin(hot_list)).join(F.broadcast(hot_side), key)
-    cold = rows.where(~F.col(key).isin(hot_list)).join(per_key.where(~F.col(key).isin(hot_list)), key)
-    return hot.unionByName(cold)
+def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key`` (one row per ``key``), each key split ``salts`` ways.
+
+    The salt is computed from the row's columns, so a repeated task gives
+    the same rows. Rows with a NULL key match nothing.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")

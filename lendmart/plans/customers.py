@@ -9,7 +9,7 @@ from lendmart import presets
 from lendmart.functions import features as fx
 from lendmart.operators import features as feat
 from lendmart.operators.identity import connected_components
-from lendmart.operators.skew import HOT_MIN_ROWS, join_one_per_key
+from lendmart.operators.skew import join_one_per_key
 from lendmart.plans import inputs, layers
 from lendmart.sources import storage
 
@@ -118,27 +118,27 @@ def feature_store(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_silver(spark, path, contract)
 
 
-def ssn_identity_clusters(spark: SparkSession, root: str, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def ssn_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customers linked by shared identity numbers, directly or through chains.
 
     Each identity number links its customers to the smallest of them (a
     star, never all pairs); connected components then merge chains. An
-    identity number shared by very many customers is joined through a
-    bounded broadcast instead of landing in one task.
+    identity number shared by very many customers is split over several
+    tasks by a salted join.
     """
     rows = inputs.cleaned_rows(spark, root, presets.ATTRIBUTES)
     pairs = rows.where(F.col("SSN").isNotNull() & F.col(CUST).isNotNull()).select("SSN", CUST).distinct()
     pairs = storage.checkpointed(pairs)
     hub = pairs.groupBy("SSN").agg(F.min(CUST).alias("hub"))
-    linked = join_one_per_key(pairs, hub, "SSN", hot_min_rows)
+    linked = join_one_per_key(pairs, hub, "SSN")
     edges = linked.where(F.col(CUST) != F.col("hub")).select(F.col(CUST).alias("u"), F.col("hub").alias("v"))
-    labels = connected_components(edges, hot_min_rows=hot_min_rows)
+    labels = connected_components(edges)
     members = pairs.join(labels.withColumnRenamed("node", CUST), CUST)
     clusters = members.groupBy("component").agg(
         F.count_distinct(CUST).cast("bigint").alias("cluster_size"),
         F.count_distinct("SSN").cast("bigint").alias("ssn_count"),
     )
     per_customer = labels.select(F.col("node").alias(CUST), "component")
-    # A large cluster is one hot component id: join it through the bounded broadcast as well.
-    out = join_one_per_key(per_customer, clusters.where(F.col("cluster_size") >= 2), "component", hot_min_rows)
+    # A large cluster is one hot component id: its members are split as well.
+    out = join_one_per_key(per_customer, clusters.where(F.col("cluster_size") >= 2), "component")
     return out.select(CUST, F.col("component").alias("cluster_id"), "cluster_size", "ssn_count")

@@ -30,8 +30,8 @@ def _union_find(edges):
     return {x: find(x) for x in parent}
 
 
-@pytest.mark.parametrize("seed, hot_min_rows", [(1, 1_000_000), (2, 1_000_000), (3, 3)])
-def test_connected_components_match_union_find(spark, seed, hot_min_rows):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_connected_components_match_union_find(spark, seed):
     rng = random.Random(seed)
     nodes = [f"n{i:03d}" for i in range(80)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(70)]
@@ -41,7 +41,7 @@ def test_connected_components_match_union_find(spark, seed, hot_min_rows):
     # A hub node linked to many others, so low thresholds exercise the hot-key path.
     edges += [("h000", f"n{i:03d}") for i in range(0, 80, 3)]
     frame = spark.createDataFrame(edges, "u string, v string")
-    got = {r["node"]: r["component"] for r in connected_components(frame, hot_min_rows=hot_min_rows).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(frame).collect()}
     want = _union_find(edges)
     roots = {}
     for node, root in want.items():
@@ -49,8 +49,7 @@ def test_connected_components_match_union_find(spark, seed, hot_min_rows):
     assert got == {n: min(members) for members in roots.values() for n in members}
 
 
-@pytest.mark.parametrize("hot_min_rows", [1_000_000, 2])
-def test_ssn_clusters_against_brute_force(spark, hot_min_rows):
+def test_ssn_clusters_against_brute_force(spark):
     folder = data_dir("odd")
     rows = customers.clean_attributes(spark, folder).where("SSN is not null and Customer_ID is not null").collect()
     pairs = {(r["Customer_ID"], r["SSN"]) for r in rows}
@@ -67,7 +66,7 @@ def test_ssn_clusters_against_brute_force(spark, hot_min_rows):
         ssns = {s for c, s in pairs if c in cs}
         for c in cs:
             want[c] = (min(cs), len(cs), len(ssns))
-    clusters = customers.ssn_identity_clusters(spark, folder, hot_min_rows=hot_min_rows)
+    clusters = customers.ssn_identity_clusters(spark, folder)
     got = {r["Customer_ID"]: (r["cluster_id"], r["cluster_size"], r["ssn_count"]) for r in clusters.collect()}
     assert got == {c: v for c, v in want.items() if v[1] >= 2}
 
@@ -170,6 +169,6 @@ def test_hot_key_join_keeps_every_row(spark):
 
     rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, v int")
     per_key = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, tag string")
-    for threshold in (1, 10, 1_000_000):
-        got = sorted(map(tuple, join_one_per_key(rows, per_key, "k", hot_min_rows=threshold).select("k", "v", "tag").collect()))
+    for salts in (1, 3, 8):
+        got = sorted(map(tuple, join_one_per_key(rows, per_key, "k", salts=salts).select("k", "v", "tag").collect()))
         assert got == sorted([("hot", i, "H") for i in range(50)] + [("cold", 1, "C")])
