@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import exact_dedup, mixing, quality, simhash, toxicity
+from lendmart.llm import bpe, exact_dedup, mixing, quality, simhash, toxicity, url_filter, warc
 from lendmart.llm.text import labelled_sample
+from lendmart.sources import storage
 
 #: Documents scoring lower are taken for junk.
 QUALITY_THRESHOLD = 0.7
@@ -62,3 +63,34 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a quarter of the ids is held out from training."""
     docs = _table(spark, root, "documents")
     return _judged(quality.score(docs, quality_model(docs, _table(spark, root, "labels"))), _fold(4) == 2, QUALITY_THRESHOLD)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder and read the archives back."""
+    path = storage.new_run_folder(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), path)
+    page = lambda record_id: F.regexp_extract(record_id, "([0-9-]+)", 1).try_cast("long")
+    return warc.read_pages(spark, path).select(
+        page(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        page(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the model."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), url_filter.train(url_filter.labelled_urls(spark)))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the ids again, and digest both."""
+    ranks = bpe.read_ranks()
+    coded = bpe.decode(bpe.encode(_table(spark, root, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
