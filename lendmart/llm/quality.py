@@ -10,64 +10,35 @@ characters whatever the vectors' length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 16
+from lendmart.llm import hashing
+
+BUCKET_BITS = 16
 NGRAMS = (3, 4)
 DIM = 10
 SAMPLE_ROWS = 4000
 #: Single-document steps of gradient descent, whatever the size of the sample.
 STEPS = 6_000
 RATE = 0.5
-_BLOCK = 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_POWERS = np.cumprod(np.full(_BLOCK + 1, _BASE, dtype=np.uint64))
-_INVERSES = np.cumprod(np.full(_BLOCK + 1, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Bucket of each 64-bit value."""
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (values >> np.uint64(48)).astype(np.uint16)
-
-
-def _blocks(text: str) -> Iterator[np.ndarray]:
-    """The text's code points, in blocks that end at a space where there is one."""
-    at = 0
-    while at < len(text):
-        end = min(len(text), at + _BLOCK)
-        if end < len(text):
-            end = max(text.rfind(" ", at, end), at) + 1 if " " in text[at:end] else end
-        yield np.frombuffer(text[at:end].encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-        at = end
 
 
 def buckets_of(text: str) -> np.ndarray:
     """Buckets of all words, word pairs and character n-grams of the whole text, repeats included."""
     found = []
-    for chars in _blocks(text):
-        for n in NGRAMS:
-            if len(chars) >= n:
-                rolled = np.full(len(chars) - n + 1, n, dtype=np.uint64)
-                for i in range(n):
-                    rolled = rolled * np.uint64(_BASE) + chars[i : len(chars) - n + 1 + i]
-                found.append(_mixed(rolled))
-        # A word's hash is a difference of prefix sums, shifted back to the start of the word.
-        inside = np.concatenate(([False], chars > 32, [False]))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(chars * _POWERS[: len(chars)], dtype=np.uint64)))
-        words = (sums[ends] - sums[starts]) * _INVERSES[starts]
-        found.append(_mixed(words))
+    for chars in hashing.blocks(text):
+        found += [hashing.ngrams(chars, n) for n in NGRAMS]
+        words = hashing.words(chars)
         # Neighbouring words by the difference of their hashes: all immediate repeats share one bucket.
-        found.append(_mixed(np.diff(words) + np.uint64(1)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint16)
+        found += [words, np.diff(words) + np.uint64(1)]
+    return hashing.bucket(np.concatenate(found), BUCKET_BITS).astype(np.uint16) if found else np.zeros(0, np.uint16)
 
 
 @dataclass(frozen=True)
@@ -85,7 +56,7 @@ class Model:
 
 def _descend(bags: list[tuple[int, np.ndarray, np.ndarray]], seed: int) -> Model:
     rng = np.random.default_rng(seed)
-    vectors = rng.uniform(-1 / DIM, 1 / DIM, (BUCKETS, DIM)).astype(np.float32)
+    vectors = rng.uniform(-1 / DIM, 1 / DIM, (1 << BUCKET_BITS, DIM)).astype(np.float32)
     output, bias = np.zeros((DIM, 2), np.float32), np.zeros(2, np.float32)
     for step in range(STEPS if bags else 0):
         if step % len(bags) == 0:
@@ -132,16 +103,11 @@ def train(examples: DataFrame, seed: int = 1) -> Model:
     )
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1, higher: label 1 likelier) of every row, from its whole text.
-
-    A NULL or empty text scores the model's bias. Ids are whole numbers; other columns are ignored.
-    """
+def scorer(model: Model) -> Callable[[Column], Column]:
+    """A column function: the score of a whole text, 0 to 1, higher for label 1. NULL and empty texts score the bias."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
+    @F.pandas_udf("double")
+    def score_texts(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(text or "") for text in texts], dtype="float64")
 
-    rows = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    return rows.mapInArrow(scored, f"`{id_col}` long, score double")
+    return score_texts

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import bpe, exact_dedup, mixing, quality, simhash, toxicity, url_filter, warc
+from lendmart.llm import bpe, embedding_dedup, exact_dedup, lm_scoring, mixing, quality, simhash, toxicity, url_filter, warc
 from lendmart.llm.text import labelled_sample
 from lendmart.sources import storage
 
@@ -17,23 +17,24 @@ from lendmart.sources import storage
 QUALITY_THRESHOLD = 0.7
 
 
-def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the corpus tables in the folder ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with equal texts, and which one of each group stays."""
-    return exact_dedup.exact_duplicates(_table(spark, root, "documents"), digest_all=True)
+    return exact_dedup.exact_duplicates(read_table(spark, root, "documents"), digest_all=True)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.simhash_duplicates(_table(spark, root, "documents"))
+    return simhash.simhash_duplicates(read_table(spark, root, "documents"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from every document."""
-    return mixing.mix_sources(_table(spark, root, "documents")).drop("copies")
+    return mixing.mix_sources(read_table(spark, root, "documents")).drop("copies")
 
 
 def _fold(folds: int) -> Column:
@@ -48,8 +49,8 @@ def _judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; every fifth id is held out from training."""
-    docs, held_out = _table(spark, root, "documents"), _fold(5) == 0
-    labels = _table(spark, root, "labels").where(~held_out)
+    docs, held_out = read_table(spark, root, "documents"), _fold(5) == 0
+    labels = read_table(spark, root, "labels").where(~held_out)
     model = toxicity.train(labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_ROWS))
     return _judged(toxicity.score(docs, model), held_out, 0.5)
 
@@ -61,14 +62,15 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a quarter of the ids is held out from training."""
-    docs = _table(spark, root, "documents")
-    return _judged(quality.score(docs, quality_model(docs, _table(spark, root, "labels"))), _fold(4) == 2, QUALITY_THRESHOLD)
+    docs = read_table(spark, root, "documents")
+    score = quality.scorer(quality_model(docs, read_table(spark, root, "labels")))
+    return _judged(docs.select("doc_id", score("text").alias("score")), _fold(4) == 2, QUALITY_THRESHOLD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to WARC archives in the shared folder and read the archives back."""
     path = storage.new_run_folder(spark, "archives")
-    warc.write_archives(_table(spark, root, "pages"), path)
+    warc.write_archives(read_table(spark, root, "pages"), path)
     page = lambda record_id: F.regexp_extract(record_id, "([0-9-]+)", 1).try_cast("long")
     return warc.read_pages(spark, path).select(
         page(F.col("record_id")).alias("page_id"),
@@ -81,16 +83,28 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by the model."""
-    return url_filter.judge_urls(_table(spark, root, "pages"), url_filter.train(url_filter.labelled_urls(spark)))
+    return url_filter.judge_urls(read_table(spark, root, "pages"), url_filter.train(url_filter.labelled_urls(spark)))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids again, and digest both."""
     ranks = bpe.read_ranks()
-    coded = bpe.decode(bpe.encode(_table(spark, root, "documents"), ranks), ranks)
+    coded = bpe.decode(bpe.encode(read_table(spark, root, "documents"), ranks), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def target_gain(spark: SparkSession, root: str) -> DataFrame:
+    """How much closer each document is to the trusted ones, labelled good and not toxic, than to the whole corpus."""
+    docs = read_table(spark, root, "documents")
+    trusted = read_table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    return lm_scoring.score(docs, lm_scoring.count_models(docs, trusted))
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links and groups among all embeddings."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, root, "embeddings"))
