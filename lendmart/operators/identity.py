@@ -18,25 +18,27 @@ from lendmart.operators.skew import join_one_per_key
 from lendmart.sources import storage
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Each row's ``pairs`` of columns as edges ``u, v``."""
+    edges = F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in pairs])
+    return rows.select(F.explode(edges).alias("edge")).select("edge.u", "edge.v")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
-    both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
-    up = both.where(F.col("v") > F.col("u"))
-    out = join_one_per_key(up, low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    """Link every larger neighbour of a node to the node's smallest neighbourhood member.
+
+    Edges run from their larger to their smaller node.
+    """
+    low = _pairs(edges, ("u", "v"), ("v", "u")).groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+    up = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return join_one_per_key(up, low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them. Edges run from larger to smaller."""
+    """Link a node and its smaller neighbours to the smallest of them."""
     low = edges.groupBy("u").agg(F.min("v").alias("m"))
-    siblings = join_one_per_key(edges, low, "u").where(F.col("v") != F.col("m"))
-    out = low.select("u", F.col("m").alias("v")).unionByName(siblings.select(F.col("v").alias("u"), F.col("m").alias("v")))
-    return out.distinct()
+    # One projection rather than a union, one side of which is empty once only stars are left.
+    return _pairs(join_one_per_key(edges, low, "u"), ("u", "m"), ("v", "m")).where("u <> v").distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
