@@ -17,6 +17,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 13
 RECORDS_PER_FILE = 10_000
 CRLF = b"\r\n"
+_BATCH_ROWS = 128
 #: Pages carry no time of capture; records need one.
 NO_DATE = "1970-01-01T00:00:00Z"
 
@@ -105,10 +107,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     entries = digests.join(kept, "digest").select("id", "digest", F.when(F.col("kept") != F.col("id"), F.col("kept")).alias("refers_to"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                records = list(_records(*(batch.column(i)[row].as_py() for i in range(5))))
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+        pages = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        return _batches(((record,) for page in pages for record in _records(*page)), pa.schema([("value", pa.binary())]))
 
     records = rows.join(entries, "id").select("id", "url", "payload", "digest", "refers_to").mapInArrow(written, "value binary")
     (
@@ -134,6 +134,12 @@ def _parse(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]
         yield fields, archive.read(int(fields["content-length"]))
 
 
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches small enough for long payloads."""
+    while part := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), schema.types)], schema=schema)
+
+
 _FIELDS = {
     "record_id": "warc-record-id",
     "type": "warc-type",
@@ -146,21 +152,24 @@ _FIELDS = {
 }
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives (``.warc``, ``.txt``, gzipped or not) in a folder, fields as text, with its ``block``."""
+def read_records(spark: SparkSession, path: str, segmented: bool | None = None) -> DataFrame:
+    """Every record of the archives in a folder, gzipped or not: named fields as text, and ``block``.
+
+    ``segmented`` picks the records that are part of a longer one, or those that are whole.
+    """
     schema = pa.schema([*((name, pa.string()) for name in _FIELDS), ("block", pa.binary())])
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                raw = io.BytesIO(content.as_py())
-                zipped = raw.getbuffer()[:2] == b"\x1f\x8b"
-                for fields, block in _parse(gzip.GzipFile(fileobj=raw) if zipped else raw):
-                    row = {name: fields.get(header) for name, header in _FIELDS.items()} | {"block": block}
-                    yield pa.RecordBatch.from_pylist([row], schema)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for content in (content for batch in batches for content in batch.column(0)):
+            raw = io.BytesIO(content.as_py())
+            zipped = raw.getbuffer()[:2] == b"\x1f\x8b"
+            for fields, block in _parse(gzip.GzipFile(fileobj=raw) if zipped else raw):
+                if segmented in (None, _FIELDS["segment"] in fields):
+                    yield (*map(fields.get, _FIELDS.values()), block)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(parsed, ", ".join(f"{name} string" for name in _FIELDS) + ", block binary")
+    columns = ", ".join(f"{name} string" for name in _FIELDS) + ", block binary"
+    return files.mapInArrow(lambda batches: _batches(rows(batches), schema), columns)
 
 
 def _payload(blocks: list[bytes], total: str | None) -> tuple[int | None, str | None, bytes | None]:
@@ -185,9 +194,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     refers to, and no payload. Where a segment is missing, the length of the parts is not the stated total,
     or the chunked framing is broken, all three are NULL.
     """
-    records = read_records(spark, path)
-    whole = records.where("segment IS NULL").withColumn("blocks", F.array("block"))
-    parts = records.where("segment IS NOT NULL").withColumn("part", F.struct(F.col("segment").cast("int").alias("n"), "block"))
+    whole = read_records(spark, path, segmented=False).withColumn("blocks", F.array("block"))
+    parts = read_records(spark, path, segmented=True).withColumn("part", F.struct(F.col("segment").cast("int").alias("n"), "block"))
     first = lambda name: F.max(F.when(F.col("type") != "continuation", F.col(name))).alias(name)
     joined = parts.groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
         *map(first, ("type", "uri", "refers_to", "digest")),
@@ -196,21 +204,22 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     )
     columns = ["record_id", "type", "uri", "refers_to", "digest", "total", "blocks"]
 
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["type"] == "revisit":
-                    head = b"".join(row["blocks"]).lower()
-                    size = int(head.partition(b"content-length: ")[2].split(CRLF)[0] or 0)
-                    found = (size, (row["digest"] or "").removeprefix("sha1:"), None)
-                else:
-                    found = _payload(row["blocks"], row["total"])
-                values = [*(row[c] for c in columns[:4]), *found]
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
-
-    names = [*columns[:4], "payload_bytes", "payload_digest", "payload"]
-    types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary()]
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for record_id, type_, uri, refers_to, digest, total, blocks in (
+            [value.as_py() for value in row] for batch in batches for row in zip(*batch.columns)
+        ):
+            if type_ == "revisit":
+                size = b"".join(blocks).lower().partition(b"content-length: ")[2].split(CRLF)[0]
+                found = (int(size or 0), (digest or "").removeprefix("sha1:"), None)
+            else:
+                found = _payload(blocks, total)
+            yield (record_id, type_, uri, refers_to, *found)
+
+    schema = pa.schema(
+        [*((name, pa.string()) for name in columns[:4]), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
+    )
     rows = whole.select(columns).unionByName(joined.select(columns)).where("type IN ('response', 'revisit')")
     return rows.mapInArrow(
-        opened, "record_id string, type string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+        lambda batches: _batches(opened(batches), schema),
+        "record_id string, type string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary",
     )
