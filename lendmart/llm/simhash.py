@@ -72,8 +72,9 @@ def anchor_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Edges ``u, v`` that connect distinct fingerprints (column ``print``) within ``max_bits`` of each other."""
     if max_bits not in (0, 2):
         raise ValueError("anchors lie midway between two fingerprints: max_bits is 0 or 2")
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     flips = [0] + [1 << i if i < 63 else -(1 << 63) for i in range(64 if max_bits else 0)]
-    anchors = prints.select("print", F.explode(F.array(*[F.col("print").bitwiseXOR(F.lit(f)) for f in flips])).alias("anchor"))
+    anchors = spread.select("print", F.explode(F.array(*[F.col("print").bitwiseXOR(F.lit(f)) for f in flips])).alias("anchor"))
     met = anchors.groupBy("anchor").agg(F.collect_list("print").alias("members")).where(F.size("members") > 1)
     hub = F.array_min("members")
     return met.select(hub.alias("v"), F.explode("members").alias("u")).where("u <> v").select("u", "v")
