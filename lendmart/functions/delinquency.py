@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lendmart import presets
 from lendmart.functions.parsing import try_cast
 
-# Missed-instalment counts beyond this many months cannot map to a calendar
-# date; their first missed date (and so their days past due) is undefined.
-MAX_MISSED_MONTHS = 12 * 5000
+# The date type reaches back this many months. Loans that missed more, or more than an int
+# counts, stay at the bound: they are as far past due as can be written down.
+_MAX_MONTHS = 12 * 5_000_000
+_MAX_INT = 2**31 - 1
 
 
 def months_on_book(installment_num: Column) -> Column:
@@ -28,13 +29,13 @@ def installments_missed(overdue_amt: Column, due_amt: Column) -> Column:
     0 when either amount is NULL or the due amount is 0.
     """
     ratio = F.try_divide(overdue_amt.cast("double"), due_amt.cast("double"))
-    return F.coalesce(try_cast(F.ceil(ratio), "int"), F.lit(0))
+    bounded = F.greatest(F.lit(-float(_MAX_INT)), F.least(F.lit(float(_MAX_INT)), ratio))
+    return F.when(ratio.isNotNull(), F.ceil(bounded).cast("int")).otherwise(F.lit(0))
 
 
 def first_missed_date(snapshot_date: Column, missed: Column) -> Column:
     """The snapshot moved back ``missed`` calendar months, when that is above 0."""
-    ok = (missed > 0) & (missed <= F.lit(MAX_MISSED_MONTHS))
-    return F.when(ok, F.add_months(snapshot_date, -missed))
+    return F.when(missed > 0, F.add_months(snapshot_date, -F.least(missed, F.lit(_MAX_MONTHS))))
 
 
 def days_past_due(overdue_amt: Column, snapshot_date: Column, first_missed: Column) -> Column:

@@ -50,6 +50,16 @@ def backfill_steps() -> list[Step]:
     )
 
 
+def dependents(step: Step) -> list[Step]:
+    """The steps that read a step's table, directly or through others."""
+    if step.layer == "bronze":
+        silver = Step("silver", step.table)
+        return [silver, *dependents(silver)]
+    if step.layer == "silver":
+        return [Step("gold", presets.LABEL_STORE if step.table == presets.LOANS else presets.FEATURE_STORE)]
+    return []
+
+
 def step_path(paths: layers.MartPaths, step: Step) -> str:
     if step.layer == "bronze":
         return paths.bronze(step.table)
@@ -114,17 +124,22 @@ def run_backfill(
 ) -> DataFrame:
     """Build (or finish building) the mart under ``out_root``; returns the row-count report.
 
+    A step is skipped if it is done for the same parameters and no table it reads has been built since.
+
     Failures raise; nothing is logged and skipped.
     """
     paths = layers.MartPaths(out_root)
-    params = {"start": str(snapshots.as_date(start)), "end": str(snapshots.as_date(end)), "dpd": dpd, "mob": mob}
+    months = {"start": str(snapshots.as_date(start)), "end": str(snapshots.as_date(end))}
     for step in steps or backfill_steps():
+        params = {**months, "dpd": dpd, "mob": mob} if step.table == presets.LABEL_STORE else months
         marker = paths.marker(step.name)
         if storage.read_marker(spark, marker) == {**params, "state": "done"}:
             log.info("backfill %s: already done for %s", step.name, params)
             continue
         log.info("backfill %s: building %s to %s", step.name, params["start"], params["end"])
         storage.write_marker(spark, marker, {**params, "state": "running"})
+        for later in dependents(step):
+            storage.write_marker(spark, paths.marker(later.name), {"state": "outdated"})
         run_step(spark, step, feeds, contracts, paths, start, end, dpd, mob)
         storage.write_marker(spark, marker, {**params, "state": "done"})
     return row_count_report(spark, paths, contracts)

@@ -87,13 +87,13 @@ def bronze_ingest(
 ) -> dict[dt.date, int] | int:
     """Land a feed in bronze, values unchanged.
 
-    With a range, only rows dated on its month starts are written and those
+    With a range (one bound alone is that month), only rows dated on its month starts are written and those
     months are replaced (re-running gives the same rows). Without one, every
     row is appended (a full load), so running it twice doubles the rows.
     """
     if start is None and end is None:
         return storage.append_rows(feed, path)
-    end = end if end is not None else start
+    start, end = start or end, end or start
     months = snapshots.month_starts(start, end)
     rows = snapshots.snapshot_filter(feed, start, end)
     return storage.replace_months(rows, path, months)
@@ -148,7 +148,7 @@ def silver_refine(
     if start is None and end is None:
         storage.overwrite_table(refine(bronze, table, contract), path)
         return []
-    end = end if end is not None else start
+    start, end = start or end, end or start
     months = snapshots.month_starts(start, end)
     rows = snapshots.snapshot_filter(bronze, start, end)
     obs_in = Observation(f"silver_in_{table}")
@@ -185,7 +185,7 @@ def label_store_job(
 ) -> dict[dt.date, int] | int:
     """Write the label store of one definition from the silver ledger."""
     if start is not None or end is not None:
-        end = end if end is not None else start
+        start, end = start or end, end or start
         ledger = snapshots.snapshot_filter(ledger, start, end)
     labels = ct.conform_types(label_store_rows(ledger, dpd, mob), contract, keep_undeclared=False)
     if start is None and end is None:
@@ -209,7 +209,7 @@ def feature_store_job(
     """
     if start is None and end is None:
         return storage.overwrite_table(build_feature_store(financials, attributes, clickstream, contract), path)
-    end = end if end is not None else start
+    start, end = start or end, end or start
     months = snapshots.month_starts(start, end)
     fin = snapshots.snapshot_filter(financials, start, end)
     attr = snapshots.snapshot_filter(attributes, start, end)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from lendmart import presets
 
@@ -13,25 +17,46 @@ def feed_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}.{fmt}"
 
 
+def with_declared_types(df: DataFrame, schema: StructType) -> DataFrame:
+    """Match columns by name: declared ones first and typed, then any the feed has gained, as they are."""
+    typed = [(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]
+    return df.select(*typed, *[F.col(f"`{c}`") for c in df.columns if c not in schema.fieldNames()])
+
+
 def read_feed(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw feed with its declared schema, never inferring types.
+    """Read a raw feed by column name, with declared types for the declared columns.
 
-    ``fmt`` is ``parquet`` for columnar exports or ``csv`` for headered text
-    exports; both give the same typed columns.
+    Columns that the feed has gained since are kept; a declared column that it
+    lacks reads NULL. ``fmt`` is ``parquet`` or ``csv`` (headered); both give the same columns.
     """
-    schema = presets.RAW_SCHEMAS[table]
-    reader = spark.read.schema(schema)
+    schema = StructType.fromDDL(presets.RAW_SCHEMAS[table])
     if fmt == "csv":
-        return reader.option("header", True).csv(feed_path(root, table, "csv"))
-    return reader.parquet(feed_path(root, table, fmt))
+        return read_csv(spark, feed_path(root, table, "csv"), schema)
+    path = feed_path(root, table, fmt)
+    delivered = spark.read.parquet(path).schema
+    gained = [f for f in delivered if f.name not in schema.fieldNames()]
+    return spark.read.schema(StructType([*schema, *gained])).parquet(path)
+
 
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read headered CSV deliveries by column name; with no schema, types are inferred.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a headered CSV; with no schema, types are inferred from the whole file."""
-    reader = spark.read.option("header", True)
+    Each path is one delivery with a column order of its own; columns missing from some
+    read NULL there. Text comes back as it was written, but empty text is NULL.
+    """
+    reader = spark.read.options(
+        header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    deliveries = [paths] if isinstance(paths, str) else paths
+    if schema is None:
+        frames = [reader.option("inferSchema", True).csv(p) for p in deliveries]
+    else:
+        frames = [reader.csv(p) for p in deliveries]
+        frames = [df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns]) for df in frames]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+        return merged
+    return with_declared_types(merged, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def read_config(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sinks for partitioned layer tables and the shared work folder.
 
 Layer tables are Parquet directories partitioned by the snapshot column.
-Spark's commit protocol stages every write and only moves finished files
-into the table, so a stopped job never leaves half a month visible:
+Spark's commit protocol stages every write and moves finished files into the
+table at the end. Replacing a month removes its old files just before, so a job
+stopped in that moment must be run again from its source:
 
 * ``replace_months`` replaces exactly the months it is given (dynamic
   partition overwrite) and clears given months that received no rows;
@@ -44,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
             # Spark checkpoints into a per-application subfolder of the folder it was given.
             folder = current.rsplit("/", 1)[0]
     if not folder:
-        if not sc.master.startswith("local"):
+        if not (sc.master == "local" or sc.master.startswith("local[")):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="lendmart-")
     if not sc.getCheckpointDir():
@@ -97,7 +98,8 @@ def replace_months(
     spark = df.sparkSession
     months = list(months)
     obs = Observation(f"months_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    # A month's rows meet in few tasks, so it gets few files; large months are split again at run time.
+    counted = df.hint("rebalance", date_col).observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
     (
         counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
