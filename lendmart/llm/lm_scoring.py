@@ -75,7 +75,8 @@ def count_models(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     targets = target_ids.select(F.col(id_col).alias("_id"), F.lit(True).alias("target")).distinct()
-    flagged = texts.join(targets, "_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # A merge join at every size: the targets grow with the corpus and are not for broadcasting.
+    flagged = texts.join(targets.hint("merge"), "_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     parts = flagged.mapInArrow(_counted, "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, counts binary")
     counts = np.zeros((2, _SIZE))
     for row in parts.toLocalIterator():
