@@ -44,6 +44,14 @@ def latest_version(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     return _survivor(df, keys, [version_col])
 
 
+def first_by_columns(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key: the copy that sorts first by ``columns``, compared in turn, ascending, NULL last."""
+    order = [c for c in dict.fromkeys([*columns, *df.columns]) if c not in keys]
+    fields = ", ".join(f"{_q(c)} IS NULL AS {_q('_no_' + c)}, {_q(c)}" for c in order)
+    picked = df.groupBy(*keys).agg(F.expr(f"min(struct({fields}))").alias("_row"))
+    return picked.selectExpr(*[_q(c) if c in keys else f"_row.{_q(c)} AS {_q(c)}" for c in df.columns])
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Rows and distinct keys per ``by`` group, NULL keys counting as one key."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))

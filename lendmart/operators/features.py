@@ -85,14 +85,22 @@ def clickstream_features(df: DataFrame, cols: Sequence[str] = presets.CLICK_COLS
     return history_stats(df.withColumns(fx.row_totals(cols)), cols)
 
 
-def clickstream_long(df: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:
-    """One row per clickstream row and feature: value, history mean and deviation."""
-    stats = history_stats(df, cols)
+def history_long(stats: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:
+    """One row per row of ``history_stats`` and feature: value, history mean and deviation."""
     entries = ", ".join(f"'{c}', CAST({_q(c)} AS FLOAT), {_q(c + '_mean')}, {_q(c + '_std')}" for c in cols)
     stacked = f"stack({len(cols)}, {entries}) AS (feature, value, history_mean, history_std)"
     return stats.selectExpr(*[_q(c) for c in _KEY], stacked)
 
 
+def features_long(store: DataFrame) -> DataFrame:
+    """One row per feature-store row and feature; text features fill text_value, all others number_value."""
+    features = [(name, kind == "string") for name, kind in store.dtypes if name not in _KEY]
+    entries = ", ".join(
+        f"'{c}', {f'CAST(NULL AS DOUBLE), {_q(c)}' if text else f'CAST({_q(c)} AS DOUBLE), CAST(NULL AS STRING)'}" for c, text in features
+    )
+    return store.selectExpr(*_KEY, f"stack({len(features)}, {entries}) AS (feature, number_value, text_value)")
+
+
 def feature_store(
     financials: DataFrame,
     attributes: DataFrame,

@@ -3,7 +3,7 @@ WITH silver AS (
     SELECT Customer_ID, snapshot_date, CAST(fe_1 AS FLOAT) AS fe_1, CAST(fe_2 AS FLOAT) AS fe_2, CAST(fe_3 AS FLOAT) AS fe_3, CAST(fe_4 AS FLOAT) AS fe_4, CAST(fe_5 AS FLOAT) AS fe_5, CAST(fe_6 AS FLOAT) AS fe_6, CAST(fe_7 AS FLOAT) AS fe_7, CAST(fe_8 AS FLOAT) AS fe_8, CAST(fe_9 AS FLOAT) AS fe_9, CAST(fe_10 AS FLOAT) AS fe_10, CAST(fe_11 AS FLOAT) AS fe_11, CAST(fe_12 AS FLOAT) AS fe_12, CAST(fe_13 AS FLOAT) AS fe_13, CAST(fe_14 AS FLOAT) AS fe_14, CAST(fe_15 AS FLOAT) AS fe_15, CAST(fe_16 AS FLOAT) AS fe_16, CAST(fe_17 AS FLOAT) AS fe_17, CAST(fe_18 AS FLOAT) AS fe_18, CAST(fe_19 AS FLOAT) AS fe_19, CAST(fe_20 AS FLOAT) AS fe_20
     FROM feature_clickstream
     WHERE snapshot_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' AND day(snapshot_date) = 1
-    QUALIFY row_number() OVER (PARTITION BY Customer_ID, snapshot_date ORDER BY fe_1 DESC NULLS LAST, fe_2 DESC NULLS LAST, fe_3 DESC NULLS LAST, fe_4 DESC NULLS LAST, fe_5 DESC NULLS LAST, fe_6 DESC NULLS LAST, fe_7 DESC NULLS LAST, fe_8 DESC NULLS LAST, fe_9 DESC NULLS LAST, fe_10 DESC NULLS LAST, fe_11 DESC NULLS LAST, fe_12 DESC NULLS LAST, fe_13 DESC NULLS LAST, fe_14 DESC NULLS LAST, fe_15 DESC NULLS LAST, fe_16 DESC NULLS LAST, fe_17 DESC NULLS LAST, fe_18 DESC NULLS LAST, fe_19 DESC NULLS LAST, fe_20 DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY Customer_ID, snapshot_date ORDER BY fe_1 ASC NULLS LAST, fe_2 ASC NULLS LAST, fe_3 ASC NULLS LAST, fe_4 ASC NULLS LAST, fe_5 ASC NULLS LAST, fe_6 ASC NULLS LAST, fe_7 ASC NULLS LAST, fe_8 ASC NULLS LAST, fe_9 ASC NULLS LAST, fe_10 ASC NULLS LAST, fe_11 ASC NULLS LAST, fe_12 ASC NULLS LAST, fe_13 ASC NULLS LAST, fe_14 ASC NULLS LAST, fe_15 ASC NULLS LAST, fe_16 ASC NULLS LAST, fe_17 ASC NULLS LAST, fe_18 ASC NULLS LAST, fe_19 ASC NULLS LAST, fe_20 ASC NULLS LAST) = 1
 ),
 stats AS (
     SELECT *,

@@ -86,7 +86,7 @@ def attribute_features(spark: SparkSession, root: str) -> DataFrame:
 def clickstream_features(spark: SparkSession, root: str) -> DataFrame:
     """Per silver clickstream row and feature: value and point-in-time history statistics."""
     clicks = inputs.silver_rows(spark, root, presets.CLICKSTREAM)
-    return feat.clickstream_long(clicks)
+    return feat.history_long(feat.history_stats(clicks))
 
 
 def clickstream_row_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +118,24 @@ def feature_store(spark: SparkSession, root: str) -> DataFrame:
     return layers.read_silver(spark, path, contract)
 
 
+def feature_store_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The feature store of the backfill months, one row per customer, month and feature."""
+    return feat.features_long(feature_store(spark, root))
+
+
+def feature_store_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Build the feature store for financial rows of every date, replacing it whole; one row per feature."""
+    contracts = layers.contracts_from(spark, root)
+    contract = layers.gold_contract(contracts, presets.FEATURE_STORE)
+    path = layers.MartPaths(storage.new_run_folder(spark, "feature-store-all")).gold(presets.FEATURE_STORE)
+    fin, attr, clicks = (
+        inputs.silver_rows(spark, root, table, contracts, start=None, end=None)
+        for table in (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM)
+    )
+    layers.feature_store_job(fin, attr, clicks, contract, path)
+    return feat.features_long(layers.read_silver(spark, path, contract))
+
+
 def ssn_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customers linked by shared identity numbers, directly or through chains.
 

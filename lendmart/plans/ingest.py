@@ -64,3 +64,16 @@ def silver_refine_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_refine_clickstream(spark: SparkSession, root: str) -> DataFrame:
     return refine_feed(spark, root, presets.CLICKSTREAM)
+
+
+def silver_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Refine a full load of every feed, all dates included, and report the duplicates dropped."""
+    contracts = layers.contracts_from(spark, root)
+    paths = layers.MartPaths(storage.new_run_folder(spark, "silver-all"))
+    report = []
+    for table in presets.FEED_KEYS:
+        layers.bronze_ingest(inputs.raw_feed(spark, root, table), paths.bronze(table))
+        bronze = layers.read_bronze(spark, paths.bronze(table), table)
+        report += layers.silver_refine(spark, table, bronze, layers.silver_contract(contracts, table), paths.silver(table))
+    counts = [(table, n_in, n_out, dropped) for table, _, n_in, n_out, dropped in report]
+    return spark.createDataFrame(counts, "table_name string, rows_in bigint, rows_out bigint, dropped bigint")

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lendmart import presets
 from lendmart.functions.cleaning import FEED_RULES
@@ -119,15 +121,17 @@ def clean_feed(df: DataFrame, table: str, contract: ct.Contract) -> DataFrame:
     return ct.conform_types(ct.apply_rules(df, FEED_RULES.get(table, ())), contract)
 
 
-def survivor_preference(table: str, df: DataFrame) -> list[str]:
-    """Which copy of a repeated key silver keeps: the latest export when the feed has one."""
-    return [presets.EXPORT_TS_COL] if presets.EXPORT_TS_COL in df.columns else []
+def one_per_key(df: DataFrame, contract: ct.Contract) -> DataFrame:
+    """The copy of each key that silver keeps: the latest export where rows carry an
+    export time, else the copy that sorts first by the declared columns."""
+    if presets.EXPORT_TS_COL in df.columns:
+        return dedup.latest_version(df, contract.keys, presets.EXPORT_TS_COL)
+    return dedup.first_by_columns(df, contract.keys, contract.names)
 
 
 def refine(df: DataFrame, table: str, contract: ct.Contract) -> DataFrame:
     """Cleaned, typed rows with one row per key."""
-    cleaned = clean_feed(df, table, contract)
-    return dedup.dedup_by_key(cleaned, contract.keys, survivor_preference(table, cleaned))
+    return one_per_key(clean_feed(df, table, contract), contract)
 
 
 def silver_refine(
@@ -138,16 +142,21 @@ def silver_refine(
     path: str,
     start: DateLike | None = None,
     end: DateLike | None = None,
-) -> list[tuple[str, dt.date, int, int, int]]:
+) -> list[tuple[str, dt.date | None, int, int, int]]:
     """Build silver for a range of months and report the rows dropped as duplicates.
 
     Returns ``(table, month, rows_in, rows_out, dropped)`` per month, counted
-    during the write itself.
+    during the write itself. With no range the whole table is replaced, every
+    date included, and reported as one entry without a month.
     """
     ct.require_columns(bronze, contract)
     if start is None and end is None:
-        storage.overwrite_table(refine(bronze, table, contract), path)
-        return []
+        obs = Observation(f"silver_in_{table}")
+        rows = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
+        kept = storage.overwrite_table(refine(rows, table, contract), path)
+        n_in = int(obs.get.get("rows", 0) or 0)
+        log.info("%s: %d rows in, %d kept, %d dropped as duplicates", table, n_in, kept, n_in - kept)
+        return [(table, None, n_in, kept, n_in - kept)]
     start, end = start or end, end or start
     months = snapshots.month_starts(start, end)
     rows = snapshots.snapshot_filter(bronze, start, end)
@@ -171,6 +180,24 @@ def read_silver(spark: SparkSession, path: str, contract: ct.Contract, extra: st
     return df.select(*schema.fieldNames())
 
 
+def read_batches(spark: SparkSession, path: str, table: str, contract: ct.Contract, months: Sequence[dt.date]) -> DataFrame:
+    """Every row that batches wrote to a silver table's ``months``, with its batch number.
+
+    Columns that only some batches have are kept and read NULL elsewhere.
+    """
+    rows = feeds.read_months(spark, path, months)
+    if rows is None:
+        raw = StructType.fromDDL(presets.RAW_SCHEMAS[table])
+        passed = [f for f in raw if f.name not in contract.names]
+        return spark.createDataFrame([], StructType([*contract.schema, *passed, StructField(storage.BATCH_COL, IntegerType())]))
+    return rows.select(*contract.names, *[F.col(f"`{c}`") for c in rows.columns if c not in contract.names])
+
+
+def read_merged(spark: SparkSession, path: str, table: str, contract: ct.Contract, months: Sequence[dt.date]) -> DataFrame:
+    """A silver table written batch by batch, one row per key whatever the order of the batches."""
+    return one_per_key(read_batches(spark, path, table, contract, months).drop(storage.BATCH_COL), contract)
+
+
 # --------------------------------------------------------------------- gold
 
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart import presets
 from lendmart.functions import delinquency as dq
-from lendmart.operators import dedup, snapshots
+from lendmart.operators import snapshots
 from lendmart.operators.delinquency import LABEL_COLUMNS, label_store_rows, with_delinquency
 from lendmart.plans import inputs, layers
 from lendmart.sources import feeds, storage
 
 LEDGER_KEY = list(presets.FEED_KEYS[presets.LOANS])
+BACKFILL_MONTHS = snapshots.month_starts(presets.BACKFILL_START, presets.BACKFILL_END)
 # Ledger columns the labels and delinquency columns are derived from.
 LABEL_INPUTS = ("Customer_ID", "installment_num", "overdue_amt", "due_amt")
 DELINQUENCY_COLUMNS = ("loan_id", "snapshot_date", "Customer_ID", "mob", "installments_missed", "first_missed_date", "dpd")
@@ -108,23 +110,15 @@ def write_definition_labels(labels: DataFrame, path: str) -> None:
 # ------------------------------------------------------------------ upserts
 
 
-def merge_ledger(spark: SparkSession, updates: DataFrame, path: str, contract) -> dict[dt.date, int]:
-    """Merge typed ledger rows into the silver ledger at ``path``.
+def merge_ledger(updates: DataFrame, path: str, contract, batch: int, months: Sequence[dt.date] = BACKFILL_MONTHS) -> list[dt.date]:
+    """Merge typed ledger rows dated in ``months`` into the silver ledger as batch number ``batch``.
 
-    Within the months the batch touches, each key keeps its latest export
-    (NULL earliest): new keys are inserted, a key is replaced only by a
-    strictly later version, and merging the same rows again changes
-    nothing. Months the batch does not touch are not rewritten.
+    The batch's versions are stored beside those of earlier batches and
+    ``layers.read_merged`` gives each key's latest export (NULL earliest), so
+    nothing is rewritten and merging the same rows again changes nothing.
+    Returns the months that the batch touched.
     """
-    batch = dedup.latest_version(updates, LEDGER_KEY, presets.EXPORT_TS_COL)
-    batch = storage.checkpointed(batch)
-    months = [r[0] for r in batch.select(presets.SNAPSHOT_COL).distinct().collect() if r[0] is not None]
-    extra = f"{presets.EXPORT_TS_COL} timestamp"
-    existing = snapshots.dates_filter(layers.read_silver(spark, path, contract, extra), months)
-    merged = dedup.latest_version(existing.unionByName(batch.select(*existing.columns)), LEDGER_KEY, presets.EXPORT_TS_COL)
-    # The merge reads the months it replaces: materialise it before writing.
-    merged = storage.checkpointed(merged)
-    return storage.replace_months(merged, path, sorted(months))
+    return storage.write_batch(layers.one_per_key(updates, contract), path, batch, months)
 
 
 def loan_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +126,8 @@ def loan_ledger_upsert(spark: SparkSession, root: str) -> DataFrame:
     contracts = layers.contracts_from(spark, root)
     contract = layers.silver_contract(contracts, presets.LOANS)
     path = layers.MartPaths(storage.new_run_folder(spark, "ledger-upsert")).silver(presets.LOANS)
-    merge_ledger(spark, inputs.typed_ledger_rows(spark, root, contracts), path, contract)
-    return layers.read_silver(spark, path, contract, f"{presets.EXPORT_TS_COL} timestamp")
+    merge_ledger(inputs.typed_ledger_rows(spark, root, contracts), path, contract, batch=0)
+    return layers.read_merged(spark, path, presets.LOANS, contract, BACKFILL_MONTHS)
 
 
 def label_restatements(spark: SparkSession, root: str, dpd: int = presets.DEFAULT_DPD, mob: int = presets.DEFAULT_MOB) -> DataFrame:

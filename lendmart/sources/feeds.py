@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmart import presets
+from lendmart.sources import storage
 
 
 def feed_path(root: str, table: str, fmt: str = "parquet") -> str:
@@ -86,3 +88,17 @@ def read_table(
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_months(spark: SparkSession, path: str, months: Sequence[dt.date]) -> DataFrame | None:
+    """The given months of a layer table with all their columns; None where none is stored.
+
+    Only these months' files are listed and asked for their columns.
+    """
+    folders = [storage.partition_path(path, presets.SNAPSHOT_COL, m) for m in months]
+    stored = [f for f in folders if storage.path_exists(spark, f)]
+    try:
+        return spark.read.options(mergeSchema=True, basePath=path).parquet(*stored) if stored else None
+    except AnalysisException:
+        # Cleared months hold no files to take a schema from.
+        return None

@@ -7,6 +7,8 @@ stopped in that moment must be run again from its source:
 
 * ``replace_months`` replaces exactly the months it is given (dynamic
   partition overwrite) and clears given months that received no rows;
+* ``write_batch`` writes a batch into partitions of its own, which only the same
+  batch replaces: stopping and repeating it loses no other batch's rows;
 * ``append_rows`` appends, as a raw full load does;
 * ``overwrite_table`` replaces the whole table, data and schema.
 
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from lendmart import presets
 
 _WORK_SUBDIR = "lendmart-work"
+#: Partition column of tables written batch by batch.
+BATCH_COL = "batch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -116,6 +120,26 @@ def replace_months(
     return counts
 
 
+def write_batch(
+    df: DataFrame, path: str, batch: int, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL
+) -> list[dt.date]:
+    """Write a batch's rows, all dated in ``months``, under its number; returns the months that got rows.
+
+    Writing the batch again replaces its own rows. Rows of other batches are
+    neither read nor rewritten; readers choose among the versions of a key.
+    """
+    obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
+    counted = df.hint("rebalance", date_col).observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    (
+        counted.withColumn(BATCH_COL, F.lit(batch))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col, BATCH_COL)
+        .parquet(path)
+    )
+    return [m for m, n in observed_counts(obs, months).items() if n]
+
+
 def append_rows(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_COL) -> int:
     """Append ``df`` to a partitioned table; returns the rows appended."""
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")

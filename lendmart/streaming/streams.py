@@ -6,11 +6,10 @@ stopped and restarted at any point. Jobs run until they have caught up
 with the files present (``availableNow``) and can be started again later to
 pick up new files.
 
-Upserting jobs use ``foreachBatch``: each micro-batch is merged into the
-target table by replacing only the months it touches, and the merge is
-idempotent (latest export wins, or the already-written copy wins), so a
-batch replayed after a restart changes nothing. The tables themselves hold
-the keys seen so far; no streaming state grows with the data.
+Jobs that merge use ``foreachBatch``: each micro-batch is written to partitions
+of its own (month and batch number), so a replayed batch replaces its own rows
+only, and no earlier batch's rows are read back or rewritten. Readers choose
+among the versions of a key. No streaming state grows with the data.
 """
 
 from __future__ import annotations
@@ -25,15 +24,14 @@ from lendmart import presets
 from lendmart.operators import contracts as ct
 from lendmart.operators import dedup, snapshots
 from lendmart.operators.delinquency import label_store_rows, with_delinquency
-from lendmart.operators.features import clickstream_long
+from lendmart.operators.features import feature_store, history_long, history_stats
+from lendmart.operators.skew import join_one_per_key
 from lendmart.plans import layers
-from lendmart.plans.ledger import merge_ledger
 from lendmart.plans.portfolio import portfolio_totals
 from lendmart.sources import storage
 
 SNAP = presets.SNAPSHOT_COL
 LEDGER_KEY = list(presets.FEED_KEYS[presets.LOANS])
-EXTRA_TS = f"{presets.EXPORT_TS_COL} timestamp"
 
 
 def feed_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,32 +87,65 @@ def stream_bronze(
     query.awaitTermination()
 
 
-# ------------------------------------------------------------------- ledger
+# ------------------------------------------------------------------- silver
 
 
-def stream_ledger_upsert(
+def stream_silver(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    contract: ct.Contract,
+    silver_path: str,
+    checkpoint: str,
+    on_batch: Callable[[list[dt.date], int], None] | None = None,
+    start=presets.BACKFILL_START,
+    end=presets.BACKFILL_END,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep a feed's silver table current; ``layers.read_merged`` reads it with one row per key.
+
+    A late correction of the ledger wins by its export time, whenever it
+    arrives. ``on_batch`` is called after each batch with the months it touched and
+    its number, so dependent tables can restate what it changed.
+    """
+    rows = _in_range(feed_stream(spark, source, table, max_files_per_trigger), start, end)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = layers.refine(batch, table, contract)
+        months = storage.write_batch(kept, silver_path, batch_id, snapshots.month_starts(start, end))
+        if on_batch and months:
+            on_batch(months, batch_id)
+
+    run_batches(rows, handle, checkpoint)
+
+
+def stream_first_arrivals(
     spark: SparkSession,
     source: str,
     contract: ct.Contract,
     ledger_path: str,
     checkpoint: str,
+    on_batch: Callable[[list[dt.date], int], None] | None = None,
     start=presets.BACKFILL_START,
     end=presets.BACKFILL_END,
-    on_months: Callable[[list[dt.date]], None] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the silver ledger current: each loan-month holds its latest export.
+    """Insert each loan-month into the silver ledger when it first arrives; later copies change nothing.
 
-    ``on_months`` is called after each batch with the months it changed, so
-    dependent tables can restate exactly those months.
+    Of copies in one batch the latest export stays. A batch is compared with
+    the keys of earlier batches in the months it touches.
     """
     rows = _in_range(feed_stream(spark, source, presets.LOANS, max_files_per_trigger), start, end)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = layers.clean_feed(batch, presets.LOANS, contract)
-        months = merge_ledger(spark, typed, ledger_path, contract)
-        if on_months and months:
-            on_months(sorted(months))
+        touched = [r[0] for r in batch.select(SNAP).distinct().collect()]
+        arrived = layers.refine(batch, presets.LOANS, contract)
+        stored = layers.read_batches(spark, ledger_path, presets.LOANS, contract, touched)
+        known = stored.where(F.col(storage.BATCH_COL) < batch_id).select(*[F.col(c).alias(f"_{c}") for c in LEDGER_KEY])
+        same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LEDGER_KEY]
+        months = storage.write_batch(arrived.join(known, same_key, "left_anti"), ledger_path, batch_id, touched)
+        if on_batch and months:
+            on_batch(months, batch_id)
 
     run_batches(rows, handle, checkpoint)
 
@@ -123,6 +154,7 @@ def stream_label_store(
     spark: SparkSession,
     source: str,
     contracts,
+    ledger_path: str,
     label_path: str,
     checkpoint: str,
     dpd: int = presets.DEFAULT_DPD,
@@ -131,92 +163,44 @@ def stream_label_store(
     end=presets.BACKFILL_END,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append one label per loan-month at ``mob`` to the gold label store, at most once per key.
-
-    Only rows at the labelled month on book are kept, the batch keeps one
-    copy per key, and keys already in the store (looked up in the months
-    the batch touches) are skipped, which also makes replays harmless.
-    """
+    """Label each loan-month at ``mob`` once, from the row that first entered the streamed silver ledger."""
     silver = layers.silver_contract(contracts, presets.LOANS)
     gold = layers.gold_contract(contracts, presets.LABEL_STORE)
-    rows = _in_range(feed_stream(spark, source, presets.LOANS, max_files_per_trigger), start, end)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = layers.clean_feed(batch, presets.LOANS, silver).where(F.col("installment_num") == F.lit(mob))
-        one = storage.checkpointed(dedup.dedup_by_key(typed, LEDGER_KEY, [presets.EXPORT_TS_COL]))
-        months = [r[0] for r in one.select(SNAP).distinct().collect()]
-        if not months:
-            return
-        existing = snapshots.dates_filter(layers.read_silver(spark, label_path, gold), months).select(*LEDGER_KEY)
-        fresh = ct.conform_types(label_store_rows(one, dpd, mob), gold, keep_undeclared=False)
-        fresh = fresh.join(existing, LEDGER_KEY, "left_anti")
-        fresh.write.mode("append").partitionBy(SNAP).parquet(label_path)
+    def label(months: list[dt.date], batch_id: int) -> None:
+        ledger = layers.read_batches(spark, ledger_path, presets.LOANS, silver, months)
+        inserted = ledger.where(F.col(storage.BATCH_COL) == batch_id)
+        labels = ct.conform_types(label_store_rows(inserted, dpd, mob), gold, keep_undeclared=False)
+        storage.write_batch(labels, label_path, batch_id, months)
 
-    run_batches(rows, handle, checkpoint)
+    stream_first_arrivals(spark, source, silver, ledger_path, checkpoint, label, start, end, max_files_per_trigger)
 
 
 def restate_portfolio(spark: SparkSession, ledger_path: str, contract: ct.Contract, totals_path: str, months: list[dt.date]) -> None:
     """Recompute the monthly portfolio totals of ``months`` from the silver ledger."""
-    ledger = snapshots.dates_filter(layers.read_silver(spark, ledger_path, contract, EXTRA_TS), months)
+    ledger = layers.read_merged(spark, ledger_path, presets.LOANS, contract, months)
     storage.replace_months(portfolio_totals(with_delinquency(ledger)), totals_path, months)
 
 
-# ---------------------------------------------------------- customer feeds
-
-
-def merge_silver(spark: SparkSession, batch: DataFrame, path: str, contract: ct.Contract) -> list[dt.date]:
-    """Merge cleaned rows into a silver table with one row per key; returns the months touched.
-
-    The survivor of a key is the largest row (see ``dedup_by_key``), which
-    does not depend on arrival order, so replaying a batch changes nothing.
-    """
-    typed = storage.checkpointed(batch)
-    months = sorted(r[0] for r in typed.select(SNAP).distinct().collect() if r[0] is not None)
-    if not months:
-        return []
-    existing = snapshots.dates_filter(layers.read_silver(spark, path, contract), months)
-    union = existing.unionByName(typed.select(*existing.columns))
-    merged = storage.checkpointed(dedup.dedup_by_key(union, list(contract.keys)))
-    storage.replace_months(merged, path, months)
-    return months
-
+# ------------------------------------------------------- customer features
 
-def stream_silver(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    contract: ct.Contract,
-    silver_path: str,
-    checkpoint: str,
-    on_months: Callable[[list[dt.date]], None] | None = None,
-    start=presets.BACKFILL_START,
-    end=presets.BACKFILL_END,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Keep a customer feed's silver table current; ``on_months`` hears of every changed month."""
-    rows = _in_range(feed_stream(spark, source, table, max_files_per_trigger), start, end)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        months = merge_silver(spark, layers.clean_feed(batch, table, contract), silver_path, contract)
-        if on_months and months:
-            on_months(months)
+def changed_customers(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Customers of a batch, each with the first month the batch touches."""
+    batch = rows.where(F.col(storage.BATCH_COL) == batch_id)
+    # In a struct, a missing customer equals another one.
+    return batch.groupBy(F.struct(presets.CUSTOMER_COL).alias("_who")).agg(F.min(SNAP).alias("_from"))
 
-    run_batches(rows, handle, checkpoint)
 
+def rows_of_customers(rows: DataFrame, customers: DataFrame, contract: ct.Contract) -> DataFrame:
+    """The silver rows of ``changed_customers``, one per key, with the month to restate from."""
+    keyed = rows.drop(storage.BATCH_COL).withColumn("_who", F.struct(presets.CUSTOMER_COL))
+    return layers.one_per_key(join_one_per_key(keyed, customers, "_who").drop("_who"), contract)
 
-def restate_history(spark: SparkSession, silver_path: str, contract: ct.Contract, history_path: str, months: list[dt.date]) -> None:
-    """Recompute clickstream history statistics from the earliest changed month on.
 
-    A changed month M changes the statistics of M and of every later month
-    of the same customers, so all silver months from M are restated.
-    """
-    silver = layers.read_silver(spark, silver_path, contract)
-    later = sorted(r[0] for r in silver.where(F.col(SNAP) >= F.lit(months[0])).select(SNAP).distinct().collect())
-    if not later:
-        return
-    stats = clickstream_long(silver.where(F.col(SNAP) <= F.lit(later[-1])))
-    stats = storage.checkpointed(stats.where(F.col(SNAP) >= F.lit(months[0])))
-    storage.replace_months(stats, history_path, later)
+def latest_restatement(rows: DataFrame) -> DataFrame:
+    """The customer-months of a table restated in batches, each as last restated."""
+    return dedup.latest_version(rows, [presets.CUSTOMER_COL, SNAP], storage.BATCH_COL).drop(storage.BATCH_COL)
 
 
 def stream_clickstream_history(
@@ -230,29 +214,46 @@ def stream_clickstream_history(
     end=presets.BACKFILL_END,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep clickstream history statistics current, late months included."""
+    """Keep clickstream history statistics current, late months included.
 
-    def restate(months: list[dt.date]) -> None:
-        restate_history(spark, silver_path, contract, history_path, months)
+    A batch restates its own customers, from the first month it changes on.
+    ``read_history`` reads the result.
+    """
+    span = snapshots.month_starts(start, end)
+
+    def restate(months: list[dt.date], batch_id: int) -> None:
+        silver = layers.read_batches(spark, silver_path, presets.CLICKSTREAM, contract, span)
+        clicks = rows_of_customers(silver, changed_customers(silver, batch_id), contract)
+        stats = history_stats(clicks).where(F.col(SNAP) >= F.col("_from")).drop("_from")
+        storage.write_batch(stats, history_path, batch_id, span)
 
     stream_silver(spark, source, presets.CLICKSTREAM, contract, silver_path, checkpoint, restate, start, end, max_files_per_trigger)
 
 
-def restate_feature_store(
-    spark: SparkSession, silver_paths: dict[str, str], contracts, store_path: str, first: dt.date, last: dt.date | None = None
-) -> None:
-    """Rebuild the feature store's months from ``first`` (through ``last``, else the latest financial month)."""
-    fin, attr, clicks = (
-        layers.read_silver(spark, silver_paths[t], layers.silver_contract(contracts, t))
-        for t in (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM)
-    )
-    if last is None:
-        latest = fin.agg(F.max(SNAP)).first()[0]
-        if latest is None or latest < first:
-            return
-        last = latest
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """Current history statistics, one row per customer-month and feature."""
+    return history_long(latest_restatement(spark.read.parquet(history_path)))
+
+
+FEATURE_FEEDS = (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM)
+
+
+def restate_features(spark: SparkSession, silver_paths: dict[str, str], contracts, store_path: str, table: str, batch_id: int) -> None:
+    """Restate the feature rows of the customers in one feed's batch, from the first month it changes on.
+
+    Restatements are numbered by the batches that all three feeds have
+    stored: one that has seen more of them has a higher number.
+    """
+    span = snapshots.month_starts(presets.BACKFILL_START, presets.BACKFILL_END)
+    silver = {t: layers.silver_contract(contracts, t) for t in FEATURE_FEEDS}
+    stored = {t: layers.read_batches(spark, silver_paths[t], t, silver[t], span) for t in FEATURE_FEEDS}
+    batches = [(stored[t].agg(F.max(storage.BATCH_COL)).first()[0] or 0) + 1 for t in FEATURE_FEEDS]
+    number = sum(batches) * len(FEATURE_FEEDS) + FEATURE_FEEDS.index(table)
+    customers = changed_customers(stored[table], batch_id)
+    fin, attr, clicks = (rows_of_customers(stored[t], customers, silver[t]) for t in FEATURE_FEEDS)
+    fin = fin.where(F.col(SNAP) >= F.col("_from")).drop("_from")
     contract = layers.gold_contract(contracts, presets.FEATURE_STORE)
-    layers.feature_store_job(fin, attr, clicks, contract, store_path, first, last)
+    storage.write_batch(feature_store(fin, attr.drop("_from"), clicks.drop("_from"), contract), store_path, number, span)
 
 
 def stream_feature_store(
@@ -266,24 +267,26 @@ def stream_feature_store(
 ) -> None:
     """Keep the point-in-time feature store current from the three customer feeds.
 
-    Each feed's stream merges into its silver table. Financial and attribute
-    batches restate exactly the months they touched; a clickstream batch
-    restates its earliest month and every later month, whose history it
-    changes. Restating replaces whole months, so replays are harmless.
+    Each feed's stream merges into its silver table and restates the
+    customers of the batch, in the months it can change: a late clickstream
+    month corrects all later ones. ``read_feature_store`` reads the result.
     """
-    for table in (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM):
-        contract = layers.silver_contract(contracts, table)
+    for table in FEATURE_FEEDS:
 
-        def restate(months: list[dt.date], table: str = table) -> None:
-            last = None if table == presets.CLICKSTREAM else months[-1]
-            restate_feature_store(spark, silver_paths, contracts, store_path, months[0], last)
+        def restate(months: list[dt.date], batch_id: int, table: str = table) -> None:
+            restate_features(spark, silver_paths, contracts, store_path, table, batch_id)
 
         stream_silver(
-            spark, sources[table], table, contract, silver_paths[table], checkpoints[table], restate,
-            max_files_per_trigger=max_files_per_trigger,
+            spark, sources[table], table, layers.silver_contract(contracts, table), silver_paths[table], checkpoints[table],
+            restate, max_files_per_trigger=max_files_per_trigger,
         )
 
 
+def read_feature_store(spark: SparkSession, store_path: str, contract: ct.Contract) -> DataFrame:
+    """The streamed feature store as last restated, in contract order."""
+    return latest_restatement(spark.read.parquet(store_path)).select(*contract.names)
+
+
 # ------------------------------------------------------------ de-duplication
 
 
@@ -292,23 +295,23 @@ def stream_dedup_watermark(
     source: str,
     out_path: str,
     checkpoint: str,
-    lateness: str = "45 days",
+    lateness: str = "60 days",
+    start=presets.BACKFILL_START,
+    end=presets.BACKFILL_END,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Drop re-sent ledger rows with bounded state.
 
-    A row's event time is its export time, or its snapshot date when it has
-    none. Copies of a (loan, month, export) arriving within ``lateness`` of
-    the latest event time seen are dropped; rows older than that watermark
-    are discarded. State is kept only for the lateness window.
+    A row is late, and discarded, when its snapshot lies ``lateness`` or more
+    before the latest snapshot of earlier runs. Of the others, rows equal in
+    loan, snapshot and export time are repeats, and one stays. Snapshots that
+    have become late are forgotten.
     """
-    ts = F.coalesce(F.col(presets.EXPORT_TS_COL), F.col(SNAP).cast("timestamp"))
-    rows = feed_stream(spark, source, presets.LOANS, max_files_per_trigger).withColumn("event_time", ts)
-    kept = rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
-        [presets.LOAN_COL, SNAP, presets.EXPORT_TS_COL]
-    )
+    rows = _in_range(feed_stream(spark, source, presets.LOANS, max_files_per_trigger), start, end)
+    timed = rows.withColumn("event_time", F.col(SNAP).cast("timestamp")).withWatermark("event_time", lateness)
     query = (
-        kept.drop("event_time")
+        timed.dropDuplicates([presets.LOAN_COL, "event_time", presets.EXPORT_TS_COL])
+        .drop("event_time")
         .writeStream.format("parquet")
         .partitionBy(SNAP)
         .option("checkpointLocation", checkpoint)

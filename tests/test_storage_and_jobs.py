@@ -102,9 +102,10 @@ def test_ledger_merge_is_order_independent_and_idempotent(spark):
     for order in ([0, 1, 2], [2, 1, 0]):
         path = _folder()
         for b in order:
-            ledger.merge_ledger(spark, batches[b], path, contract)
-        ledger.merge_ledger(spark, batches[order[0]], path, contract)
-        got = layers.read_silver(spark, path, contract, "extract_ts timestamp").collect()
+            ledger.merge_ledger(batches[b], path, contract, batch=order.index(b))
+        for again in (0, 3):
+            ledger.merge_ledger(batches[order[0]], path, contract, batch=again)
+        got = layers.read_merged(spark, path, presets.LOANS, contract, ledger.BACKFILL_MONTHS).collect()
         rows_equal(got, want)
 
 

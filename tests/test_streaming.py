@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendmart import presets
 from lendmart.operators import dedup
 from lendmart.plans import layers
+from lendmart.plans import ledger as ledger_jobs
 from lendmart.streaming import streams
 from tests.conftest import data_dir, rows_equal
 
@@ -56,14 +57,14 @@ def test_ledger_upsert_stream_survives_restart_and_late_rows(spark):
     landing, checkpoint, ledger, totals, _ = _folders()
     restated = []
 
-    def restate(months):
+    def restate(months, _):
         restated.append(months)
         streams.restate_portfolio(spark, ledger, contract, totals, months)
 
     for wave in (FIRST_WAVE, SECOND_WAVE):
         _land(spark, wave, landing)
-        streams.stream_ledger_upsert(spark, landing, contract, ledger, checkpoint, on_months=restate)
-    got = layers.read_silver(spark, ledger, contract, streams.EXTRA_TS).collect()
+        streams.stream_silver(spark, landing, presets.LOANS, contract, ledger, checkpoint, restate)
+    got = layers.read_merged(spark, ledger, presets.LOANS, contract, [JAN, FEB, MAR]).collect()
     want = _expected_latest(spark, contract, FIRST_WAVE + SECOND_WAVE)
     rows_equal(got, want)
     by_key = {(r["loan_id"], r["snapshot_date"]): r["overdue_amt"] for r in got}
@@ -76,10 +77,10 @@ def test_ledger_upsert_stream_survives_restart_and_late_rows(spark):
 
 def test_label_stream_emits_each_key_once(spark):
     contracts = layers.contracts_from(spark, data_dir())
-    landing, checkpoint, _, _, labels = _folders()
+    landing, checkpoint, silver, _, labels = _folders()
     for wave in (FIRST_WAVE, SECOND_WAVE):
         _land(spark, wave, landing)
-        streams.stream_label_store(spark, landing, contracts, labels, checkpoint)
+        streams.stream_label_store(spark, landing, contracts, silver, labels, checkpoint)
     gold = layers.gold_contract(contracts, presets.LABEL_STORE)
     got = layers.read_silver(spark, labels, gold).collect()
     keys = [(r["loan_id"], r["snapshot_date"]) for r in got]
@@ -97,3 +98,70 @@ def test_bronze_stream_is_exactly_once_across_restarts(spark):
     got = layers.read_bronze(spark, out, presets.LOANS).collect()
     want = [r for r in FIRST_WAVE + SECOND_WAVE if r[1].day == 1]
     rows_equal(got, want)
+
+
+def test_labels_follow_the_copy_that_entered_the_streamed_ledger_first(spark):
+    contracts = layers.contracts_from(spark, data_dir())
+    landing, checkpoint, silver, _, labels = _folders()
+    arrivals = [
+        [_row("L1", JAN, None, 0.0, inst=6), _row("L2", JAN, None, 0.0, inst=None)],
+        [_row("L1", JAN, T1, 0.0, inst=7), _row("L2", JAN, T1, 0.0, inst=6), _row(None, JAN, T1, 0.0)],
+        [_row(None, JAN, T2, 500.0)],
+    ]
+    for wave in arrivals:
+        _land(spark, wave, landing)
+        streams.stream_label_store(spark, landing, contracts, silver, labels, checkpoint)
+    ledger = layers.read_batches(spark, silver, presets.LOANS, layers.silver_contract(contracts, presets.LOANS), [JAN])
+    assert {(r["loan_id"], r["installment_num"]) for r in ledger.collect()} == {("L1", 6), ("L2", None), (None, 6)}
+    got = layers.read_silver(spark, labels, layers.gold_contract(contracts, presets.LABEL_STORE)).collect()
+    assert sorted((r["loan_id"] or "", r["label"]) for r in got) == [("", 0), ("L1", 0)]
+
+
+def test_replaying_a_lost_batch_restores_the_ledger_and_touches_no_other_batch(spark, tmp_path):
+    contract = layers.silver_contract(layers.contracts_from(spark, data_dir()), presets.LOANS)
+    waves = [spark.createDataFrame(w, presets.RAW_SCHEMAS[presets.LOANS]).where(F.dayofmonth("snapshot_date") == 1) for w in (FIRST_WAVE, SECOND_WAVE)]
+    typed = [layers.clean_feed(w.withColumn("channel", F.lit("branch")), presets.LOANS, contract) for w in waves]
+    path = str(tmp_path / "ledger")
+    # The first batch's output is absent, as after a stop between removing and renaming its files.
+    ledger_jobs.merge_ledger(typed[1], path, contract, batch=1)
+    before = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    ledger_jobs.merge_ledger(typed[0], path, contract, batch=0)
+    assert before and all(f.stat().st_mtime_ns == t for f, t in before.items())
+    got = layers.read_merged(spark, path, presets.LOANS, contract, [JAN, FEB, MAR])
+    assert {r["channel"] for r in got.collect()} == {"branch"}
+    rows_equal(got.drop("channel").collect(), _expected_latest(spark, contract, FIRST_WAVE + SECOND_WAVE))
+
+
+def test_late_clicks_restate_only_their_customer(spark):
+    contract = layers.silver_contract(layers.contracts_from(spark, data_dir()), presets.CLICKSTREAM)
+    landing, checkpoint, silver, history, _ = _folders()
+    rest = [None] * 19
+    waves = [
+        [("C1", 10, *rest, JAN), ("C1", 30, *rest, MAR), ("C2", 5, *rest, MAR), (None, 1, *rest, MAR)],
+        [("C1", 20, *rest, FEB), (None, 2, *rest, FEB)],
+    ]
+    columns = ["Customer_ID", *presets.CLICK_COLS, "snapshot_date"]
+    for wave in waves:
+        schema = ", ".join(f"{c} {'string' if c == 'Customer_ID' else 'date' if c == 'snapshot_date' else 'int'}" for c in columns)
+        spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(landing)
+        streams.stream_clickstream_history(spark, landing, contract, silver, history, checkpoint)
+    first = streams.read_history(spark, history).where("feature = 'fe_1'").collect()
+    means = {(r["Customer_ID"], r["snapshot_date"]): r["history_mean"] for r in first}
+    assert means == {("C1", JAN): 10, ("C1", FEB): 15, ("C1", MAR): 20, ("C2", MAR): 5, (None, FEB): None, (None, MAR): None}
+    restated = spark.read.parquet(history).where("batch = 1").select("Customer_ID", "snapshot_date").collect()
+    assert {tuple(r) for r in restated} == {("C1", FEB), ("C1", MAR), (None, FEB), (None, MAR)}
+
+
+def test_deduplicating_stream_drops_repeats_and_late_rows(spark):
+    landing, checkpoint, out, _, _ = _folders()
+    may = dt.date(2023, 5, 1)
+    waves = [
+        [_row("L1", JAN, None, 0.0), _row("L1", MAR, None, 0.0)],
+        [_row("L1", MAR, None, 0.0), _row("L1", MAR, T1, 5.0), _row("L2", may, T1, 0.0)],  # a repeat and a correction
+        [_row("L3", MAR, T1, 0.0), _row("L2", may, T1, 0.0), _row("L3", may, T1, 0.0)],  # March is late by now
+    ]
+    for wave in waves:
+        _land(spark, wave, landing)
+        streams.stream_dedup_watermark(spark, landing, out, checkpoint)
+    got = sorted((r["loan_id"], r["snapshot_date"], r["overdue_amt"]) for r in layers.read_bronze(spark, out, presets.LOANS).collect())
+    assert got == [("L1", JAN, 0.0), ("L1", MAR, 0.0), ("L1", MAR, 5.0), ("L2", may, 0.0), ("L3", may, 0.0)]
