@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart import presets
@@ -92,13 +92,33 @@ def history_long(stats: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) ->
     return stats.selectExpr(*[_q(c) for c in _KEY], stacked)
 
 
-def features_long(store: DataFrame) -> DataFrame:
-    """One row per feature-store row and feature; text features fill text_value, all others number_value."""
-    features = [(name, kind == "string") for name, kind in store.dtypes if name not in _KEY]
+def version_history(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Versions of each customer's ``columns``, with the dates from and to which they hold.
+
+    NULL means not delivered, so the newest value so far goes on. ``rows``
+    has one row per customer and snapshot; rows without a customer form one history.
+    """
+    seen = Window.partitionBy(presets.CUSTOMER_COL).orderBy(presets.SNAPSHOT_COL)
+    state = rows.select(*_KEY, *[F.last(c, ignorenulls=True).over(seen).alias(c) for c in columns])
+    values = F.struct(*columns)
+    # Structs compare field by field, NULL equal to NULL.
+    begins = F.lag(values).over(seen).isNull() | (F.lag(values).over(seen) != values)
+    versions = state.withColumn("_begins", begins).where("_begins")
+    return versions.select(
+        presets.CUSTOMER_COL,
+        F.col(presets.SNAPSHOT_COL).alias("valid_from"),
+        F.lead(presets.SNAPSHOT_COL).over(seen).alias("valid_to"),
+        *columns,
+    )
+
+
+def features_long(store: DataFrame, keys: Sequence[str] = _KEY) -> DataFrame:
+    """One row per row and feature (each column beside ``keys``); text fills text_value, all else number_value."""
+    features = [(name, kind == "string") for name, kind in store.dtypes if name not in keys]
     entries = ", ".join(
         f"'{c}', {f'CAST(NULL AS DOUBLE), {_q(c)}' if text else f'CAST({_q(c)} AS DOUBLE), CAST(NULL AS STRING)'}" for c, text in features
     )
-    return store.selectExpr(*_KEY, f"stack({len(features)}, {entries}) AS (feature, number_value, text_value)")
+    return store.selectExpr(*[_q(c) for c in keys], f"stack({len(features)}, {entries}) AS (feature, number_value, text_value)")
 
 
 def feature_store(

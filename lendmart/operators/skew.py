@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 SALTS = 8
 
 
-def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key`` (one row per ``key``), each key split ``salts`` ways.
+def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str, salts: int = SALTS, how: str = "inner") -> DataFrame:
+    """Join (inner or left) of ``rows`` with ``per_key`` (one row per ``key``), each key split ``salts`` ways.
 
     The salt is computed from the row's columns, so a repeated task gives
     the same rows. Rows with a NULL key match nothing.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

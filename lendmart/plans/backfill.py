@@ -145,6 +145,21 @@ def run_backfill(
     return row_count_report(spark, paths, contracts)
 
 
+def refresh_late_clickstream(
+    spark: SparkSession, delivery: DataFrame, contracts, out_root: str, month: DateLike, end: DateLike = presets.BACKFILL_END
+) -> None:
+    """Bring a built mart up to date after a clickstream ``month`` was delivered late.
+
+    The month is replaced in bronze and silver, then the feature store from
+    this month to ``end``, whose history it changes. Nothing else is written.
+    """
+    paths, feeds = layers.MartPaths(out_root), {presets.CLICKSTREAM: delivery}
+    for layer in ("bronze", "silver"):
+        run_step(spark, Step(layer, presets.CLICKSTREAM), feeds, contracts, paths, month, month, presets.DEFAULT_DPD, presets.DEFAULT_MOB)
+    features = Step("gold", presets.FEATURE_STORE)
+    run_step(spark, features, feeds, contracts, paths, month, end, presets.DEFAULT_DPD, presets.DEFAULT_MOB)
+
+
 def row_count_report(spark: SparkSession, paths: layers.MartPaths, contracts) -> DataFrame:
     """Rows per layer, table and month of the ten mart tables."""
     frames = []

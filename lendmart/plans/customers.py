@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart import presets
 from lendmart.functions import features as fx
+from lendmart.operators import dedup
 from lendmart.operators import features as feat
+from lendmart.operators.delinquency import with_delinquency
 from lendmart.operators.identity import connected_components
 from lendmart.operators.skew import join_one_per_key
 from lendmart.plans import inputs, layers
@@ -136,6 +140,31 @@ def feature_store_all_dates(spark: SparkSession, root: str) -> DataFrame:
     return feat.features_long(layers.read_silver(spark, path, contract))
 
 
+def customer_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: each version of name, age, identity number and occupation, and when it held."""
+    return feat.version_history(inputs.silver_rows(spark, root, presets.ATTRIBUTES), ["Name", "Age", "SSN", "Occupation"])
+
+
+def score_ready(loans: DataFrame, store: DataFrame) -> DataFrame:
+    """One row per loan with all features of its customer's newest store row, NULL where there is none.
+
+    Loans of one customer are spread over several tasks.
+    """
+    newest = dedup.latest_version(store, [CUST], SNAP).withColumnRenamed(SNAP, "feature_date")
+    return join_one_per_key(loans, newest, CUST, how="left")
+
+
+def live_loan_features(spark: SparkSession, root: str, as_of: dt.date = presets.BACKFILL_END) -> DataFrame:
+    """State of every loan at ``as_of`` and its customer's newest features, from a written scoring table."""
+    ledger = inputs.latest_ledger(spark, root, start=as_of, end=as_of)
+    loans = with_delinquency(ledger).select("loan_id", CUST, "mob", "dpd")
+    path = f"{storage.new_run_folder(spark, 'scoring')}/gold/live_loan_features"
+    score_ready(loans, feature_store(spark, root).where(F.col(SNAP) <= F.lit(as_of))).write.parquet(path)
+    keys = ["loan_id", CUST, "mob", "dpd", "feature_date"]
+    table = feat.features_long(spark.read.parquet(path), keys)
+    return table.select("loan_id", "feature", CUST, "mob", "dpd", "feature_date", "number_value", "text_value")
+
+
 def ssn_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customers linked by shared identity numbers, directly or through chains.
 

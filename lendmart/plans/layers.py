@@ -51,19 +51,9 @@ class MartPaths:
 # ---------------------------------------------------------------- contracts
 
 
-_CONTRACTS: dict[tuple[str, str], dict] = {}
-
-
 def contracts_from(spark: SparkSession, source_root: str) -> dict[tuple[str, str], ct.Contract]:
-    """The declared contracts of the mart, read once per application and folder.
-
-    The contract table is fixed configuration, so it is loaded once rather
-    than by every job of a run.
-    """
-    key = (spark.sparkContext.applicationId, source_root)
-    if key not in _CONTRACTS:
-        _CONTRACTS[key] = ct.load_contracts(feeds.read_config(spark, source_root, presets.COLUMN_CONTRACTS))
-    return _CONTRACTS[key]
+    """The mart's contracts as declared now; read them once and pass them to the jobs of a run."""
+    return ct.load_contracts(feeds.read_config(spark, source_root, presets.COLUMN_CONTRACTS))
 
 
 def silver_contract(contracts, table: str) -> ct.Contract:

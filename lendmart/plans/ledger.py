@@ -57,11 +57,6 @@ def label_store_all_dates(spark: SparkSession, root: str) -> DataFrame:
     return _read_labels(spark, path, contract)
 
 
-# Definitions are a small configuration table; beyond this many rows the
-# join with the ledger is planned as a regular shuffle join.
-MAX_BROADCAST_DEFINITIONS = 10_000
-
-
 def labels_by_definition(ledger: DataFrame, definitions: DataFrame) -> DataFrame:
     """One label per ledger row and definition whose months on book it matches."""
     defs = definitions.select(
@@ -69,8 +64,6 @@ def labels_by_definition(ledger: DataFrame, definitions: DataFrame) -> DataFrame
         F.col("dpd").cast("int").alias("def_dpd"),
         F.col("mob").cast("int").alias("def_mob"),
     )
-    if defs.count() <= MAX_BROADCAST_DEFINITIONS:
-        defs = F.broadcast(defs)
     rows = with_delinquency(ledger)
     joined = rows.join(defs, rows["mob"] == defs["def_mob"], "inner")
     return joined.select(

@@ -85,11 +85,13 @@ AGE_GROUP_OTHER = 4
 
 # Formats the cleaning rules accept.
 SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
-# Payment behaviour is "<level>_spent_<size>_value_payments" for these levels and sizes.
-PAYMENT_SPEND_LEVELS = ("Low", "High")
-PAYMENT_VALUE_SIZES = ("Small", "Medium", "Large")
-PAYMENT_BEHAVIOURS = tuple(
-    f"{level}_spent_{size}_value_payments" for level in PAYMENT_SPEND_LEVELS for size in PAYMENT_VALUE_SIZES
+PAYMENT_BEHAVIOURS = (
+    "Low_spent_Small_value_payments",
+    "Low_spent_Medium_value_payments",
+    "Low_spent_Large_value_payments",
+    "High_spent_Small_value_payments",
+    "High_spent_Medium_value_payments",
+    "High_spent_Large_value_payments",
 )
 WRAPPED_SENTINEL_PATTERN = r"^__-?[0-9.]+__\z"
 # Separator of the loan-type list: optional comma, blanks, "and", blanks.
