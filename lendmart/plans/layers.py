@@ -144,7 +144,7 @@ def silver_refine(
         obs = Observation(f"silver_in_{table}")
         rows = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
         kept = storage.overwrite_table(refine(rows, table, contract), path)
-        n_in = int(obs.get.get("rows", 0) or 0)
+        n_in = int(storage.observed(obs).get("rows", 0) or 0)
         log.info("%s: %d rows in, %d kept, %d dropped as duplicates", table, n_in, kept, n_in - kept)
         return [(table, None, n_in, kept, n_in - kept)]
     start, end = start or end, end or start

@@ -24,6 +24,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +83,22 @@ def month_count_exprs(date_col: str, months: Sequence[dt.date]) -> list[Column]:
     return [F.count_if(F.col(date_col) == F.lit(m)).alias(m.isoformat()) for m in months]
 
 
+def observed(obs: Observation) -> dict[str, int]:
+    """The metrics of a finished write; none when it had no rows.
+
+    Spark drops an observation with the plan it stands in when that turns
+    out empty at run time, and then fails an assertion on the missing metrics.
+    """
+    try:
+        return obs.get
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "AssertionError":
+            raise
+        return {}
+
+
 def observed_counts(obs: Observation, months: Sequence[dt.date]) -> dict[dt.date, int]:
-    got = obs.get
+    got = observed(obs)
     return {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
 
 
@@ -144,7 +159,7 @@ def append_rows(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_COL)
     """Append ``df`` to a partitioned table; returns the rows appended."""
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(date_col).parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    return int(observed(obs).get("rows", 0) or 0)
 
 
 def overwrite_table(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_COL) -> int:
@@ -157,7 +172,7 @@ def overwrite_table(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_C
         .partitionBy(date_col)
         .parquet(path)
     )
-    return int(obs.get.get("rows", 0) or 0)
+    return int(observed(obs).get("rows", 0) or 0)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
