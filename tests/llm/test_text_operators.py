@@ -2,7 +2,9 @@
 
 import base64
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,6 +195,37 @@ def test_language_model_prefers_the_target(spark, nothing):
     assert all(r["score"] == 0 for r in lm_scoring.score(docs, lm_scoring.count_models(docs, nothing)).collect())
 
 
+def test_language_model_counts_every_word_and_pair_by_itself(spark, monkeypatch):
+    # Made-up words, more than 16 bits can tell apart; short ones whose hashes are alike; a missing and a repeated id.
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(150_000)}" for _ in range(3000)) for _ in range(60)] + ["a d b a c c d a e b"] * 2 + ["b a a d"]
+    rows = [(None if i == 7 else 60 if i == 61 else i, t) for i, t in enumerate(texts)]
+    words, pairs, sizes = [Counter(), Counter()], [Counter(), Counter()], [0, 0]
+    for i, t in rows:
+        found = t.split()
+        for which in (0, 1) if i is not None and i % 3 == 0 else (1,):
+            words[which].update(found)
+            pairs[which].update(zip(found, found[1:]))
+            sizes[which] += len(found)
+    scale = (1, sizes[0] / sizes[1])
+
+    def log_probability(which, a, b):
+        alone = (words[which][b] * scale[which] + 0.5) / (sizes[0] + 0.5 * len(words[1]))
+        return math.log(0.6 * pairs[which][a, b] / max(words[which][a], 1) + 0.4 * alone)
+
+    want = []
+    for i, t in rows:
+        found = t.split()
+        gains = [log_probability(0, a, b) - log_probability(1, a, b) for a, b in zip(found, found[1:])]
+        want.append((-1 if i is None else i, len(found), sum(gains) / len(gains)))
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 200_000, raising=False)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = lm_scoring.count_models(docs, docs.where("doc_id % 3 = 0"))
+    for some in (docs, docs.where("doc_id >= 50")):  # all that were counted, and others
+        got = sorted((-1 if r["doc_id"] is None else r["doc_id"], r["tokens"], r["score"]) for r in lm_scoring.score(some, counts).collect())
+        assert np.allclose(got, sorted(want)[-len(got) :], atol=1e-9) and len(got) == some.count()
+
+
 def test_embedding_links_against_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((700, 16))
