@@ -89,22 +89,18 @@ def _count_links(threshold: float, recall: float):
         unit = _unit(table["vector"])
         directions = np.random.default_rng([SEED, 0, unit.shape[1]]).standard_normal((unit.shape[1], DIRECTIONS))
         projected = (unit @ directions).astype(np.float32)
-        order = np.argsort(projected[:, 0], kind="stable")
-        unit, projected = unit[order], projected[order]
-        ids, copies, own = (table[c].to_numpy()[order] for c in ("id", "copies", "block"))
-        cells = np.asarray(table["cells"].combine_chunks().flatten()).reshape(len(ids), -1)[order]
+        ids, copies, own = (table[c].to_numpy() for c in ("id", "copies", "block"))
+        cells = np.asarray(table["cells"].combine_chunks().flatten()).reshape(len(ids), -1)
         queries, others = np.flatnonzero(own == left), np.flatnonzero(own == right)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         found = [np.zeros((2, 0), np.int64)]
         for start in range(0, len(queries), _QUERIES):
             ask = queries[start : start + _QUERIES]
-            line = projected[others, 0]
-            near = others[np.searchsorted(line, projected[ask[0], 0] - width) : np.searchsorted(line, projected[ask[-1], 0] + width, "right")]
-            hits = np.zeros((len(ask), len(near)), np.uint8)
+            hits = np.zeros((len(ask), len(others)), np.uint8)
             for d in range(DIRECTIONS):
-                hits += np.abs(projected[ask, d][:, None] - projected[near, d]) <= width
+                hits += np.abs(projected[ask, d][:, None] - projected[others, d]) <= width
             a, b = np.nonzero(hits >= needed)
-            a, b = ask[a], near[b]
+            a, b = ask[a], others[b]
             if left == right:
                 a, b = a[a < b], b[a < b]
             for i in range(0, len(a), _PAIRS):

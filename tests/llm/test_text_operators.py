@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -242,3 +243,20 @@ def test_embedding_links_against_brute_force(spark):
     want = {i: (int(linked[i].sum()) - 1, int(root[i]), bool(root[i] == i)) for i in range(len(unit))}
     want |= {i: (0, i, True) for i in range(1004, len(vectors))}
     assert sum(got[i] != want[i] for i in want) <= 3 and len(got) == len(vectors)
+
+
+def test_full_blocks_lose_no_more_pairs_than_the_recall_allows():
+    # Made-up vectors: 1,024 pairs a block, just above the threshold.
+    lost, blocks = 0, 6
+    for seed in range(blocks):
+        rng = np.random.default_rng(seed)
+        one, other = rng.standard_normal((2, 1024, 64))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (other * one).sum(axis=1, keepdims=True) * one
+        other /= np.linalg.norm(other, axis=1, keepdims=True)
+        cosine = rng.uniform(0.9501, 0.96, (1024, 1))
+        vectors = np.concatenate((one, cosine * one + np.sqrt(1 - cosine**2) * other))
+        same = {name: np.zeros(2048, np.int64) for name in ("table", "block", "left", "right")}
+        table = pa.table({"id": np.arange(2048), "vector": list(vectors), "copies": np.ones(2048, np.int64), "cells": [[0]] * 2048, **same})
+        lost += 2048 - embedding_dedup._count_links(0.95, embedding_dedup.RECALL)(table).num_rows
+    assert lost / (2048 * blocks) <= 2 * (1 - embedding_dedup.RECALL)
