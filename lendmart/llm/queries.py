@@ -71,7 +71,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to WARC archives in the shared folder and read the archives back."""
     path = storage.new_run_folder(spark, "archives")
     warc.write_archives(read_table(spark, root, "pages"), path)
-    page = lambda record_id: F.regexp_extract(record_id, "([0-9-]+)", 1).try_cast("long")
+    page = lambda record_id: F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)", 1).try_cast("long")
     return warc.read_pages(spark, path).select(
         page(F.col("record_id")).alias("page_id"),
         "payload_bytes",

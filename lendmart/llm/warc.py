@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.operators.skew import join_one_per_key
+
 #: Bytes of block per record; longer ones continue in further records.
 SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 13
@@ -37,8 +39,8 @@ def _base32(hex_digest: str) -> str:
     return base64.b32encode(bytes.fromhex(hex_digest)).decode()
 
 
-def _record_id(page: int, segment: int = 1) -> str:
-    return f"<urn:page:{page}>" if segment == 1 else f"<urn:page:{page}:{segment}>"
+def _record_id(name: str, segment: int = 1) -> str:
+    return f"<urn:page:{name}>" if segment == 1 else f"<urn:page:{name}:{segment}>"
 
 
 def _headed(fields: list[tuple[str, object]], block: bytes) -> bytes:
@@ -67,7 +69,7 @@ def unchunked(body: bytes) -> bytes:
         at += 2
 
 
-def _records(page: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> Iterator[bytes]:
+def _records(name: str, url: str, size: int, digest: str, refers_to: str | None, payload: bytes | None) -> Iterator[bytes]:
     """One page's records: a response in segments, or a revisit without its payload."""
     target = (url or "").encode("unicode_escape").decode("ascii").replace(" ", "%20")
     named = [
@@ -77,17 +79,17 @@ def _records(page: int, url: str, payload: bytes, digest: str, refers_to: int |
         ("Content-Type", "application/http;msgtype=response"),
     ]
     if refers_to is not None:
-        block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _headed([("WARC-Type", "revisit"), ("WARC-Record-ID", _record_id(page)), ("WARC-Refers-To", _record_id(refers_to)), *named], block)
+        block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % size
+        yield _headed([("WARC-Type", "revisit"), ("WARC-Record-ID", _record_id(name)), ("WARC-Refers-To", _record_id(refers_to)), *named], block)
         return
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + _chunked(payload)
     parts = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     for n, part in enumerate(parts, 1):
-        fields = [("WARC-Type", "response" if n == 1 else "continuation"), ("WARC-Record-ID", _record_id(page, n)), *named]
+        fields = [("WARC-Type", "response" if n == 1 else "continuation"), ("WARC-Record-ID", _record_id(name, n)), *named]
         if len(parts) > 1:
             fields.append(("WARC-Segment-Number", n))
         if n > 1:
-            fields.append(("WARC-Segment-Origin-ID", _record_id(page)))
+            fields.append(("WARC-Segment-Origin-ID", _record_id(name)))
         if 1 < n == len(parts):
             fields.append(("WARC-Segment-Total-Length", len(block)))
         yield _headed(fields, part)
@@ -97,22 +99,35 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write every page to gzipped archives in the folder ``path``.
 
     Of pages with equal payloads, that with the largest id is a response and the others
-    revisit it. A NULL payload is empty. Ids are whole numbers and must be unique and set.
+    revisit it. A NULL payload is empty. Ids are whole numbers. Every row gets a record: where an
+    id is repeated or missing, the record's id also names the payload, the address and the copy.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    digests = rows.select("id", F.sha1("payload").alias("digest"))
-    kept = digests.groupBy("digest").agg(F.max("id").alias("kept"))
-    # Narrow rows meet their group; payloads move only to meet their own page's entry.
-    entries = digests.join(kept, "digest").select("id", "digest", F.when(F.col("kept") != F.col("id"), F.col("kept")).alias("refers_to"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
+        "digest", F.sha1("payload")
+    )
+    # Names and groups are settled on narrow rows; each distinct payload moves once, to its response.
+    narrow = rows.select("id", "url", "digest", F.octet_length("payload").alias("size"))
+    entries = narrow.groupBy("id", "url", "digest", "size").agg(F.count(F.lit(1)).alias("copies"))
+    content = F.struct("digest", "url")
+    plain = entries.where("id IS NOT NULL").groupBy("id").agg(F.max(content).alias("plain"))
+    each = join_one_per_key(entries, plain, "id", how="left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    is_plain = F.coalesce((F.col("copy") == 1) & content.eqNullSafe(F.col("plain")), F.lit(False))
+    own = F.concat_ws(":", F.coalesce(F.col("id").cast("string"), F.lit("none")), F.lit("copy"), "digest", F.sha1(F.coalesce("url", F.lit(""))), F.col("url").isNull().cast("int"), "copy")
+    named = each.select("id", "url", "digest", "size", F.when(is_plain, F.col("id").cast("string")).otherwise(own).alias("name"))
+    kept = named.groupBy("digest").agg(F.max(F.struct("id", "name", "url", "size")).alias("kept"))
+    revisits = join_one_per_key(named, kept.select("digest", F.col("kept.name").alias("refers_to")), "digest").where("name <> refers_to")
+    payloads = rows.groupBy("digest").agg(F.first("payload").alias("payload"))
+    responses = payloads.join(kept, "digest").select("kept.name", "kept.url", "kept.size", "digest", F.lit(None).cast("string").alias("refers_to"), "payload")
+    records = responses.unionByName(revisits.select("name", "url", "size", "digest", "refers_to", F.lit(None).cast("binary").alias("payload")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
         return _batches(((record,) for page in pages for record in _records(*page)), pa.schema([("value", pa.binary())]))
 
-    records = rows.join(entries, "id").select("id", "url", "payload", "digest", "refers_to").mapInArrow(written, "value binary")
     (
-        records.select(F.col("value").cast("string"))
+        records.mapInArrow(written, "value binary")
+        .select(F.col("value").cast("string"))
         .write.option("lineSep", "\r\n\r\n")
         .option("compression", "gzip")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)

@@ -151,6 +151,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc._payload([b"HTTP/1.1 200 OK\r\n\r\nab"], "99") == (None, None, None)
 
 
+def test_archives_hold_a_record_for_every_row(spark, tmp_path):
+    # Made-up pages: a repeated id with equal and with different long payloads, and pages without an id.
+    long, other = "x" * 150_000, "y" * 150_000
+    html = [(1, "<p>a</p>"), (1, "<p>a</p>"), (1, long), (1, other), (2, long), (None, "<p>b</p>"), (None, "<p>b</p>"), (None, other), (None, None)]
+    pages = spark.createDataFrame([(i, "http://h/", h) for i, h in html], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    rows = warc.read_pages(spark, str(tmp_path / "archives")).collect()
+    digest = lambda h: base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode()
+    assert sorted((r["payload_bytes"], r["payload_digest"]) for r in rows) == sorted((len(h or ""), digest(h)) for _, h in html)
+    responses = {r["record_id"]: r["payload_digest"] for r in rows if r["type"] == "response"}
+    assert len({r["record_id"] for r in rows}) == len(html) and len(responses) == len({h for _, h in html})
+    assert all(responses[r["refers_to"]] == r["payload_digest"] for r in rows if r["type"] == "revisit")
+
+
 def test_url_rules_and_model(spark):
     # Made-up addresses.
     urls = ["http://A.Example.NET/en/1?q", "https://x.net/de/", "http://example.com/de/1", "ftp://b.org/fr/x#y", "http://notnet/en/", None, "no scheme",
