@@ -23,14 +23,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.scorer(model)("text") >= queries.QUALITY_THRESHOLD)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with ``_row``: a key from each row's place there, the same whenever it is read."""
+    return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Keep one row of each group with equal texts: that with the largest id."""
+    rows = _keyed(docs)
+    judged = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", "_row").alias("key"), "text"), id_col="key")
+    return without(rows, judged.where("NOT kept").select("key._row"), "_row").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by SimHash fingerprints."""
-    return without(docs, simhash.simhash_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one row of each group linked by SimHash fingerprints: that with the smallest id."""
+    rows = _keyed(docs)
+    groups = simhash.simhash_duplicates(rows.select("_row", "text"), id_col="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Duplicate stages on made-up documents with repeated and missing ids."""
+
+from collections import Counter
+
+import corpus_pipeline
+
+
+def test_duplicate_stages_keep_one_row_of_each_group(spark, tmp_path):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    # Id 1 has two texts, one of them a copy of document 2; one row comes three times; copies without an id.
+    rows = [(1, one), (1, two), (2, two), (3, three), (3, three), (3, three), (None, "x y z"), (None, "x y z")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert Counter(map(tuple, exact.collect())) == Counter([(1, one), (2, two), (3, three), (None, "x y z")])
+    near = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter(map(tuple, near.collect())) == Counter([(1, one), (1, two), (3, three), (None, "x y z")])
