@@ -6,10 +6,14 @@ parameters and returns its full result.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import bpe, embedding_dedup, exact_dedup, lm_scoring, mixing, quality, simhash, toxicity, url_filter, warc
+from lendmart.llm import (
+    bpe, decontamination, embedding_dedup, exact_dedup, lexical_search, lm_scoring, mixing, quality, simhash, toxicity, url_filter, warc,
+    whitening,
+)
 from lendmart.llm.text import labelled_sample
 from lendmart.sources import storage
 
@@ -108,3 +112,52 @@ def target_gain(spark: SparkSession, root: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate links and groups among all embeddings."""
     return embedding_dedup.embedding_duplicates(read_table(spark, root, "embeddings"))
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's whitened components, with how well the components do.
+
+    Entries are first rounded down to whole 64ths, as numbers above zero, so that the mean and each vector's
+    ``deviation`` from it are exact (NULL where it doesn't fit 64 bits). Entries beyond 10^12 have no such
+    number; their rows are left out, like those without a complete vector.
+    """
+    rows = whitening.complete(read_table(spark, root, "embeddings"), "embedding").where(F.forall("embedding", lambda c: F.abs(c) < 1e12))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = rows.select("vec_id", whole.alias("vector"))
+    model = whitening.fit(vectors)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    whitened = whitening.whiten(vectors, model)
+    count = len(model.variances)
+    error = np.abs(whitening.covariance(whitened, "whitened", np.zeros(count), model.rows) - np.eye(count)).max(initial=0.0)
+    off = F.zip_with("vector", F.array(*map(F.lit, model.sums)), lambda x, total: F.lit(model.rows) * x - total)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("at") + 1).alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which ones."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"] + 1)
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

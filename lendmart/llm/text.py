@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +46,15 @@ def labelled_sample(
     return docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(
         F.broadcast(picked), "_id"
     ).select("text", "label")
+
+
+def in_parts(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Consecutive items in lists whose sizes add up to ``limit`` at most, or of one larger item; one empty list if there are none."""
+    part, total = [], 0
+    for item in items:
+        if part and total + size(item) > limit:
+            yield part
+            part, total = [], 0
+        part.append(item)
+        total += size(item)
+    yield part
