@@ -132,12 +132,19 @@ def feature_store(
     ``attributes`` and ``clickstream`` are the cleaned (one row per key)
     tables; ``clickstream`` must hold the full history up to the latest
     wanted month, since each row's statistics cover all earlier months.
+    """
+    return assemble_features(financials, attributes, history_stats(clickstream), contract)
+
+
+def assemble_features(financials: DataFrame, attributes: DataFrame, clickstream: DataFrame, contract: Contract) -> DataFrame:
+    """The feature store of cleaned rows, ``clickstream`` with its history statistics (see :func:`history_stats`).
+
     The result is projected to the contract's columns, in contract order.
     """
     fin = financial_features(financials)
     attr = attribute_features(attributes).select(*_KEY, "Age", "Occupation", "age_group")
     stat_cols = [f"{c}_mean" for c in presets.CLICK_COLS] + [f"{c}_std" for c in presets.CLICK_COLS]
-    clicks = history_stats(clickstream).select(*_KEY, *presets.CLICK_COLS, *stat_cols)
+    clicks = clickstream.select(*_KEY, *presets.CLICK_COLS, *stat_cols)
     joined = fin.join(attr, _KEY, "left").join(clicks.withColumn("_has_clicks", F.lit(True)), _KEY, "left")
     # Row totals are added after the joins, only where a clickstream row
     # matched: the same values as computing them on the clickstream side, but

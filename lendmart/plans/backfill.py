@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart import presets
-from lendmart.operators import snapshots
-from lendmart.plans import inputs, layers
+from lendmart.operators import digests, snapshots
+from lendmart.plans import histories, layers
+from lendmart.sources import feeds as sources
 from lendmart.sources import storage
 
 DateLike = dt.date | str
@@ -78,6 +79,29 @@ def read_step_table(spark: SparkSession, paths: layers.MartPaths, step: Step, co
     return layers.read_silver(spark, path, layers.gold_contract(contracts, step.table))
 
 
+def stored_digests(spark: SparkSession, paths: layers.MartPaths, table: str) -> dict[dt.date, digests.Digest]:
+    """Digests of the delivered months that a bronze table was built from."""
+    marker = storage.read_marker(spark, paths.marker(f"digests.{table}")) or {}
+    return {dt.date.fromisoformat(month): (n, total) for month, (n, total) in marker.items()}
+
+
+def record_digests(
+    spark: SparkSession, paths: layers.MartPaths, table: str, months: Sequence[dt.date], found: Mapping[dt.date, digests.Digest]
+) -> None:
+    """Replace the recorded digests of ``months``; a month without rows has none."""
+    if not months:
+        return
+    kept = {m: d for m, d in stored_digests(spark, paths, table).items() if m not in months} | {m: found[m] for m in months if m in found}
+    storage.write_marker(spark, paths.marker(f"digests.{table}"), {str(m): d for m, d in kept.items()})
+
+
+def ingest_months(spark: SparkSession, feed: DataFrame, table: str, paths: layers.MartPaths, months: Sequence[dt.date]) -> None:
+    """Replace months of a bronze table and record what they were delivered with."""
+    rows, seen = digests.observe_digests(snapshots.dates_filter(feed, months), months)
+    storage.replace_months(rows, paths.bronze(table), months)
+    record_digests(spark, paths, table, months, digests.observed_digests(storage.observed(seen), months))
+
+
 def run_step(
     spark: SparkSession,
     step: Step,
@@ -90,10 +114,13 @@ def run_step(
     mob: int,
 ) -> None:
     """Build one table for the months of ``start``..``end``."""
+    months = snapshots.month_starts(start, end)
     if step.layer == "bronze":
-        layers.bronze_ingest(feeds[step.table], paths.bronze(step.table), start, end)
+        ingest_months(spark, feeds[step.table], step.table, paths, months)
     elif step.layer == "silver":
-        bronze = layers.read_bronze(spark, paths.bronze(step.table), step.table)
+        if step.table == presets.CLICKSTREAM and months:
+            histories.forget_history(spark, paths, months[0])
+        bronze = layers.read_bronze(spark, paths.bronze(step.table), step.table, months)
         contract = layers.silver_contract(contracts, step.table)
         layers.silver_refine(spark, step.table, bronze, contract, paths.silver(step.table), start, end)
     elif step.table == presets.LABEL_STORE:
@@ -107,6 +134,8 @@ def run_step(
         )
         contract = layers.gold_contract(contracts, presets.FEATURE_STORE)
         layers.feature_store_job(fin, attr, clicks, contract, paths.gold(presets.FEATURE_STORE), start, end)
+        if months:
+            histories.advance_history(spark, paths, contracts, months[-1])
     else:
         raise ValueError(f"unknown step {step.name}")
 
@@ -151,13 +180,20 @@ def refresh_late_clickstream(
     """Bring a built mart up to date after a clickstream ``month`` was delivered late.
 
     The month is replaced in bronze and silver, then the feature store from
-    this month to ``end``, whose history it changes. Nothing else is written.
+    this month to ``end``, whose history it changes. Nothing else is written. Until a table is up to date its step
+    counts as outdated, so a stopped refresh is finished by running it or the backfill again.
     """
     paths, feeds = layers.MartPaths(out_root), {presets.CLICKSTREAM: delivery}
-    for layer in ("bronze", "silver"):
-        run_step(spark, Step(layer, presets.CLICKSTREAM), feeds, contracts, paths, month, month, presets.DEFAULT_DPD, presets.DEFAULT_MOB)
-    features = Step("gold", presets.FEATURE_STORE)
-    run_step(spark, features, feeds, contracts, paths, month, end, presets.DEFAULT_DPD, presets.DEFAULT_MOB)
+    first = Step("bronze", presets.CLICKSTREAM)
+    steps = [(first, month), *((step, end if step.layer == "gold" else month) for step in dependents(first))]
+    for step, _ in steps[1:]:
+        before = storage.read_marker(spark, paths.marker(step.name)) or {}
+        storage.write_marker(spark, paths.marker(step.name), {**before, "state": "outdated"})
+    for step, until in steps:
+        run_step(spark, step, feeds, contracts, paths, month, until, presets.DEFAULT_DPD, presets.DEFAULT_MOB)
+        # Done for the range that it was built for.
+        built = storage.read_marker(spark, paths.marker(step.name)) or {}
+        storage.write_marker(spark, paths.marker(step.name), {**built, "state": "done"})
 
 
 def row_count_report(spark: SparkSession, paths: layers.MartPaths, contracts) -> DataFrame:
@@ -171,7 +207,7 @@ def row_count_report(spark: SparkSession, paths: layers.MartPaths, contracts) ->
 
 
 def source_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: inputs.raw_feed(spark, root, t) for t in presets.FEEDS}
+    return {t: sources.read_feed(spark, root, t) for t in presets.FEEDS}
 
 
 def backfill_run(spark: SparkSession, root: str) -> DataFrame:

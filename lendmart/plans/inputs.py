@@ -21,8 +21,8 @@ DateLike = dt.date | str
 
 
 def raw_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every row of a feed as delivered, with its declared raw types."""
-    return feeds.read_feed(spark, root, table)
+    """Every row of a feed as delivered, its declared columns only."""
+    return feeds.read_feed(spark, root, table, gained=False)
 
 
 def feed_months(

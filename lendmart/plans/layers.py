@@ -44,6 +44,10 @@ class MartPaths:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
+    def state(self, table: str) -> str:
+        """What one run stores for the next."""
+        return f"{self.root}/state/{table}"
+
     def marker(self, step: str) -> str:
         return f"{self.root}/_steps/{step}"
 
@@ -85,18 +89,21 @@ def bronze_ingest(
     """
     if start is None and end is None:
         return storage.append_rows(feed, path)
-    start, end = start or end, end or start
-    months = snapshots.month_starts(start, end)
-    rows = snapshots.snapshot_filter(feed, start, end)
-    return storage.replace_months(rows, path, months)
+    months = snapshots.month_starts(start or end, end or start)
+    return storage.replace_months(snapshots.dates_filter(feed, months), path, months)
+
 
+def read_bronze(spark: SparkSession, path: str, table: str, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """Bronze as written, with columns added by later deliveries merged in.
 
-def read_bronze(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Bronze as written, with columns added by later deliveries merged in."""
+    With ``months`` only their files are opened.
+    """
     try:
-        df = feeds.read_table(spark, path, merge_schema=True)
+        df = feeds.read_table(spark, path, merge_schema=True) if months is None else feeds.read_months(spark, path, months)
     except AnalysisException:
         # Not written yet, or written with no rows: no files to take a schema from.
+        df = None
+    if df is None:
         return spark.createDataFrame([], presets.RAW_SCHEMAS[table])
     declared = raw_column_order(table)
     return df.select(*[c for c in declared if c in df.columns], *[c for c in df.columns if c not in declared])
@@ -132,24 +139,24 @@ def silver_refine(
     path: str,
     start: DateLike | None = None,
     end: DateLike | None = None,
+    months: Sequence[dt.date] | None = None,
 ) -> list[tuple[str, dt.date | None, int, int, int]]:
-    """Build silver for a range of months and report the rows dropped as duplicates.
+    """Build silver for a range of months, or for ``months``, and report the rows dropped as duplicates.
 
     Returns ``(table, month, rows_in, rows_out, dropped)`` per month, counted
     during the write itself. With no range the whole table is replaced, every
     date included, and reported as one entry without a month.
     """
     ct.require_columns(bronze, contract)
-    if start is None and end is None:
+    if months is None and start is None and end is None:
         obs = Observation(f"silver_in_{table}")
         rows = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
         kept = storage.overwrite_table(refine(rows, table, contract), path)
         n_in = int(storage.observed(obs).get("rows", 0) or 0)
         log.info("%s: %d rows in, %d kept, %d dropped as duplicates", table, n_in, kept, n_in - kept)
         return [(table, None, n_in, kept, n_in - kept)]
-    start, end = start or end, end or start
-    months = snapshots.month_starts(start, end)
-    rows = snapshots.snapshot_filter(bronze, start, end)
+    months = snapshots.month_starts(start or end, end or start) if months is None else months
+    rows = snapshots.dates_filter(bronze, months)
     obs_in = Observation(f"silver_in_{table}")
     rows = rows.observe(obs_in, F.count(F.lit(1)).alias("_all"), *storage.month_count_exprs(presets.SNAPSHOT_COL, months))
     out = storage.replace_months(refine(rows, table, contract), path, months)
@@ -199,15 +206,14 @@ def label_store_job(
     end: DateLike | None = None,
     dpd: int = presets.DEFAULT_DPD,
     mob: int = presets.DEFAULT_MOB,
+    months: Sequence[dt.date] | None = None,
 ) -> dict[dt.date, int] | int:
-    """Write the label store of one definition from the silver ledger."""
-    if start is not None or end is not None:
-        start, end = start or end, end or start
-        ledger = snapshots.snapshot_filter(ledger, start, end)
-    labels = ct.conform_types(label_store_rows(ledger, dpd, mob), contract, keep_undeclared=False)
-    if start is None and end is None:
-        return storage.overwrite_table(labels, path)
-    return storage.replace_months(labels, path, snapshots.month_starts(start, end))
+    """Write the label store of one definition from the silver ledger, for a range of months, for ``months`` or whole."""
+    labels = lambda rows: ct.conform_types(label_store_rows(rows, dpd, mob), contract, keep_undeclared=False)
+    if months is None and start is None and end is None:
+        return storage.overwrite_table(labels(ledger), path)
+    months = snapshots.month_starts(start or end, end or start) if months is None else months
+    return storage.replace_months(labels(snapshots.dates_filter(ledger, months)), path, months)
 
 
 def feature_store_job(
@@ -218,17 +224,16 @@ def feature_store_job(
     path: str,
     start: DateLike | None = None,
     end: DateLike | None = None,
+    months: Sequence[dt.date] | None = None,
 ) -> dict[dt.date, int] | int:
-    """Write the feature store for a range of months.
+    """Write the feature store for a range of months, for ``months`` or whole.
 
-    The clickstream history is read up to the range's end, with no lower
+    The clickstream history is read up to the last month, with no lower
     bound, so early months of the history still count.
     """
-    if start is None and end is None:
+    if months is None and start is None and end is None:
         return storage.overwrite_table(build_feature_store(financials, attributes, clickstream, contract), path)
-    start, end = start or end, end or start
-    months = snapshots.month_starts(start, end)
-    fin = snapshots.snapshot_filter(financials, start, end)
-    attr = snapshots.snapshot_filter(attributes, start, end)
-    clicks = snapshots.history_filter(clickstream, end)
+    months = snapshots.month_starts(start or end, end or start) if months is None else months
+    fin, attr = (snapshots.dates_filter(df, months) for df in (financials, attributes))
+    clicks = snapshots.history_filter(clickstream, max(months)) if months else clickstream.limit(0)
     return storage.replace_months(build_feature_store(fin, attr, clicks, contract), path, months)

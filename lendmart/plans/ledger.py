@@ -93,7 +93,8 @@ def label_store_by_definition(spark: SparkSession, root: str) -> DataFrame:
 def write_definition_labels(labels: DataFrame, path: str) -> None:
     """Replace only the (definition, month) partitions present in ``labels``."""
     (
-        labels.write.mode("overwrite")
+        labels.hint("rebalance", "definition_id", presets.SNAPSHOT_COL)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("definition_id", presets.SNAPSHOT_COL)
         .parquet(path)

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart import presets
+from lendmart.operators import sketches as sk
 from lendmart.operators.contracts import Contract
 from lendmart.plans import customers, layers
+from lendmart.plans.portfolio import stored_sketches
 from lendmart.sources import storage
 
 SNAP = presets.SNAPSHOT_COL
@@ -88,17 +90,17 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_NAMES = ("p25", "p50", "p75", "p90", "p99")
 
 
-def approx_quantiles(store: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
-    qs = ", ".join(str(q) for q in QUANTILES)
-    aggs = f"count(v) AS non_null, percentile_approx(v, array({qs}), {accuracy}) AS q"
-    out = _per_column(store, columns, lambda c: f"CAST({_q(c)} AS DOUBLE)", aggs)
-    return out.select(SNAP, "column_name", "non_null", *[F.col("q")[i].alias(n) for i, n in enumerate(QUANTILE_NAMES)])
+def feature_sketches(store: DataFrame, columns: list[str]) -> DataFrame:
+    """Sketches of each column's values per month."""
+    return _per_column(store, columns, lambda c: f"CAST({_q(c)} AS DOUBLE)", ", ".join(sk.VALUE_SKETCH))
 
 
 def approx_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate percentiles of each numeric feature per month, from mergeable sketches."""
+    """Approximate percentiles of each numeric feature per month, from stored sketches."""
     store, contract = _store(spark, root)
-    return approx_quantiles(store, numeric_columns(contract))
+    sketches = stored_sketches(feature_sketches(store, numeric_columns(contract)), "feature-sketches")
+    out = sk.quantiles(sketches, [SNAP, "column_name"], QUANTILES)
+    return out.select(SNAP, "column_name", F.col("n").alias("non_null"), *[F.col("q")[i].alias(n) for i, n in enumerate(QUANTILE_NAMES)])
 
 
 # --------------------------------------------------------------------- drift

@@ -11,13 +11,16 @@ reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart import presets
 from lendmart.functions import delinquency as dq
+from lendmart.operators import sketches as sk
 from lendmart.operators.delinquency import with_delinquency
 from lendmart.plans import inputs
+from lendmart.plans.ledger import BACKFILL_MONTHS
+from lendmart.sources import feeds, storage
 
 SNAP = presets.SNAPSHOT_COL
 LOAN = presets.LOAN_COL
@@ -42,30 +45,65 @@ def dpd_bucket_distribution(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Bucket-to-bucket transitions of loans present in a month and the month before."""
+def bucket_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket-to-bucket transitions of loans present in a month and the month before, one row each."""
     w = Window.partitionBy(LOAN).orderBy(SNAP)
     df = delinquent_ledger(spark, root).select(LOAN, SNAP, dq.dpd_bucket(F.col("dpd")).alias("to_bucket"))
     df = df.withColumns({"prev_date": F.lag(SNAP).over(w), "from_bucket": F.lag("to_bucket").over(w)})
-    moves = df.where(F.col("prev_date") == F.add_months(F.col(SNAP), -1))
-    counts = moves.groupBy(SNAP, "from_bucket", "to_bucket").agg(F.count(F.lit(1)).cast("bigint").alias("loans"))
+    return df.where(F.col("prev_date") == F.add_months(F.col(SNAP), -1)).drop("prev_date")
+
+
+def roll_rate_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How many loans moved between two buckets from one month to the next, and their share of the first one."""
+    counts = bucket_moves(spark, root).groupBy(SNAP, "from_bucket", "to_bucket").agg(F.count(F.lit(1)).cast("bigint").alias("loans"))
     # The counts table is tiny (months x buckets^2): a window over it is cheap.
     per_from = Window.partitionBy(SNAP, "from_bucket")
     return counts.withColumn("share", (F.col("loans") / F.sum("loans").over(per_from)).cast("double"))
 
 
-def vintage_default_curve(spark: SparkSession, root: str, dpd: int = presets.DEFAULT_DPD) -> DataFrame:
-    """Share of each start-month cohort's loans at least ``dpd`` days past due, by month on book."""
+def cohort_loans(spark: SparkSession, root: str, dpd: int) -> DataFrame:
+    """One row per start-month cohort, month on book and loan: whether it was at least ``dpd`` days past due (``hit``)."""
     df = delinquent_ledger(spark, root, "loan_start_date").where(F.col("loan_start_date").isNotNull() & F.col("mob").isNotNull())
     df = df.withColumn("cohort_month", F.trunc("loan_start_date", "month"))
-    per_loan = df.groupBy("cohort_month", "mob", LOAN).agg(F.max((F.col("dpd") >= dpd).cast("int")).alias("hit"))
-    out = per_loan.groupBy("cohort_month", "mob").agg(
-        F.count(F.lit(1)).cast("bigint").alias("loans"),
-        F.sum(F.coalesce(F.col("hit"), F.lit(0))).cast("bigint").alias("defaulted"),
+    return df.groupBy("cohort_month", "mob", LOAN).agg(F.coalesce(F.max((F.col("dpd") >= dpd).cast("int")), F.lit(0)).alias("hit"))
+
+
+def vintage_default_curve(spark: SparkSession, root: str, dpd: int = presets.DEFAULT_DPD) -> DataFrame:
+    """Share of each start-month cohort's loans at least ``dpd`` days past due, by month on book."""
+    out = cohort_loans(spark, root, dpd).groupBy("cohort_month", "mob").agg(
+        F.count(F.lit(1)).cast("bigint").alias("loans"), F.sum("hit").cast("bigint").alias("defaulted")
     )
     return out.withColumn("default_rate", (F.col("defaulted") / F.col("loans")).cast("double"))
 
 
+def by_segment(spark: SparkSession, root: str, loans: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
+    """``totals`` of ``loans`` per ``keys``, once for every attribute of how the loans were sold and each of its values.
+
+    Loans without a value, or not known to have been sold at all, form the segment NULL. Rows are added up per
+    combination of attributes first, so only these few are repeated per attribute.
+    """
+    sold = feeds.read_config(spark, root, presets.ORIGINATIONS).select(LOAN, *presets.SEGMENTS)
+    combined = loans.join(sold, LOAN, "left").groupBy(*presets.SEGMENTS, *keys).agg(*[total.alias(name) for name, total in totals.items()])
+    attributes = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("segment")) for c in presets.SEGMENTS])
+    spread = combined.select(F.inline(attributes).alias("attribute", "segment"), *keys, *totals)
+    return spread.groupBy("attribute", "segment", *keys).agg(*[F.sum(name).cast("bigint").alias(name) for name in totals])
+
+
+def segment_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Roll rates between days-past-due buckets by product, sales channel and region."""
+    keys = [SNAP, "from_bucket", "to_bucket"]
+    counts = by_segment(spark, root, bucket_moves(spark, root), keys, {"loans": F.count(F.lit(1))})
+    per_from = Window.partitionBy("attribute", "segment", SNAP, "from_bucket")
+    return counts.withColumn("share", F.col("loans") / F.sum("loans").over(per_from))
+
+
+def segment_vintage_curve(spark: SparkSession, root: str, dpd: int = presets.DEFAULT_DPD) -> DataFrame:
+    """Vintage curves by product, sales channel and region."""
+    totals = {"loans": F.count(F.lit(1)), "defaulted": F.sum("hit")}
+    curve = by_segment(spark, root, cohort_loans(spark, root, dpd), ["cohort_month", "mob"], totals)
+    return curve.withColumn("default_rate", F.col("defaulted") / F.col("loans"))
+
+
 def delinquency_spells(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of consecutive months a loan stays past due."""
     w = Window.partitionBy(LOAN).orderBy(SNAP)
@@ -156,31 +194,30 @@ def top_exposure_customers(spark: SparkSession, root: str, k: int = 10) -> DataF
     return ranked.select(SNAP, F.col("rank").cast("int"), CUST, "total_balance", "loans")
 
 
-def approx_dpd_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Median and tail days past due of delinquent loans per month, from mergeable sketches."""
-    df = delinquent_ledger(spark, root).where(F.col("dpd") > 0)
-    q = F.percentile_approx("dpd", [0.5, 0.9, 0.99], accuracy)
-    out = df.groupBy(SNAP).agg(F.count(F.lit(1)).cast("bigint").alias("delinquent"), q.alias("q"))
+def stored_sketches(sketches: DataFrame, name: str) -> DataFrame:
+    """Store the sketches of the backfill months in a table by month, to which later months are added, and read it back."""
+    path = storage.new_run_folder(sketches.sparkSession, name)
+    storage.replace_months(sketches, path, BACKFILL_MONTHS)
+    return sketches.sparkSession.read.schema(sketches.schema).parquet(path)
+
+
+def approx_dpd_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and tail days past due of delinquent loans per month, from stored sketches."""
+    late = delinquent_ledger(spark, root).where(F.col("dpd") > 0)
+    sketches = stored_sketches(sk.value_sketches(late, F.col("dpd")), "dpd-sketches")
+    out = sk.quantiles(sketches, [SNAP], [0.5, 0.9, 0.99])
     return out.select(
-        SNAP, "delinquent", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
+        SNAP, F.col("n").alias("delinquent"), *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]
     )
 
 
 def approx_heavy_customers(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    """Customers holding at least ``min_share`` of all ledger rows of the backfill months.
+    """Customers holding at least ``min_share`` of all ledger rows of the backfill months, from stored sketches.
 
-    Counts are exact per-customer aggregates (map-side combined, so a pooled
-    account costs one row per task); the total is a scalar subquery.
+    Each task tracks a bounded number of customers, so neither memory nor the shuffle grows with their number.
     """
-    rows = inputs.feed_months(spark, root, presets.LOANS).select(CUST)
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    per = rows.where(F.col(CUST).isNotNull()).groupBy(CUST).agg(F.count(F.lit(1)).alias("rows_estimate"))
-    heavy = per.where(F.col("rows_estimate") >= total * F.lit(min_share))
-    return heavy.select(
-        CUST,
-        F.col("rows_estimate").cast("bigint"),
-        (F.col("rows_estimate") / total).cast("double").alias("share_estimate"),
-    )
+    sketches = stored_sketches(sk.customer_sketches(inputs.feed_months(spark, root, presets.LOANS)), "customer-sketches")
+    return sk.frequent_customers(sketches, min_share)
 
 
 def ledger_gap_report(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,10 @@ FEATURE_STORE = "feature_store"
 COLUMN_CONTRACTS = "column_contracts"
 LABEL_DEFINITIONS = "label_definitions"
 
+# How each loan was sold: one row per loan, and the attributes that reports are split by.
+ORIGINATIONS = "loan_originations"
+SEGMENTS = ("product", "channel", "region")
+
 SNAPSHOT_COL = "snapshot_date"
 CUSTOMER_COL = "Customer_ID"
 LOAN_COL = "loan_id"

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lendmart import presets
 from lendmart.sources import storage
@@ -25,19 +25,21 @@ def with_declared_types(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*typed, *[F.col(f"`{c}`") for c in df.columns if c not in schema.fieldNames()])
 
 
-def read_feed(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, root: str, table: str, fmt: str = "parquet", gained: bool = True) -> DataFrame:
     """Read a raw feed by column name, with declared types for the declared columns.
 
-    Columns that the feed has gained since are kept; a declared column that it
-    lacks reads NULL. ``fmt`` is ``parquet`` or ``csv`` (headered); both give the same columns.
+    With ``gained``, columns that any of the feed's files has beside the declared ones are kept,
+    NULL in files without them; finding them takes a look at every file's footer. A declared column that a
+    file lacks reads NULL. ``fmt`` is ``parquet`` or ``csv`` (headered); both give the same columns.
     """
     schema = StructType.fromDDL(presets.RAW_SCHEMAS[table])
     if fmt == "csv":
         return read_csv(spark, feed_path(root, table, "csv"), schema)
     path = feed_path(root, table, fmt)
-    delivered = spark.read.parquet(path).schema
-    gained = [f for f in delivered if f.name not in schema.fieldNames()]
-    return spark.read.schema(StructType([*schema, *gained])).parquet(path)
+    if not gained:
+        return spark.read.schema(schema).parquet(path)
+    delivered = spark.read.option("mergeSchema", True).parquet(path).schema
+    return spark.read.schema(StructType([*schema, *(f for f in delivered if f.name not in schema.fieldNames())])).parquet(path)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None) -> DataFrame:
@@ -61,6 +63,30 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return with_declared_types(merged, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def read_checked_csv(spark: SparkSession, path: str, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
+    """A headered CSV delivery with the columns of ``schema`` in order: its sound records, and its damaged ones.
+
+    A record is damaged when it has too many or too few fields, or a field that doesn't fit its column's type. Such
+    records come with how many ``fields`` they have, the ``reason`` and the ``record`` as delivered; of
+    their columns, those that could be read are there. Empty fields are NULL and no damage, nor are separators,
+    quotes and line breaks inside quotes.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = (
+        spark.read.schema(StructType([*schema, StructField("record", StringType())]))
+        .options(header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="record")
+        .csv(path)
+    )
+    # Always true, but it needs every column: fields of columns that nobody reads would not be checked.
+    rows = rows.where(F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(1)) == 0)
+    outside_quotes = F.regexp_replace("record", r'"(?:[^"]++|"")*+"', "")
+    fields = (F.regexp_count(outside_quotes, F.lit(",")) + 1).cast("int")
+    reason = F.when(F.col("fields") > len(schema), "too_many_fields").when(F.col("fields") < len(schema), "too_few_fields").otherwise("bad_value")
+    damaged = rows.where(F.col("record").isNotNull()).withColumn("fields", fields).withColumn("reason", reason)
+    return rows.where(F.col("record").isNull()).drop("record"), damaged
+
+
 def read_config(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one of the small, fixed configuration tables."""
     return spark.read.parquet(feed_path(root, table))

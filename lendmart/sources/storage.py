@@ -9,6 +9,7 @@ stopped in that moment must be run again from its source:
   partition overwrite) and clears given months that received no rows;
 * ``write_batch`` writes a batch into partitions of its own, which only the same
   batch replaces: stopping and repeating it loses no other batch's rows;
+* ``rewrite_months`` replaces months by rows taken from the table itself, by way of a stored copy;
 * ``append_rows`` appends, as a raw full load does;
 * ``overwrite_table`` replaces the whole table, data and schema.
 
@@ -27,10 +28,13 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmart import presets
 
 _WORK_SUBDIR = "lendmart-work"
+#: Names the rows of a table's months while these are rewritten; readers skip it.
+_REWRITE = "_rewrite"
 #: Partition column of tables written batch by batch.
 BATCH_COL = "batch"
 
@@ -135,6 +139,41 @@ def replace_months(
     return counts
 
 
+def stored_copy(rows: DataFrame, date_col: str = presets.SNAPSHOT_COL) -> str:
+    """Write ``rows`` to a folder of their own, partitioned by date, and return it."""
+    folder = new_run_folder(rows.sparkSession, "copy")
+    rows.write.partitionBy(date_col).parquet(folder)
+    return folder
+
+
+def drop_copy(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`stored_copy` returned in this run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
+def rewrite_months(rows: DataFrame, path: str, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL) -> None:
+    """Replace months of a table by ``rows`` that were computed from the table itself.
+
+    The rows are copied first and the copy is recorded beside the table's data, so a stop in between loses nothing:
+    :func:`finish_rewrite` completes it.
+    """
+    spark, folder = rows.sparkSession, stored_copy(rows.hint("rebalance", date_col), date_col)
+    record = {"copy": folder, "months": [str(m) for m in months], "schema": rows.schema.json()}
+    write_marker(spark, f"{path}/{_REWRITE}", record)
+    finish_rewrite(spark, path, date_col)
+    drop_copy(spark, folder)
+
+
+def finish_rewrite(spark: SparkSession, path: str, date_col: str = presets.SNAPSHOT_COL) -> None:
+    """Complete a rewrite of months that was stopped after its rows had been copied; else do nothing."""
+    record = read_marker(spark, f"{path}/{_REWRITE}")
+    if record:
+        rows = spark.read.schema(StructType.fromJson(json.loads(record["schema"]))).parquet(record["copy"])
+        replace_months(rows, path, [dt.date.fromisoformat(m) for m in record["months"]], date_col)
+        write_marker(spark, f"{path}/{_REWRITE}", {})
+
+
 def write_batch(
     df: DataFrame, path: str, batch: int, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL
 ) -> list[dt.date]:
@@ -158,7 +197,7 @@ def write_batch(
 def append_rows(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_COL) -> int:
     """Append ``df`` to a partitioned table; returns the rows appended."""
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(date_col).parquet(path)
+    df.hint("rebalance", date_col).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(date_col).parquet(path)
     return int(observed(obs).get("rows", 0) or 0)
 
 
@@ -166,7 +205,8 @@ def overwrite_table(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_C
     """Replace a whole partitioned table, data and schema; returns the rows written."""
     obs = Observation(f"overwrite_{uuid.uuid4().hex[:8]}")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        df.hint("rebalance", date_col)
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(date_col)
