@@ -150,27 +150,33 @@ def baseline_cut_points(baseline: DataFrame, columns: list[str], bins: int = PSI
     return cum.select("column_name", F.explode(covered).alias("k"), "value")
 
 
+def collected_cuts(baseline: DataFrame, columns: list[str], bins: int) -> dict[str, list[float]]:
+    """Each column's cut points in order: at most ``bins - 1`` per column, whatever the size of the data."""
+    cuts: dict[str, list[float]] = {}
+    for r in sorted(baseline_cut_points(baseline, columns, bins).collect(), key=lambda r: (r["column_name"], r["k"])):
+        cuts.setdefault(r["column_name"], []).append(float(r["value"]))
+    return cuts
+
+
+def bin_index(column: str, cuts: list[float]) -> str:
+    """SQL for the bin of a column's value: how many cut points it exceeds, NULL for NULL."""
+    value = f"CAST({_q(column)} AS DOUBLE)"
+    exceeded = " + ".join(f"CAST({value} > CAST('{x!r}' AS DOUBLE) AS INT)" for x in cuts) or "0"
+    return f"CASE WHEN {value} IS NOT NULL THEN {exceeded} END"
+
+
 def drift_psi(store: DataFrame, columns: list[str], baseline_date, bins: int = PSI_BINS) -> DataFrame:
     """Population stability index of each column per month against the baseline month."""
     base = store.where(F.col(SNAP) == F.lit(baseline_date))
-    # Cut points are bounded by (columns x bins), independent of the data size.
-    cut_rows = baseline_cut_points(base, columns, bins).collect()
-    cuts: dict[str, list[float]] = {}
-    for r in sorted(cut_rows, key=lambda r: (r["column_name"], r["k"])):
-        cuts.setdefault(r["column_name"], []).append(float(r["value"]))
+    cuts = collected_cuts(base, columns, bins)
     cols = [c for c in columns if c in cuts]
     if not cols:
         return store.sparkSession.createDataFrame([], f"{SNAP} date, column_name string, psi double")
 
-    def bin_index(c: str) -> str:
-        v = f"CAST({_q(c)} AS DOUBLE)"
-        terms = " + ".join(f"CAST({v} > CAST('{x!r}' AS DOUBLE) AS INT)" for x in cuts[c]) or "0"
-        return f"CASE WHEN {v} IS NOT NULL THEN {terms} END"
-
     # One (column, bin) pair per numeric value, counted per month: the pairs are
     # generated and combined inside each scan task, so only the small
     # (month, column, bin) counts are shuffled.
-    pairs = ", ".join(f"{_lit(c)}, {bin_index(c)}" for c in cols)
+    pairs = ", ".join(f"{_lit(c)}, {bin_index(c, cuts[c])}" for c in cols)
     sql = (
         f"SELECT {SNAP}, column_name, bin, count(1) AS n FROM ("
         f"SELECT {SNAP}, stack({len(cols)}, {pairs}) AS (column_name, bin) FROM {{store}} "
