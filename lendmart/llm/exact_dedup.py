@@ -3,9 +3,9 @@
 Texts are grouped by length, then by a hash of their first characters and
 only then by a hash of the whole text; whole texts are hashed only in
 groups that still hold several documents. Everything is a DataFrame
-expression, counts are aggregated before they are shuffled, and the joins
-are plain equi-joins, which adaptive execution splits where one length or
-one text holds a large share of the rows.
+expression, counts are aggregated before they are shuffled, and every join
+splits its keys over several tasks, as one length or one text may hold a
+large share of the rows.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.text import ascii_lower
+from lendmart.operators.skew import join_one_per_key
 from lendmart.sources import storage
 
 PREFIX_CHARS = 64
+#: Tasks that the rows of one length or text are dealt to.
+SALTS = 16
 
 
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,9 +47,10 @@ def exact_duplicates(
         F.octet_length(text).alias("size"),
         F.xxhash64(ascii_lower(F.substring(text, 1, PREFIX_CHARS))).alias("head"),
     )
-    keys = rows.select("size", "head")
-    heads = _repeated(keys.join(_repeated(keys, "size"), "size", "left_semi"), "size", "head")
-    candidates = rows.join(heads.withColumn("candidate", F.lit(True)), ["size", "head"], "left")
+    keys = rows.select("size", "head", "id")
+    heads = _repeated(join_one_per_key(keys, _repeated(keys, "size"), "size", SALTS), "size", "head")
+    candidate = heads.select(F.struct("size", "head").alias("key"), F.lit(True).alias("candidate"))
+    candidates = join_one_per_key(rows.withColumn("key", F.struct("size", "head")), candidate, "key", SALTS, "left")
     digest = F.sha2(ascii_lower(F.col("text")), 256)
     needed = F.lit(True) if digest_all else F.col("candidate")
     # Narrow rows from here on: kept once, as both the groups and their members read them.
@@ -61,7 +65,7 @@ def exact_duplicates(
     )
     grouped = F.col("group_size").isNotNull()
     keep_id = F.when(grouped, F.col("keep_id")).otherwise(F.col("id"))
-    return hashed.join(groups, "digest", "left").select(
+    return join_one_per_key(hashed, groups, "digest", SALTS, "left").select(
         F.col("id").alias(id_col),
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

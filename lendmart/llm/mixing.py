@@ -3,8 +3,8 @@
 Every source gets a budget of words from its weight. Whole passes over the
 source cover as much of the budget as they can; for the rest, documents are
 counted by their exact length, and how many of each length to take is
-fitted to the remaining budget: in equal parts first, then exactly by
-bounded-knapsack dynamic programming. The documents of each length are
+fitted to the remaining budget by bounded-knapsack dynamic programming; of a
+large budget, equal parts of all lengths cover all but the last few longest texts' worth. The documents of each length are
 drawn by a seeded hash. Only per-length counts are gathered per source,
 never documents.
 """
@@ -26,8 +26,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_PASSES = 2
 SEED = 7
-#: Words of budget that the dynamic programme covers; its memory is bounded by this.
-KNAPSACK_WORDS = 1 << 16
+#: The dynamic programme covers so many words of budget, and more where texts are longer: LONGEST times the longest.
+KNAPSACK_WORDS, LONGEST = 1 << 16, 4
 #: Documents of one length are dealt to so many slots; only one slot per length is ranked row by row.
 SLOTS = 1 << 12
 
@@ -93,8 +93,10 @@ def _subset(counts: list[tuple[int, int]], budget: int) -> dict[int, int]:
         left, unit = min(count, budget // size), 1
         while left > 0:  # multiples in powers of two cover every count up to the bound
             unit = min(unit, left)
-            steps.append((size, unit, reach))
-            reach |= (reach << size * unit) & mask
+            wider = reach | (reach << size * unit) & mask
+            if wider != reach:
+                steps.append((size, unit, reach))
+                reach = wider
             left, unit = left - unit, unit * 2
         if reach >> budget & 1:
             break
@@ -109,31 +111,28 @@ def _subset(counts: list[tuple[int, int]], budget: int) -> dict[int, int]:
 def fit_lengths(counts: list[tuple[int, int]], target: float) -> list[tuple[int, int, int]]:
     """Per length: whole passes over its documents and how many documents to take once more.
 
-    ``counts`` pairs each length with its number of documents. The sum over all lengths comes as near to
-    ``target`` as a subset of documents can from below, up to the knapsack's bound.
+    ``counts`` pairs each length with its number of documents. No subset comes nearer to ``target`` from below if what
+    whole passes leave of it is within the dynamic programme's budget. Of a larger rest, that budget is kept back
+    from the equal parts, so there are texts of every length to meet the target with.
     """
     counts = sorted((s, n) for s, n in counts if s > 0 and n > 0)
     whole = sum(s * n for s, n in counts)
     if not whole:
         return []
     passes = int(target // whole)
-    rest = int(round(target - passes * whole))
-    part = rest / whole
+    left = int(round(target - passes * whole))
+    budget = max(KNAPSACK_WORDS, LONGEST * counts[-1][0])
+    part = max(0, left - budget) / whole
     extra = {s: math.floor(n * part) for s, n in counts}
-    left = rest - sum(s * k for s, k in extra.items())
-    # What rounding down left over goes to the lengths that lost most by it, down to the knapsack's bound.
+    left -= sum(s * k for s, k in extra.items())
+    # What rounding down left over goes to the lengths that lost most by it.
     for s, n in sorted(counts, key=lambda c: (extra[c[0]] - c[1] * part, c[0])):
-        if left <= KNAPSACK_WORDS:
+        if left <= budget:
             break
-        if extra[s] < n and s <= left:
+        if extra[s] < n:
             extra[s] += 1
             left -= s
-    for s, n in reversed(counts):
-        more = min(n - extra[s], max(0, left - KNAPSACK_WORDS) // s)
-        extra[s] += more
-        left -= more * s
-    bound = min(left, KNAPSACK_WORDS)
-    for s, k in _subset([(s, n - extra[s]) for s, n in counts if n > extra[s] and s <= bound], bound).items():
+    for s, k in _subset([(s, n - extra[s]) for s, n in counts if n > extra[s]], left).items():
         extra[s] += k
     return [(s, passes, extra[s]) for s, _ in counts]
 
@@ -153,19 +152,21 @@ def mix_sources(
     weights: tuple = WEIGHTS,
     share: float = SHARE,
     seed: int = SEED,
+    draw_col: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per row of ``docs``: ``id_col``, ``size`` (its words, 0 for NULL),
     ``source_size``, ``target`` (its source's), ``copies`` (0 to 2) and ``taken``
     (``size`` times ``copies``). Documents of equal length and source are drawn by a
-    hash of id and seed, so a rerun takes the same ones. Rows that repeat an id count
+    hash of ``draw_col`` (the id by default) and seed, so a rerun takes the same ones. Rows that repeat an id count
     as documents of their own. Texts without words get 0 copies. Other columns are ignored.
     """
-    slot = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(SLOTS)).cast("int")
+    slot = F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(SLOTS)).cast("int")
     sized = storage.checkpointed(
         docs.select(
             F.col(id_col).alias("id"),
+            F.col(draw_col or id_col).alias("draw"),
             F.col(source_col).cast("string").alias("source"),
             word_count(F.col(text_col)).alias("size"),
         ).withColumn("slot", slot)
@@ -185,7 +186,7 @@ def mix_sources(
     rows = storage.checkpointed(join_with_nulls(sized, plan, ["source", "size", "slot"]))
     # Only a slot that is taken in part needs its rows ranked.
     in_part = (F.col("quota") > 0) & (F.col("quota") < F.col("n"))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy(F.xxhash64("id", F.lit(~seed)), "id"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy(F.xxhash64("draw", F.lit(~seed)), "id"))
     drawn = rows.where(in_part).withColumn("again", rank <= F.col("quota"))
     settled = rows.where(~in_part).withColumn("again", F.col("quota") > 0)
     copies = F.col("passes") + F.col("again").cast("int")

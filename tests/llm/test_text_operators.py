@@ -135,6 +135,22 @@ def test_mix_meets_targets_and_is_repeatable(spark, docs, nothing):
     assert mixing.mix_sources(docs).count() == len(TEXTS) and mixing.mix_sources(nothing).isEmpty()
 
 
+@pytest.mark.parametrize("lengths, target, want", [([500_000, 450_000, 300_000], 700_000, 500_000), ([200] * 5 + [300] * 5, 1100, 1100), ([7] * 9, 150, 147)])
+def test_no_subset_of_lengths_comes_nearer(lengths, target, want):
+    fitted = mixing.fit_lengths(list(Counter(lengths).items()), target)
+    assert sum(size * (passes * lengths.count(size) + extra) for size, passes, extra in fitted) == want
+
+
+def test_large_budgets_are_met_exactly():
+    rng = random.Random(8)
+    counts = Counter(rng.choice([30, 300, 3000]) + rng.randrange(900) for _ in range(100_000))
+    for share in (0.1, 0.77, 1.3):
+        target = int(share * sum(s * n for s, n in counts.items()))
+        fitted = mixing.fit_lengths(list(counts.items()), target)
+        assert sum(size * (passes * counts[size] + extra) for size, passes, extra in fitted) == target
+        assert all(0 <= extra <= counts[size] for size, _, extra in fitted)
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up pages: missing, empty and repeated payloads, record marks inside a payload, several segments.
     html = [None, "", "<p>x</p>", "<p>x</p>", "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n0\r\n\r\n", "é" * 100_000, None]
