@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.llm import bpe, exact_dedup, mixing, quality, queries, simhash
-from lendmart.llm.text import join_with_nulls, without
+from lendmart.llm.text import without
 from lendmart.sources import storage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier takes for junk."""
+    """Drop documents that the quality classifier takes for junk; each row is judged by its text alone, whatever its id."""
     model = queries.quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(quality.scorer(model)("text") >= queries.QUALITY_THRESHOLD)
 
@@ -45,14 +45,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target weight asks for: not at all, once or twice."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = join_with_nulls(docs, copies, ["doc_id"])
+    """Take each document as often as its source's target weight asks for: not at all, once or twice.
+
+    Rows count one by one, also where they repeat an id or have none.
+    """
+    rows = _keyed(docs)
+    sized = rows.select("_row", "text", "source", F.xxhash64("doc_id", "text").alias("draw"))
+    copies = mixing.mix_sources(sized, id_col="_row", draw_col="draw").where("copies > 0")
+    taken = rows.join(copies.select("_row", F.col("copies").alias("_copies")), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that the mix takes, one row per time it is taken."""
+    """Token ids of every row that the mix takes, one row per time it is taken; missing and repeated ids stay as they are."""
     return bpe.encode(docs, bpe.read_ranks())
 
 
