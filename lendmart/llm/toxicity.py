@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.lexicon import INSULTS, FuzzyTrie
+from lendmart.sources import storage
 
 SAMPLE_ROWS = 8000
 WINDOW_CHARS = 60
@@ -29,7 +30,6 @@ STEM_CHARS = range(4, 9)
 MIN_TOXIC = 5
 #: ... and would fall on toxic ones alone by chance with a probability of exp(-MIN_EVIDENCE).
 MIN_EVIDENCE = 11.0
-MAX_STEMS = 5000
 #: Words ruled out are remembered per task, up to this many.
 REMEMBERED = 300_000
 
@@ -63,7 +63,7 @@ class Matcher:
     _passed: set[str] = field(default_factory=set, repr=False)
 
     def __post_init__(self):
-        self._trie = FuzzyTrie({*INSULTS, *self.stems})
+        self._trie = FuzzyTrie(INSULTS, self.stems)
         self._insults = frozenset(INSULTS)
         self._lengths = sorted({len(s) for s in self.stems})
 
@@ -142,8 +142,8 @@ def _learned_stems(examples: DataFrame, base_rate: float) -> list[str]:
     )
     evidence = F.col("toxic") * float(-np.log(base_rate)) + F.col("clean") * float(np.log(0.02))
     telling = totals.where((F.col("toxic") >= MIN_TOXIC) & (evidence >= MIN_EVIDENCE))
-    rows = telling.orderBy(F.col("toxic").desc(), "stem").limit(MAX_STEMS).collect()
-    candidates = frozenset(r["stem"] for r in rows)
+    # Each stands in several toxic examples, whose number is bounded by the sample.
+    candidates = frozenset(r["stem"] for r in telling.select("stem").collect())
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,6 +172,7 @@ def train(examples: DataFrame) -> Model:
 
     Without examples, or with one class only, the listed insults and the prior weights stand.
     """
+    examples = storage.checkpointed(examples)  # read several times
     sizes = {r["label"]: r["count"] for r in examples.groupBy((F.col("label") > 0).alias("label")).count().collect()}
     both = len(sizes) == 2
     known = frozenset(_learned_stems(examples, sizes[True] / sum(sizes.values())) if both else ())

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lendmart.llm import bpe, embedding_dedup, exact_dedup, lm_scoring, mixing, quality, queries, simhash, toxicity, url_filter, warc
-from lendmart.llm.lexicon import FuzzyTrie
+from lendmart.llm.lexicon import FuzzyTrie, edits_allowed
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, source string, size string, _id string"  # the last two clash with working names
@@ -193,10 +193,40 @@ def test_url_rules_and_model(spark):
     assert got[7][3] == "block" and got[8][3] == "allow"
 
 
+def _edits(a, b):
+    """Letters to insert, drop, replace or swap with their neighbour, each touched once."""
+    rows = [list(range(len(b) + 1))]
+    for i, x in enumerate(a, 1):
+        row = [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, rows[-1][j] + 1, rows[-1][j - 1] + (x != y)))
+            if i > 1 and j > 1 and x == b[j - 2] and a[i - 2] == y:
+                row[j] = min(row[j], rows[i - 2][j - 2] + 1)
+        rows.append(row)
+    return rows[-1][-1]
+
+
 def test_fuzzy_trie_against_edit_distance():
-    trie = FuzzyTrie(["idiot", "worthless", "pig"])
-    yes = ["idiot", "idoit", "idiott", "idio", "idyot", "worthles", "wortless", "worthlses", "wrthlss", "pig"]
-    no = ["", "i", "odiot", "idt", "pi", "pigs", "orthless", "wthlss", "id"]
+    rng = random.Random(6)
+    word = lambda low, high: "".join(rng.choice("abc") for _ in range(rng.randint(low, high)))
+    terms, stems = {word(3, 10) for _ in range(12)}, {word(6, 8) for _ in range(4)}
+
+    def begins(w, stem):
+        """Whether some beginning of the word is the stem but for one edit before its last letter, or a swap of the last two."""
+        return any(
+            (w[i - 1] == stem[-1] and _edits(w[: i - 1], stem[:-1]) <= 1) or (i > 1 and w[i - 2 : i] == stem[-1] + stem[-2] and w[: i - 2] == stem[:-2])
+            for i in range(1, len(w) + 1)
+        )
+
+    trie, found = FuzzyTrie(terms, stems), 0
+    for w in [word(0, 12) for _ in range(6000)]:
+        want = any(_edits(w, t) <= edits_allowed(t) for t in terms) or any(begins(w, s) for s in stems)
+        assert trie.matches(w) == want, w
+        found += want
+    assert 100 < found < 5900
+    trie = FuzzyTrie(["idiot", "worthless", "pig"], ["grumbl"])
+    yes = ["idiot", "idoit", "diot", "1diot", "ldiot", "odiot", "wortless", "wrthlss", "pig", "grumbling", "grumlbing", "gumbling"]
+    no = ["", "i", "idt", "pi", "pigs", "wthlss", "id", "grumbach", "grum", "grumpy"]
     assert [w for w in yes if not trie.matches(w)] == [] and [w for w in no if trie.matches(w)] == []
 
 
