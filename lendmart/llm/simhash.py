@@ -7,18 +7,20 @@ fingerprints differ in at most ``max_bits`` bits.
 Links are found by covering the space of fingerprints with anchors. The
 code chosen is the densest one, every 64-bit value, whose covering radius
 is 0: each fingerprint is replicated to all anchors within half of
-``max_bits``. Two fingerprints within ``max_bits`` share an anchor midway
-between them, and any two that meet at an anchor are within ``max_bits`` of
-each other. So an anchor's members, of which there are never more than the
-65 values of its ball, are linked to one of them without comparing pairs:
-a large family of near copies costs as much per fingerprint as any other,
-and no link is lost.
+``max_bits``, rounded up. Two fingerprints within ``max_bits`` share an
+anchor midway between them, to which one of them is near: within half of
+``max_bits``, rounded down. Whatever meets a near one at an anchor is within
+``max_bits`` of it. So an anchor's members, of which there are never more
+than the values of its ball, are linked to its smallest near one without
+comparing pairs: a large family of near copies costs as much per fingerprint
+as any other, and no link is lost. A ball has 65 values for up to 2 bits
+and 2,081 for 3 or 4.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,16 +70,23 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return rows.mapInArrow(score, "id long, print long")
 
 
+def _masks(most: int) -> list[int]:
+    """Every signed 64-bit value with at most ``most`` bits set."""
+    values = [sum(1 << bit for bit in bits) for count in range(most + 1) for bits in combinations(range(64), count)]
+    return [v - (1 << 64) if v >> 63 else v for v in values]
+
+
 def anchor_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Edges ``u, v`` that connect distinct fingerprints (column ``print``) within ``max_bits`` of each other."""
-    if max_bits not in (0, 2):
-        raise ValueError("anchors lie midway between two fingerprints: max_bits is 0 or 2")
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
-    flips = [0] + [1 << i if i < 63 else -(1 << 63) for i in range(64 if max_bits else 0)]
-    anchors = spread.select("print", F.explode(F.array(*[F.col("print").bitwiseXOR(F.lit(f)) for f in flips])).alias("anchor"))
-    met = anchors.groupBy("anchor").agg(F.collect_list("print").alias("members")).where(F.size("members") > 1)
-    hub = F.array_min("members")
-    return met.select(hub.alias("v"), F.explode("members").alias("u")).where("u <> v").select("u", "v")
+    """Edges ``u, v`` that connect distinct fingerprints (column ``print``) within ``max_bits`` of each other, 4 at most."""
+    if not 0 <= max_bits <= 4:
+        raise ValueError("max_bits is 0 to 4: the anchors of a fingerprint grow 30 times with every 2 bits")
+    # Dealt by a hash of the fingerprint, as rows dealt by the fingerprint itself would be left in the few tasks they are in.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("print"))
+    flipped = spread.select("print", F.explode(F.lit(_masks((max_bits + 1) // 2))).alias("mask"))
+    near = F.when(F.bit_count("mask") <= max_bits // 2, F.col("print"))
+    anchors = flipped.select("print", F.col("print").bitwiseXOR(F.col("mask")).alias("anchor"), near.alias("near"))
+    met = anchors.groupBy("anchor").agg(F.min("near").alias("v"), F.collect_list("print").alias("members")).where(F.size("members") > 1)
+    return met.select("v", F.explode("members").alias("u")).where("u <> v").select("u", "v")
 
 
 def simhash_duplicates(

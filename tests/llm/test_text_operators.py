@@ -70,15 +70,16 @@ def test_simhash_duplicates(docs, nothing):
     assert simhash.simhash_duplicates(nothing).isEmpty()
 
 
-def test_anchor_links_connect_exactly_the_near_fingerprints(spark):
+@pytest.mark.parametrize("max_bits", range(5))
+def test_anchor_links_connect_exactly_the_near_fingerprints(spark, max_bits):
     rng = random.Random(3)
     prints = {0, 2**64 - 1} | {1 << 63 | rng.getrandbits(63) for _ in range(5)}
     for _ in range(60):
         prints.add(rng.choice(sorted(prints)) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) ^ (rng.random() < 0.3) << rng.randrange(64))
     signed = lambda p: p - (1 << 64) if p >> 63 else p
     frame = spark.createDataFrame([(signed(p),) for p in prints], "print long")
-    edges = [(r["u"] % 2**64, r["v"] % 2**64) for r in simhash.anchor_links(frame).collect()]
-    assert all((u ^ v).bit_count() <= 2 for u, v in edges)
+    edges = [(r["u"] % 2**64, r["v"] % 2**64) for r in simhash.anchor_links(frame, max_bits).collect()]
+    assert all((u ^ v).bit_count() <= max_bits for u, v in edges)
 
     def groups(links):
         root = {p: p for p in prints}
@@ -87,7 +88,7 @@ def test_anchor_links_connect_exactly_the_near_fingerprints(spark):
                 root[u] = root[v] = min(root[u], root[v])
         return root
 
-    assert groups(edges) == groups([(p, q) for p in prints for q in prints if (p ^ q).bit_count() <= 2])
+    assert groups(edges) == groups([(p, q) for p in prints for q in prints if (p ^ q).bit_count() <= max_bits])
 
 
 def test_encoding_equals_the_tokenizer_and_decodes_exactly(docs, nothing):
