@@ -4,7 +4,9 @@ Two bigram models are counted over all documents, one over the target ones
 and one over all. They share one vocabulary, one smoothing and, as the
 background counts are scaled to the target's size, one amount of evidence. A
 document's score is the mean over its words of the difference of both
-models' log probabilities.
+models' log probabilities. A document that was counted is scored by what all
+others say: its own words and pairs are taken out of both models first, or
+the target's documents would vouch for themselves.
 
 Every word and every pair has a count of its own, under a 64-bit hash, so the
 counts grow with the corpus. They stay distributed: documents are dealt to
@@ -39,6 +41,7 @@ class Counts:
     """Counts of words and pairs by bucket, as each block of the counted texts states them."""
 
     texts: DataFrame
+    targets: DataFrame
     parts: DataFrame
     buckets: int
 
@@ -76,6 +79,16 @@ class _Block:
         edges = [*np.searchsorted(self.grams, starts).tolist(), len(self.grams)]
         self.spans = [slice(*edges[b : b + 2]) for b in range(buckets)]
 
+    def of_positions(self, per_text: np.ndarray) -> np.ndarray:
+        """A value of each text for all places of its words, then of its pairs."""
+        return per_text[np.concatenate((self.row, self.row[self.later]))]
+
+    def own_counts(self) -> np.ndarray:
+        """For each word and pair, how often its own text holds it."""
+        keys = self.of_positions(np.arange(len(self.tokens))) * len(self.grams) + self.place
+        _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return counts[place]
+
     def stated(self, number: int, counts: np.ndarray) -> pa.Table:
         """A row for every bucket, also for those the block has nothing for, as each adds to the totals."""
         grams = [_packed(np.diff(self.grams[s], prepend=np.uint64(0))) for s in self.spans]
@@ -109,12 +122,12 @@ def count_models(docs: DataFrame, target_ids: DataFrame, id_col: str = "doc_id",
     def counted(texts: pa.Table, targets: pa.Table) -> pa.Table:
         block = _Block(texts["text"], blocks)
         chosen = pc.is_in(texts["id"], value_set=targets["id"].combine_chunks(), skip_nulls=True).to_numpy()
-        of_target = chosen[np.concatenate((block.row, block.row[block.later]))] if len(chosen) else np.zeros(0, bool)
+        of_target = block.of_positions(chosen) if len(chosen) else np.zeros(0, bool)
         counts = np.stack([np.bincount(p, minlength=len(block.grams)) for p in (block.place[of_target], block.place)])
         return block.stated(texts["block"][0].as_py(), counts) if len(texts) else block.stated(-1, counts)
 
     parts = texts.groupBy("block").cogroup(targets.groupBy("block")).applyInArrow(counted, _STATED)
-    return Counts(texts, parts, blocks)
+    return Counts(texts, ids, parts, blocks)
 
 
 def _asked(buckets: int) -> Callable[[pa.Table], pa.Table]:
@@ -142,32 +155,49 @@ def _answered(parts: pa.Table) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["block", "bucket", "counts", "totals"])
 
 
-def _log_probabilities(pairs: np.ndarray, before: np.ndarray, words: np.ndarray, size: float, vocabulary: int) -> np.ndarray:
+def _log_probabilities(pairs: np.ndarray, before: np.ndarray, words: np.ndarray, size: np.ndarray, vocabulary: int) -> np.ndarray:
     """Log probability of words given the word before them, from the counts of the pair and of both words."""
     alone = (words + SMOOTHING) / (size + SMOOTHING * vocabulary)
     return np.log(PAIR_SHARE * pairs / np.maximum(before, 1e-9) + (1 - PAIR_SHARE) * alone)
 
 
-def score(docs: DataFrame, counts: Counts, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+_ANSWERED = "block int, bucket int, counts binary, totals array<long>"
+#: Stands in place of a bucket where a row holds the ids of a block's target documents.
+_TARGETS = -1
+
+
+def score(docs: DataFrame, counts: Counts, id_col: str = "doc_id", text_col: str = "text", counted: bool = True) -> DataFrame:
     """``id_col``, ``tokens`` (words) and ``score`` of every row: higher means closer to the target.
 
-    Texts of fewer than two words, NULL included, score 0, and so do all when no document is a
-    target. Ids are whole numbers; other columns are ignored.
+    ``docs`` are all or some of the documents that were counted; set ``counted`` to False for
+    others, from which nothing is taken out of the models. Texts of fewer than two words, NULL
+    included, score 0, and so do all when no document is a target. Ids are whole numbers; rows
+    that repeat an id are scored one by one; other columns are ignored.
     """
-    texts, _ = _blocks(docs, id_col, text_col)
+    texts, blocks = _blocks(docs, id_col, text_col)
     buckets = counts.buckets
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(texts["text"], buckets)
-        known = np.zeros((2, len(block.grams)))
-        for bucket, found in zip(answers["bucket"].to_pylist(), answers["counts"]):
-            known[:, block.spans[bucket]] = _unpacked(found.as_py()).reshape(2, -1)
-        target, everything, vocabulary = np.array(answers["totals"].to_pylist()).sum(axis=0).tolist()
         scores = np.zeros(len(block.tokens))
-        if target:
-            known[1] *= target / everything
-            words, pairs = np.split(known[:, block.place], [len(block.row)], axis=1)
-            closer, usual = (_log_probabilities(p, w[block.later - 1], w[block.later], target, vocabulary) for p, w in zip(pairs, words))
+        known, totals, targets = np.zeros((2, len(block.grams))), np.zeros(3, np.int64), []
+        for bucket, found, numbers in zip(answers["bucket"].to_pylist(), answers["counts"], answers["totals"]):
+            if bucket == _TARGETS:
+                targets = numbers.values
+            else:
+                known[:, block.spans[bucket]] = _unpacked(found.as_py()).reshape(2, -1)
+                totals += numbers.values.to_numpy()
+        if len(scores) and totals[0]:
+            seen, sizes = known[:, block.place], np.repeat(totals[:2, None], len(scores), axis=1)
+            if counted:
+                chosen = pc.is_in(texts["id"], value_set=pa.array(targets, pa.int64()), skip_nulls=True).to_numpy()
+                own = block.own_counts()
+                seen -= own * block.of_positions(chosen), own
+                sizes -= block.tokens * chosen, block.tokens
+            seen[1] *= block.of_positions(sizes[0] / np.maximum(sizes[1], 1))
+            words, pairs = np.split(seen, [len(block.row)], axis=1)
+            size = sizes[0][block.row[block.later]]
+            closer, usual = (_log_probabilities(p, w[block.later - 1], w[block.later], size, totals[2]) for p, w in zip(pairs, words))
             scores = np.bincount(block.row[block.later], closer - usual, minlength=len(scores)) / np.maximum(block.tokens - 1, 1)
         return pa.table([texts["id"], pa.array(block.tokens), pa.array(scores)], [id_col, "tokens", "score"])
 
@@ -175,5 +205,8 @@ def score(docs: DataFrame, counts: Counts, id_col: str = "doc_id", text_col: str
     if not texts.sameSemantics(counts.texts):
         # Block -1 gets no answer: the counted texts are others than those to score.
         parts = parts.withColumn("block", F.lit(-1)).unionByName(texts.groupBy("block").applyInArrow(_asked(buckets), _STATED))
-    answers = parts.groupBy("bucket").applyInArrow(_answered, "block int, bucket int, counts binary, totals array<long>")
+    answers = parts.groupBy("bucket").applyInArrow(_answered, _ANSWERED)
+    if counted:
+        targets = counts.targets.groupBy(_block_of(F.xxhash64("id"), blocks)).agg(F.collect_set("id").alias("totals"))
+        answers = answers.unionByName(targets.withColumns({"bucket": F.lit(_TARGETS), "counts": F.lit(None).cast("binary")}))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, f"`{id_col}` long, tokens long, score double")

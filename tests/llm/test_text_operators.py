@@ -269,23 +269,39 @@ def test_language_model_counts_every_word_and_pair_by_itself(spark, monkeypatch)
             words[which].update(found)
             pairs[which].update(zip(found, found[1:]))
             sizes[which] += len(found)
-    scale = (1, sizes[0] / sizes[1])
 
-    def log_probability(which, a, b):
-        alone = (words[which][b] * scale[which] + 0.5) / (sizes[0] + 0.5 * len(words[1]))
-        return math.log(0.6 * pairs[which][a, b] / max(words[which][a], 1) + 0.4 * alone)
+    def expected(counted):
+        """Scores by the counts of all texts, less each text's own where it was counted."""
+        want = []
+        for i, t in rows:
+            found, gains = t.split(), []
+            mine = (counted and i is not None and i % 3 == 0, counted)
+            own, own_pairs, left = Counter(found), Counter(zip(found, found[1:])), [s - m * len(found) for s, m in zip(sizes, mine)]
+            for a, b in zip(found, found[1:]):
+                logs = []
+                for which, scale in enumerate((1, left[0] / left[1])):
+                    pair = pairs[which][a, b] - mine[which] * own_pairs[a, b]
+                    before, word = (words[which][w] - mine[which] * own[w] for w in (a, b))
+                    alone = (word * scale + 0.5) / (left[0] + 0.5 * len(words[1]))
+                    logs.append(math.log(0.6 * pair / max(before, 1) + 0.4 * alone))
+                gains.append(logs[0] - logs[1])
+            want.append((-1 if i is None else i, len(found), sum(gains) / len(gains)))
+        return sorted(want)
 
-    want = []
-    for i, t in rows:
-        found = t.split()
-        gains = [log_probability(0, a, b) - log_probability(1, a, b) for a, b in zip(found, found[1:])]
-        want.append((-1 if i is None else i, len(found), sum(gains) / len(gains)))
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 200_000, raising=False)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     counts = lm_scoring.count_models(docs, docs.where("doc_id % 3 = 0"))
-    for some in (docs, docs.where("doc_id >= 50")):  # all that were counted, and others
-        got = sorted((-1 if r["doc_id"] is None else r["doc_id"], r["tokens"], r["score"]) for r in lm_scoring.score(some, counts).collect())
-        assert np.allclose(got, sorted(want)[-len(got) :], atol=1e-9) and len(got) == some.count()
+    for some, counted in ((docs, True), (docs.where("doc_id >= 50"), True), (docs.where("doc_id >= 50"), False)):
+        scores = lm_scoring.score(some, counts, counted=counted).collect()
+        got = sorted((-1 if r["doc_id"] is None else r["doc_id"], r["tokens"], r["score"]) for r in scores)
+        assert np.allclose(got, expected(counted)[-len(got) :], atol=1e-9) and len(got) == some.count()
+
+
+def test_a_single_target_document_cannot_vouch_for_itself(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four five six"), (3, None)], "doc_id long, text string")
+    counts = lm_scoring.count_models(docs, docs.where("doc_id = 1"))
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score(docs, counts).collect()}
+    assert scores == {1: 0, 2: 0, 3: 0}
 
 
 def test_embedding_links_against_brute_force(spark):
