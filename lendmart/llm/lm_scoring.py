@@ -69,7 +69,7 @@ class _Block:
         found = [[hashing.words(chars) for chars in hashing.blocks(text.as_py())] for text in texts]
         self.tokens = np.array([sum(map(len, parts)) for parts in found], np.int64)
         words = _mixed(np.concatenate([np.zeros(0, np.uint64), *(part for parts in found for part in parts)]))
-        self.row = np.repeat(np.arange(len(found)), self.tokens)
+        self.row = np.repeat(np.arange(len(found), dtype=np.int32), self.tokens)
         #: Places of the words that follow another one of their text.
         self.later = np.flatnonzero(self.row[1:] == self.row[:-1]) + 1
         pairs = _mixed(words[self.later - 1] * np.uint64(3) + words[self.later])
@@ -84,10 +84,13 @@ class _Block:
         return per_text[np.concatenate((self.row, self.row[self.later]))]
 
     def own_counts(self) -> np.ndarray:
-        """For each word and pair, how often its own text holds it."""
-        keys = self.of_positions(np.arange(len(self.tokens))) * len(self.grams) + self.place
-        _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return counts[place]
+        """For each place of a word or pair, how often its own text holds it; one text at a time, to keep arrays small."""
+        own, at = np.empty(len(self.place), np.int32), 0
+        for length in (*self.tokens, *np.maximum(self.tokens - 1, 0)):
+            _, place, counts = np.unique(self.place[at : at + length], return_inverse=True, return_counts=True)
+            own[at : at + length] = counts[place]
+            at += length
+        return own
 
     def stated(self, number: int, counts: np.ndarray) -> pa.Table:
         """A row for every bucket, also for those the block has nothing for, as each adds to the totals."""
@@ -192,7 +195,9 @@ def score(docs: DataFrame, counts: Counts, id_col: str = "doc_id", text_col: str
             if counted:
                 chosen = pc.is_in(texts["id"], value_set=pa.array(targets, pa.int64()), skip_nulls=True).to_numpy()
                 own = block.own_counts()
-                seen -= own * block.of_positions(chosen), own
+                seen[1] -= own
+                own *= block.of_positions(chosen)
+                seen[0] -= own
                 sizes -= block.tokens * chosen, block.tokens
             seen[1] *= block.of_positions(sizes[0] / np.maximum(sizes[1], 1))
             words, pairs = np.split(seen, [len(block.row)], axis=1)
