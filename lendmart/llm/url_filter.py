@@ -92,7 +92,10 @@ def _features(urls: DataFrame) -> DataFrame:
 def train(urls: DataFrame) -> LogisticRegressionModel:
     """Fit the model to a small table of ``host``, ``path`` and ``label`` (0 allow, 1 block)."""
     regression = LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=30, regParam=0.01)
-    return regression.fit(_features(urls.coalesce(1)))
+    model = regression.fit(_features(urls.coalesce(1)))
+    # The training summary holds the session, which can't be sent to tasks once the session has observed a write.
+    model._java_obj.setSummary(urls.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def judge_urls(

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendmart.llm import bpe, embedding_dedup, exact_dedup, lm_scoring, mixing, quality, queries, simhash, toxicity, url_filter, warc
@@ -183,6 +184,10 @@ def test_archives_hold_a_record_for_every_row(spark, tmp_path):
 
 
 def test_url_rules_and_model(spark):
+    # A session that has counted rows during a write can still judge.
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 3}
     # Made-up addresses.
     urls = ["http://A.Example.NET/en/1?q", "https://x.net/de/", "http://example.com/de/1", "ftp://b.org/fr/x#y", "http://notnet/en/", None, "no scheme",
             "http://cheap-pills.example.com/en/12", "http://www.thering.example.org/en/77", "http://net"]
