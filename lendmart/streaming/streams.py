@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendmart import presets
 from lendmart.operators import contracts as ct
@@ -28,7 +29,7 @@ from lendmart.operators.features import feature_store, history_long, history_sta
 from lendmart.operators.skew import join_one_per_key
 from lendmart.plans import layers
 from lendmart.plans.portfolio import portfolio_totals
-from lendmart.sources import storage
+from lendmart.sources import feeds, storage
 
 SNAP = presets.SNAPSHOT_COL
 LEDGER_KEY = list(presets.FEED_KEYS[presets.LOANS])
@@ -300,23 +301,28 @@ def stream_dedup_watermark(
     end=presets.BACKFILL_END,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Drop re-sent ledger rows with bounded state.
+    """Drop re-sent ledger rows with bounded state; ``layers.read_batches`` reads the result.
 
     A row is late, and discarded, when its snapshot lies ``lateness`` or more
-    before the latest snapshot of earlier runs. Of the others, rows equal in
-    loan, snapshot and export time are repeats, and one stays. Snapshots that
-    have become late are forgotten.
+    before the latest snapshot of earlier batches. Of the others, rows equal in
+    loan, snapshot and export time are repeats, and one stays. A batch is compared with the
+    stored keys of the snapshots that are not late yet; earlier ones are never read again.
     """
-    rows = _in_range(feed_stream(spark, source, presets.LOANS, max_files_per_trigger), start, end)
-    timed = rows.withColumn("event_time", F.col(SNAP).cast("timestamp")).withWatermark("event_time", lateness)
-    query = (
-        timed.dropDuplicates([presets.LOAN_COL, "event_time", presets.EXPORT_TS_COL])
-        .drop("event_time")
-        .writeStream.format("parquet")
-        .partitionBy(SNAP)
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    months = snapshots.month_starts(start, end)
+    keys = [*LEDGER_KEY, presets.EXPORT_TS_COL]
+    schema = StructType.fromDDL(presets.RAW_SCHEMAS[presets.LOANS]).add(storage.BATCH_COL, "integer")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = feeds.read_table(spark, out_path, schema).where(F.col(storage.BATCH_COL) < batch_id)
+        # The latest snapshot is never late, so it is always among the stored ones.
+        latest = stored.agg(F.max(SNAP)).first()[0]
+        if latest is None:
+            fresh = dedup.dedup_by_key(batch, keys)
+        else:
+            late = spark.sql(f"SELECT CAST(DATE'{latest}' - INTERVAL {lateness} AS DATE)").first()[0]
+            known = stored.where(F.col(SNAP) > F.lit(late)).select(*[F.col(c).alias(f"_{c}") for c in keys])
+            same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]
+            fresh = dedup.dedup_by_key(batch.where(F.col(SNAP) > F.lit(late)), keys).join(known, same_key, "left_anti")
+        storage.write_batch(fresh, out_path, batch_id, months)
+
+    run_batches(_in_range(feed_stream(spark, source, presets.LOANS, max_files_per_trigger), start, end), handle, checkpoint)

@@ -165,3 +165,14 @@ def test_deduplicating_stream_drops_repeats_and_late_rows(spark):
         streams.stream_dedup_watermark(spark, landing, out, checkpoint)
     got = sorted((r["loan_id"], r["snapshot_date"], r["overdue_amt"]) for r in layers.read_bronze(spark, out, presets.LOANS).collect())
     assert got == [("L1", JAN, 0.0), ("L1", MAR, 0.0), ("L1", MAR, 5.0), ("L2", may, 0.0), ("L3", may, 0.0)]
+
+
+def test_deduplicating_stream_judges_each_batch_by_all_earlier_ones(spark):
+    landing, checkpoint, out, _, _ = _folders()
+    may = dt.date(2023, 5, 1)
+    for wave in ([_row("L1", JAN, None, 0.0)], [_row("L1", may, None, 0.0)], [_row("L2", JAN, None, 0.0), _row("L1", may, None, 0.0)]):
+        _land(spark, wave, landing)
+    # One run with a batch per delivery; before the third, May has been seen.
+    streams.stream_dedup_watermark(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    stored = spark.read.parquet(out)
+    assert sorted((r["loan_id"], r["snapshot_date"]) for r in stored.collect()) == [("L1", JAN), ("L1", may)]
