@@ -37,6 +37,8 @@ _WORK_SUBDIR = "lendmart-work"
 _REWRITE = "_rewrite"
 #: Partition column of tables written batch by batch.
 BATCH_COL = "batch"
+#: Codec of the tables' files; smaller than Spark's default.
+COMPRESSION = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -121,10 +123,11 @@ def replace_months(
     spark = df.sparkSession
     months = list(months)
     obs = Observation(f"months_{uuid.uuid4().hex[:8]}")
-    # A month's rows meet in few tasks, so it gets few files; large months are split again at run time.
-    counted = df.hint("rebalance", date_col).observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    # Every task writes the months that it holds: gathering them first would shuffle the whole table once more.
+    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
     (
         counted.write.mode("overwrite")
+        .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
@@ -142,7 +145,7 @@ def replace_months(
 def stored_copy(rows: DataFrame, date_col: str = presets.SNAPSHOT_COL) -> str:
     """Write ``rows`` to a folder of their own, partitioned by date, and return it."""
     folder = new_run_folder(rows.sparkSession, "copy")
-    rows.write.partitionBy(date_col).parquet(folder)
+    rows.write.option("compression", COMPRESSION).partitionBy(date_col).parquet(folder)
     return folder
 
 
@@ -158,7 +161,7 @@ def rewrite_months(rows: DataFrame, path: str, months: Sequence[dt.date], date_c
     The rows are copied first and the copy is recorded beside the table's data, so a stop in between loses nothing:
     :func:`finish_rewrite` completes it.
     """
-    spark, folder = rows.sparkSession, stored_copy(rows.hint("rebalance", date_col), date_col)
+    spark, folder = rows.sparkSession, stored_copy(rows, date_col)
     record = {"copy": folder, "months": [str(m) for m in months], "schema": rows.schema.json()}
     write_marker(spark, f"{path}/{_REWRITE}", record)
     finish_rewrite(spark, path, date_col)
@@ -183,10 +186,11 @@ def write_batch(
     neither read nor rewritten; readers choose among the versions of a key.
     """
     obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
-    counted = df.hint("rebalance", date_col).observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
     (
         counted.withColumn(BATCH_COL, F.lit(batch))
         .write.mode("overwrite")
+        .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col, BATCH_COL)
         .parquet(path)
