@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,17 +187,52 @@ def restate_portfolio(spark: SparkSession, ledger_path: str, contract: ct.Contra
 # ------------------------------------------------------- customer features
 
 
-def changed_customers(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Customers of a batch, each with the first month the batch touches."""
-    batch = rows.where(F.col(storage.BATCH_COL) == batch_id)
+#: Records, beside a restated table's data, its last restatement and the batches that this one has seen.
+_RESTATED = "_restated"
+
+
+def changed_customers(rows: DataFrame, since: int) -> DataFrame:
+    """Customers with rows in later batches than ``since``, each with the first month that these touch."""
+    later = rows.where(F.col(storage.BATCH_COL) > since)
     # In a struct, a missing customer equals another one.
-    return batch.groupBy(F.struct(presets.CUSTOMER_COL).alias("_who")).agg(F.min(SNAP).alias("_from"))
+    return later.groupBy(F.struct(presets.CUSTOMER_COL).alias("_who")).agg(F.min(SNAP).alias("_from"))
+
+
+def rows_of_customers(rows: DataFrame, customers: DataFrame | None, contract: ct.Contract) -> DataFrame:
+    """The silver rows of ``changed_customers`` (None: all), one per key, with the month to restate from unless they are all."""
+    rows = rows.drop(storage.BATCH_COL)
+    if customers is None:
+        return layers.one_per_key(rows, contract)
+    return layers.one_per_key(join_one_per_key(rows.withColumn("_who", F.struct(presets.CUSTOMER_COL)), customers, "_who").drop("_who"), contract)
 
 
-def rows_of_customers(rows: DataFrame, customers: DataFrame, contract: ct.Contract) -> DataFrame:
-    """The silver rows of ``changed_customers``, one per key, with the month to restate from."""
-    keyed = rows.drop(storage.BATCH_COL).withColumn("_who", F.struct(presets.CUSTOMER_COL))
-    return layers.one_per_key(join_one_per_key(keyed, customers, "_who").drop("_who"), contract)
+def from_change_on(rows: DataFrame) -> DataFrame:
+    """Of ``rows_of_customers``, the months to restate."""
+    return rows.where(F.col(SNAP) >= F.col("_from")).drop("_from") if "_from" in rows.columns else rows
+
+
+def restate_changes(
+    spark: SparkSession,
+    silver: dict[str, DataFrame],
+    path: str,
+    restated: Callable[[DataFrame | None], DataFrame],
+    months: list[dt.date],
+) -> None:
+    """Restate a table once for everything that the feeds' silver tables gained since its last restatement.
+
+    ``restated`` gets the changed customers, None when that is everybody. A restatement that was stopped is repeated under its number.
+    """
+    done = storage.read_marker(spark, f"{path}/{_RESTATED}") or {"number": -1, "seen": dict.fromkeys(silver, -1)}
+    last = {t: rows.agg(F.max(storage.BATCH_COL)).first()[0] for t, rows in silver.items()}
+    seen = {t: done["seen"][t] if n is None else n for t, n in last.items()}
+    if seen == done["seen"]:
+        return
+    number, customers = done["number"] + 1, None
+    if number:
+        changed = [changed_customers(rows, done["seen"][t]) for t, rows in silver.items() if seen[t] > done["seen"][t]]
+        customers = reduce(DataFrame.unionByName, changed).groupBy("_who").agg(F.min("_from").alias("_from"))
+    storage.write_batch(restated(customers), path, number, months)
+    storage.write_marker(spark, f"{path}/{_RESTATED}", {"number": number, "seen": seen})
 
 
 def latest_restatement(rows: DataFrame) -> DataFrame:
@@ -217,18 +253,17 @@ def stream_clickstream_history(
 ) -> None:
     """Keep clickstream history statistics current, late months included.
 
-    A batch restates its own customers, from the first month it changes on.
+    Once the stream has caught up, the customers of its new rows are restated, from the first month that changes on.
     ``read_history`` reads the result.
     """
+    stream_silver(spark, source, presets.CLICKSTREAM, contract, silver_path, checkpoint, None, start, end, max_files_per_trigger)
     span = snapshots.month_starts(start, end)
+    silver = layers.read_batches(spark, silver_path, presets.CLICKSTREAM, contract, span)
 
-    def restate(months: list[dt.date], batch_id: int) -> None:
-        silver = layers.read_batches(spark, silver_path, presets.CLICKSTREAM, contract, span)
-        clicks = rows_of_customers(silver, changed_customers(silver, batch_id), contract)
-        stats = history_stats(clicks).where(F.col(SNAP) >= F.col("_from")).drop("_from")
-        storage.write_batch(stats, history_path, batch_id, span)
+    def restated(customers: DataFrame | None) -> DataFrame:
+        return from_change_on(history_stats(rows_of_customers(silver, customers, contract)))
 
-    stream_silver(spark, source, presets.CLICKSTREAM, contract, silver_path, checkpoint, restate, start, end, max_files_per_trigger)
+    restate_changes(spark, {presets.CLICKSTREAM: silver}, history_path, restated, span)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -239,22 +274,17 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
 FEATURE_FEEDS = (presets.FINANCIALS, presets.ATTRIBUTES, presets.CLICKSTREAM)
 
 
-def restate_features(spark: SparkSession, silver_paths: dict[str, str], contracts, store_path: str, table: str, batch_id: int) -> None:
-    """Restate the feature rows of the customers in one feed's batch, from the first month it changes on.
-
-    Restatements are numbered by the batches that all three feeds have
-    stored: one that has seen more of them has a higher number.
-    """
+def restate_features(spark: SparkSession, silver_paths: dict[str, str], contracts, store_path: str) -> None:
+    """Restate the feature rows of the customers whose silver rows changed, from the first month that changes on."""
     span = snapshots.month_starts(presets.BACKFILL_START, presets.BACKFILL_END)
     silver = {t: layers.silver_contract(contracts, t) for t in FEATURE_FEEDS}
     stored = {t: layers.read_batches(spark, silver_paths[t], t, silver[t], span) for t in FEATURE_FEEDS}
-    batches = [(stored[t].agg(F.max(storage.BATCH_COL)).first()[0] or 0) + 1 for t in FEATURE_FEEDS]
-    number = sum(batches) * len(FEATURE_FEEDS) + FEATURE_FEEDS.index(table)
-    customers = changed_customers(stored[table], batch_id)
-    fin, attr, clicks = (rows_of_customers(stored[t], customers, silver[t]) for t in FEATURE_FEEDS)
-    fin = fin.where(F.col(SNAP) >= F.col("_from")).drop("_from")
-    contract = layers.gold_contract(contracts, presets.FEATURE_STORE)
-    storage.write_batch(feature_store(fin, attr.drop("_from"), clicks.drop("_from"), contract), store_path, number, span)
+
+    def restated(customers: DataFrame | None) -> DataFrame:
+        fin, attr, clicks = (rows_of_customers(stored[t], customers, silver[t]) for t in FEATURE_FEEDS)
+        return feature_store(from_change_on(fin), attr.drop("_from"), clicks.drop("_from"), layers.gold_contract(contracts, presets.FEATURE_STORE))
+
+    restate_changes(spark, stored, store_path, restated, span)
 
 
 def stream_feature_store(
@@ -268,19 +298,16 @@ def stream_feature_store(
 ) -> None:
     """Keep the point-in-time feature store current from the three customer feeds.
 
-    Each feed's stream merges into its silver table and restates the
-    customers of the batch, in the months it can change: a late clickstream
-    month corrects all later ones. ``read_feature_store`` reads the result.
+    Each feed's stream merges into its silver table. Once all have caught up, the customers of the new rows are restated,
+    in the months that these can change: a late clickstream month corrects all later ones. ``read_feature_store`` reads
+    the result.
     """
     for table in FEATURE_FEEDS:
-
-        def restate(months: list[dt.date], batch_id: int, table: str = table) -> None:
-            restate_features(spark, silver_paths, contracts, store_path, table, batch_id)
-
+        contract = layers.silver_contract(contracts, table)
         stream_silver(
-            spark, sources[table], table, layers.silver_contract(contracts, table), silver_paths[table], checkpoints[table],
-            restate, max_files_per_trigger=max_files_per_trigger,
+            spark, sources[table], table, contract, silver_paths[table], checkpoints[table], max_files_per_trigger=max_files_per_trigger
         )
+    restate_features(spark, silver_paths, contracts, store_path)
 
 
 def read_feature_store(spark: SparkSession, store_path: str, contract: ct.Contract) -> DataFrame:
