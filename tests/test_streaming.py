@@ -176,3 +176,16 @@ def test_deduplicating_stream_judges_each_batch_by_all_earlier_ones(spark):
     streams.stream_dedup_watermark(spark, landing, out, checkpoint, max_files_per_trigger=1)
     stored = spark.read.parquet(out)
     assert sorted((r["loan_id"], r["snapshot_date"]) for r in stored.collect()) == [("L1", JAN), ("L1", may)]
+
+
+def test_a_run_of_many_batches_restates_the_history_once(spark):
+    contract = layers.silver_contract(layers.contracts_from(spark, data_dir()), presets.CLICKSTREAM)
+    landing, checkpoint, silver, history, _ = _folders()
+    for month, value in ((JAN, 10), (MAR, 30), (FEB, 20)):
+        wave = [("C1", value, *[None] * 19, month)]
+        spark.createDataFrame(wave, presets.RAW_SCHEMAS[presets.CLICKSTREAM]).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        streams.stream_clickstream_history(spark, landing, contract, silver, history, checkpoint, max_files_per_trigger=1)
+    means = {r["snapshot_date"]: r["history_mean"] for r in streams.read_history(spark, history).where("feature = 'fe_1'").collect()}
+    assert means == {JAN: 10, FEB: 15, MAR: 20}
+    assert spark.read.parquet(history).count() == 3 and spark.read.parquet(silver).select("batch").distinct().count() == 3
