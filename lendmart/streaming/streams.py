@@ -27,7 +27,6 @@ from lendmart.operators import contracts as ct
 from lendmart.operators import dedup, snapshots
 from lendmart.operators.delinquency import label_store_rows, with_delinquency
 from lendmart.operators.features import feature_store, history_long, history_stats
-from lendmart.operators.skew import join_one_per_key
 from lendmart.plans import layers
 from lendmart.plans.portfolio import portfolio_totals
 from lendmart.sources import feeds, storage
@@ -191,19 +190,25 @@ def restate_portfolio(spark: SparkSession, ledger_path: str, contract: ct.Contra
 _RESTATED = "_restated"
 
 
-def changed_customers(rows: DataFrame, since: int) -> DataFrame:
-    """Customers with rows in later batches than ``since``, each with the first month that these touch."""
-    later = rows.where(F.col(storage.BATCH_COL) > since)
-    # In a struct, a missing customer equals another one.
-    return later.groupBy(F.struct(presets.CUSTOMER_COL).alias("_who")).agg(F.min(SNAP).alias("_from"))
+def changed_customers(silver: dict[str, DataFrame], since: dict[str, int]) -> DataFrame:
+    """Customers with rows in later batches of a table than ``since`` has for it, each with the first month that these touch."""
+    later = [rows.where(F.col(storage.BATCH_COL) > since[t]).select(presets.CUSTOMER_COL, SNAP) for t, rows in silver.items()]
+    return reduce(DataFrame.unionByName, later).groupBy(presets.CUSTOMER_COL).agg(F.min(SNAP).alias("_from"))
 
 
 def rows_of_customers(rows: DataFrame, customers: DataFrame | None, contract: ct.Contract) -> DataFrame:
-    """The silver rows of ``changed_customers`` (None: all), one per key, with the month to restate from unless they are all."""
-    rows = rows.drop(storage.BATCH_COL)
-    if customers is None:
-        return layers.one_per_key(rows, contract)
-    return layers.one_per_key(join_one_per_key(rows.withColumn("_who", F.struct(presets.CUSTOMER_COL)), customers, "_who").drop("_who"), contract)
+    """The silver rows of ``changed_customers`` (None: all), one per key, with the month to restate from unless they are all.
+
+    They are shuffled once, by customer, which also suits the history and the feature store's joins. As every batch holds
+    one row per key, no customer has more than a row per month and batch.
+    """
+    rows, customer = rows.drop(storage.BATCH_COL), F.col(presets.CUSTOMER_COL)
+    if customers is not None:
+        changed = customers.withColumnRenamed(presets.CUSTOMER_COL, "_customer")
+        rows = rows.join(changed, customer == F.col("_customer"), "left").drop("_customer")
+        # Rows without a customer match nothing; they have no history, and each is restated by itself.
+        rows = rows.withColumn("_from", F.when(customer.isNull(), F.col(SNAP)).otherwise(F.col("_from"))).where("_from IS NOT NULL")
+    return layers.one_per_key(rows.repartition(customer), contract)
 
 
 def from_change_on(rows: DataFrame) -> DataFrame:
@@ -229,8 +234,7 @@ def restate_changes(
         return
     number, customers = done["number"] + 1, None
     if number:
-        changed = [changed_customers(rows, done["seen"][t]) for t, rows in silver.items() if seen[t] > done["seen"][t]]
-        customers = reduce(DataFrame.unionByName, changed).groupBy("_who").agg(F.min("_from").alias("_from"))
+        customers = changed_customers(silver, done["seen"])
     storage.write_batch(restated(customers), path, number, months)
     storage.write_marker(spark, f"{path}/{_RESTATED}", {"number": number, "seen": seen})
 

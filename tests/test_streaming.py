@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendmart import presets
 from lendmart.operators import dedup
-from lendmart.plans import layers
+from lendmart.operators.features import history_stats
+from lendmart.plans import inputs, layers
 from lendmart.plans import ledger as ledger_jobs
 from lendmart.streaming import streams
 from tests.conftest import data_dir, rows_equal
@@ -189,3 +190,18 @@ def test_a_run_of_many_batches_restates_the_history_once(spark):
     means = {r["snapshot_date"]: r["history_mean"] for r in streams.read_history(spark, history).where("feature = 'fe_1'").collect()}
     assert means == {JAN: 10, FEB: 15, MAR: 20}
     assert spark.read.parquet(history).count() == 3 and spark.read.parquet(silver).select("batch").distinct().count() == 3
+
+
+def test_restated_rows_are_shuffled_once(spark):
+    contracts = layers.contracts_from(spark, data_dir("sf0.001"))
+    silver = inputs.cleaned_rows(spark, data_dir("sf0.001"), presets.CLICKSTREAM, contracts).withColumn("batch", F.lit(0))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        changed = streams.changed_customers({presets.CLICKSTREAM: silver}, {presets.CLICKSTREAM: -1})
+        rows = streams.rows_of_customers(silver, changed, layers.silver_contract(contracts, presets.CLICKSTREAM))
+        plan = history_stats(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows, one for the customers.
+    assert plan.count("Exchange hashpartitioning") == 2
