@@ -59,7 +59,7 @@ def _erase(spark: SparkSession, path: str, owners: DataFrame) -> None:
     storage.finish_rewrite(spark, path)
 
     def marked(rows: DataFrame) -> DataFrame:
-        return join_one_per_key(rows.withColumn("owner", owner(rows)), owners.withColumn("erased", F.lit(True)), "owner", how="left")
+        return rows.withColumn("owner", owner(rows)).join(owners.withColumn("erased", F.lit(True)), "owner", "left")
 
     rows = feeds.read_table(spark, path, merge_schema=True)
     keys = marked(rows.select(*[c for c in (SNAP, CUST, LOAN) if c in rows.columns]))
@@ -83,8 +83,12 @@ def erase_customers(spark: SparkSession, requests: DataFrame, out_root: str) ->
     bronze = {t: layers.read_bronze(spark, paths.bronze(t), t) for t in COUNTS}
     owners = storage.checkpointed(owners_to_erase(requests, bronze[presets.LOANS]))
     report = storage.checkpointed(removed_rows(bronze, owners))
-    once = storage.checkpointed(owners.select("owner").distinct())
+    # Spark knows the size of files: it sends a short list of owners to the tables instead of shuffling these.
+    listed = storage.new_run_folder(spark, "owners")
+    owners.select("owner").distinct().write.parquet(listed)
+    once = spark.read.schema("owner string").parquet(listed)
     for path in [paths.state(histories.HISTORY), *(backfill.step_path(paths, step) for step in steps)]:
         if storage.path_exists(spark, path):
             _erase(spark, path, once)
+    storage.drop_copy(spark, listed)
     return report

@@ -9,7 +9,7 @@ stopped in that moment must be run again from its source:
   partition overwrite) and clears given months that received no rows;
 * ``write_batch`` writes a batch into partitions of its own, which only the same
   batch replaces: stopping and repeating it loses no other batch's rows;
-* ``rewrite_months`` replaces months by rows taken from the table itself, by way of a stored copy;
+* ``rewrite_months`` replaces months by rows taken from the table itself, by way of a stored copy whose files are moved;
 * ``append_rows`` appends, as a raw full load does;
 * ``overwrite_table`` replaces the whole table, data and schema.
 
@@ -150,7 +150,7 @@ def stored_copy(rows: DataFrame, date_col: str = presets.SNAPSHOT_COL) -> str:
 
 
 def drop_copy(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that :func:`stored_copy` returned in this run."""
+    """Remove a folder of :func:`stored_copy` or :func:`new_run_folder` that this run has made."""
     fs, p = _fs(spark, folder)
     fs.delete(p, True)
 
@@ -158,8 +158,8 @@ def drop_copy(spark: SparkSession, folder: str) -> None:
 def rewrite_months(rows: DataFrame, path: str, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL) -> None:
     """Replace months of a table by ``rows`` that were computed from the table itself.
 
-    The rows are copied first and the copy is recorded beside the table's data, so a stop in between loses nothing:
-    :func:`finish_rewrite` completes it.
+    The rows are written to a copy, which is recorded beside the table's data and whose files then take the place
+    of the old ones. A stop in between loses nothing: :func:`finish_rewrite` completes it.
     """
     spark, folder = rows.sparkSession, stored_copy(rows, date_col)
     record = {"copy": folder, "months": [str(m) for m in months], "schema": rows.schema.json()}
@@ -171,10 +171,28 @@ def rewrite_months(rows: DataFrame, path: str, months: Sequence[dt.date], date_c
 def finish_rewrite(spark: SparkSession, path: str, date_col: str = presets.SNAPSHOT_COL) -> None:
     """Complete a rewrite of months that was stopped after its rows had been copied; else do nothing."""
     record = read_marker(spark, f"{path}/{_REWRITE}")
-    if record:
-        rows = spark.read.schema(StructType.fromJson(json.loads(record["schema"]))).parquet(record["copy"])
-        replace_months(rows, path, [dt.date.fromisoformat(m) for m in record["months"]], date_col)
-        write_marker(spark, f"{path}/{_REWRITE}", {})
+    if not record:
+        return
+    months = [dt.date.fromisoformat(m) for m in record["months"]]
+    if not record.get("cleared"):
+        replace_months(spark.createDataFrame([], StructType.fromJson(json.loads(record["schema"]))), path, months, date_col)
+        # From here on the months hold moved files, which must not be cleared again.
+        write_marker(spark, f"{path}/{_REWRITE}", {**record, "cleared": True})
+    for month in months:
+        move_files(spark, partition_path(record["copy"], date_col, month), partition_path(path, date_col, month))
+    write_marker(spark, f"{path}/{_REWRITE}", {})
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a folder, if there is one, into another folder of the same file system."""
+    fs, old = _fs(spark, source)
+    new = _fs(spark, target)[1]
+    if not fs.exists(old):
+        return
+    fs.mkdirs(new)
+    for file in fs.listStatus(old):
+        if not fs.rename(file.getPath(), new):
+            raise OSError(f"{file.getPath()} can't be moved to {target}")
 
 
 def write_batch(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,8 +57,6 @@ def _same(spark, root, other, contracts):
 
 
 def _stamps(root, month=None):
-    from pathlib import Path
-
     return {f: f.stat().st_mtime_ns for f in Path(root).glob("*/*/snapshot_date=*/*.parquet") if month is None or str(month) in f.as_posix()}
 
 
@@ -173,6 +172,26 @@ def test_rewrite_survives_a_stop(spark, tmp_path, monkeypatch):
     assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [5, 6, 7, 8, 9]
 
 
+def test_rewritten_rows_are_written_once(spark, tmp_path, monkeypatch):
+    path, months = tmp_path / "t", [START, NOV, DEC]
+    rows = spark.createDataFrame([(i, months[i % 3]) for i in range(12)], "v int, snapshot_date date")
+    storage.replace_months(rows, str(path), months)
+    move, copied = storage.move_files, set()
+
+    def stopping(spark, source, target):
+        copied.update(f.name for f in Path(source).parent.glob("*/*.parquet"))
+        move(spark, source, target)
+        raise InterruptedError
+
+    monkeypatch.setattr(storage, "move_files", stopping)
+    with pytest.raises(InterruptedError):
+        storage.rewrite_months(spark.read.parquet(str(path)).where(f"v > 4 AND {dated('!=', NOV)}"), str(path), months)
+    monkeypatch.undo()
+    storage.finish_rewrite(spark, str(path))
+    left = spark.read.parquet(str(path)).select("v", F.col("_metadata.file_name").alias("file")).collect()
+    assert sorted(r["v"] for r in left) == [5, 6, 8, 9, 11] and {r["file"] for r in left} == copied
+
+
 def test_merged_history_equals_the_window(spark):
     clicks = inputs.silver_rows(spark, data_dir("sf0.001"), presets.CLICKSTREAM)
     parts = [clicks.where(dated("<", "2023-09-01")), clicks.where("snapshot_date >= '2023-09-01' AND snapshot_date < '2024-12-01'"), clicks.where(dated("=", DEC))]
