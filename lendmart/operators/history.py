@@ -21,10 +21,11 @@ _CUST = presets.CUSTOMER_COL
 def summarize(rows: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:
     """One row per customer, each of ``cols`` as ``struct<n, mean, m2>`` over all their rows; NULLs are skipped.
 
-    Rows without a customer have no history.
+    Rows without a customer have no history. The rows, at most one per customer and month, are shuffled as they are:
+    summaries of the few that a task has of a customer take more room.
     """
     stats = [f"struct(count(`{c}`) AS n, coalesce(avg(`{c}`), 0D) AS mean, coalesce(var_pop(`{c}`) * count(`{c}`), 0D) AS m2) AS `{c}`" for c in cols]
-    return rows.where(F.col(_CUST).isNotNull()).groupBy(_CUST).agg(*map(F.expr, stats))
+    return rows.where(F.col(_CUST).isNotNull()).repartition(F.col(_CUST)).groupBy(_CUST).agg(*map(F.expr, stats))
 
 
 def merge(earlier: DataFrame, later: DataFrame, cols: Sequence[str] = presets.CLICK_COLS) -> DataFrame:

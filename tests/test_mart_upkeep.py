@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmart import presets
 from lendmart.operators import digests, history
-from lendmart.operators.features import history_stats
+from lendmart.operators.features import dealt_by_customer, history_stats
 from lendmart.plans import backfill, erasure, histories, inputs, layers, monthly
 from lendmart.sources import storage
 from tests.conftest import data_dir, rows_equal
@@ -192,6 +192,14 @@ def test_rewritten_rows_are_written_once(spark, tmp_path, monkeypatch):
     assert sorted(r["v"] for r in left) == [5, 6, 8, 9, 11] and {r["file"] for r in left} == copied
 
 
+def test_history_shuffles_rows_as_they_are(spark):
+    clicks = spark.read.schema(presets.RAW_SCHEMAS[presets.CLICKSTREAM]).parquet(f"{data_dir('sf0.001')}/{presets.CLICKSTREAM}.parquet")
+    for made in (history.summarize(clicks), history_stats(dealt_by_customer(clicks))):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        shuffled = plan[plan.index("Exchange") :]
+        assert plan.count("Exchange") == 1 and "partial_avg" not in shuffled and "as double" not in shuffled
+
+
 def test_merged_history_equals_the_window(spark):
     clicks = inputs.silver_rows(spark, data_dir("sf0.001"), presets.CLICKSTREAM)
     parts = [clicks.where(dated("<", "2023-09-01")), clicks.where("snapshot_date >= '2023-09-01' AND snapshot_date < '2024-12-01'"), clicks.where(dated("=", DEC))]
