@@ -174,25 +174,32 @@ def finish_rewrite(spark: SparkSession, path: str, date_col: str = presets.SNAPS
     if not record:
         return
     months = [dt.date.fromisoformat(m) for m in record["months"]]
-    if not record.get("cleared"):
-        replace_months(spark.createDataFrame([], StructType.fromJson(json.loads(record["schema"]))), path, months, date_col)
-        # From here on the months hold moved files, which must not be cleared again.
-        write_marker(spark, f"{path}/{_REWRITE}", {**record, "cleared": True})
+    if "written" not in record:
+        # Spark removes a month's old files as it writes new ones. The smallest file of each month is written so, the others are moved.
+        schema, folders = StructType.fromJson(json.loads(record["schema"])), [partition_path(record["copy"], date_col, m) for m in months]
+        first = [min(files, key=files.get) for files in (data_files(spark, f) for f in folders) if files]
+        rows = spark.read.schema(schema).option("basePath", record["copy"]).parquet(*first) if first else spark.createDataFrame([], schema)
+        replace_months(rows, path, months, date_col)
+        # From here on the months hold moved files and must not be replaced again.
+        record["written"] = first
+        write_marker(spark, f"{path}/{_REWRITE}", record)
     for month in months:
-        move_files(spark, partition_path(record["copy"], date_col, month), partition_path(path, date_col, month))
+        move_files(spark, partition_path(record["copy"], date_col, month), partition_path(path, date_col, month), record["written"])
     write_marker(spark, f"{path}/{_REWRITE}", {})
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of a folder, if there is one, into another folder of the same file system."""
-    fs, old = _fs(spark, source)
-    new = _fs(spark, target)[1]
-    if not fs.exists(old):
-        return
-    fs.mkdirs(new)
-    for file in fs.listStatus(old):
-        if not fs.rename(file.getPath(), new):
-            raise OSError(f"{file.getPath()} can't be moved to {target}")
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The data files of a folder and their sizes; none if there is no such folder."""
+    fs, p = _fs(spark, folder)
+    return {f.getPath().toString(): f.getLen() for f in fs.listStatus(p)} if fs.exists(p) else {}
+
+
+def move_files(spark: SparkSession, source: str, target: str, but: Sequence[str] = ()) -> None:
+    """Move the data files of a folder, except some, into an existing folder of the same file system."""
+    fs, new = _fs(spark, target)
+    for file in data_files(spark, source):
+        if file not in but and not fs.rename(_fs(spark, file)[1], new):
+            raise OSError(f"{file} can't be moved to {target}")
 
 
 def write_batch(

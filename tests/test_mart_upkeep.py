@@ -172,24 +172,26 @@ def test_rewrite_survives_a_stop(spark, tmp_path, monkeypatch):
     assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [5, 6, 7, 8, 9]
 
 
-def test_rewritten_rows_are_written_once(spark, tmp_path, monkeypatch):
+def test_rewrite_moves_files_and_survives_a_stop_between_them(spark, tmp_path, monkeypatch):
     path, months = tmp_path / "t", [START, NOV, DEC]
-    rows = spark.createDataFrame([(i, months[i % 3]) for i in range(12)], "v int, snapshot_date date")
+    rows = spark.createDataFrame([(i, months[i // 20]) for i in range(60)], "v int, snapshot_date date").repartition(4, "v")
     storage.replace_months(rows, str(path), months)
     move, copied = storage.move_files, set()
 
-    def stopping(spark, source, target):
-        copied.update(f.name for f in Path(source).parent.glob("*/*.parquet"))
-        move(spark, source, target)
+    def stopping(spark, source, *args):
+        copied.update(f"{f.parent.name}/{f.name}" for f in Path(source).parent.glob("*/*.parquet"))
+        move(spark, source, *args)
         raise InterruptedError
 
     monkeypatch.setattr(storage, "move_files", stopping)
     with pytest.raises(InterruptedError):
-        storage.rewrite_months(spark.read.parquet(str(path)).where(f"v > 4 AND {dated('!=', NOV)}"), str(path), months)
+        storage.rewrite_months(rows.where(f"v % 10 != 1 AND {dated('!=', NOV)}"), str(path), months)
     monkeypatch.undo()
     storage.finish_rewrite(spark, str(path))
-    left = spark.read.parquet(str(path)).select("v", F.col("_metadata.file_name").alias("file")).collect()
-    assert sorted(r["v"] for r in left) == [5, 6, 8, 9, 11] and {r["file"] for r in left} == copied
+    left = spark.read.parquet(str(path)).select("v", F.substring_index("_metadata.file_path", "/", -2).alias("file")).collect()
+    assert sorted(r["v"] for r in left) == [v for v in range(60) if v % 10 != 1 and v // 20 != 1]
+    # Of each month's files one is written again, the others are moved.
+    assert len(copied) == 8 and len(copied - {r["file"] for r in left}) == 2
 
 
 def test_history_shuffles_rows_as_they_are(spark):
