@@ -25,24 +25,30 @@ def row_hash(columns: Sequence[str]) -> Column:
     Hashes pass over NULLs: a column that is NULL in every row changes nothing, nor does the order of columns.
     """
     named = [(F.when(F.col(f"`{c}`").isNotNull(), F.lit(c)), F.col(f"`{c}`")) for c in sorted(columns)]
-    return F.xxhash64(*[part for pair in named for part in pair]).cast("decimal(20,0)")
+    return F.xxhash64(*[part for pair in named for part in pair])
 
 
 def month_digests(df: DataFrame, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL) -> dict[dt.date, Digest]:
     """The digest of each of ``months`` that has rows in ``df``."""
     hashed = dates_filter(df, months, date_col).select(date_col, row_hash(df.columns).alias("_hash"))
-    found = hashed.groupBy(date_col).agg(F.count(F.lit(1)), F.sum("_hash")).collect()  # one row per month
-    return {month: (int(n), str(total)) for month, n, total in found}
+    # The sum may exceed 64 bits: the upper and lower halves of the hashes are added up apart.
+    halves = F.sum(F.shiftright("_hash", 32)), F.sum(F.col("_hash").bitwiseAND(F.lit(0xFFFFFFFF)))
+    found = hashed.groupBy(date_col).agg(F.count(F.lit(1)), *halves).collect()  # one row per month
+    return {month: (int(n), str((upper << 32) + lower)) for month, n, upper, lower in found}
 
 
 def observe_digests(df: DataFrame, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL) -> tuple[DataFrame, Observation]:
-    """``df``, whose next action also gathers the digests of ``months`` (see :func:`observed_digests`)."""
+    """``df``, whose next action also gathers the digests of ``months`` (see :func:`observed_digests`).
+
+    For rows that can't be read again; where they can, :func:`month_digests` is much faster.
+    """
     obs = Observation(f"digests-{id(df)}")
     metrics = []
     for month in months:
         dated = F.col(date_col) == F.lit(month)
         metrics += [F.count_if(dated).alias(f"n {month}"), F.sum(F.when(dated, F.col("_hash"))).alias(f"sum {month}")]
-    return df.withColumn("_hash", row_hash(df.columns)).observe(obs, F.count(F.lit(1)).alias("all"), *metrics).drop("_hash"), obs
+    hashed = df.withColumn("_hash", row_hash(df.columns).cast("decimal(20,0)"))
+    return hashed.observe(obs, F.count(F.lit(1)).alias("all"), *metrics).drop("_hash"), obs
 
 
 def observed_digests(metrics: dict, months: Sequence[dt.date]) -> dict[dt.date, Digest]:

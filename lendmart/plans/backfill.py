@@ -96,10 +96,12 @@ def record_digests(
 
 
 def ingest_months(spark: SparkSession, feed: DataFrame, table: str, paths: layers.MartPaths, months: Sequence[dt.date]) -> None:
-    """Replace months of a bronze table and record what they were delivered with."""
-    rows, seen = digests.observe_digests(snapshots.dates_filter(feed, months), months)
-    storage.replace_months(rows, paths.bronze(table), months)
-    record_digests(spark, paths, table, months, digests.observed_digests(storage.observed(seen), months))
+    """Replace months of a bronze table and record what they were delivered with.
+
+    Digests are taken from the stored rows: gathered during the write, they would take longer than the write itself.
+    """
+    storage.replace_months(snapshots.dates_filter(feed, months), paths.bronze(table), months)
+    record_digests(spark, paths, table, months, digests.month_digests(layers.read_bronze(spark, paths.bronze(table), table, months), months))
 
 
 def run_step(

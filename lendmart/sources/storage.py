@@ -13,8 +13,8 @@ stopped in that moment must be run again from its source:
 * ``append_rows`` appends, as a raw full load does;
 * ``overwrite_table`` replaces the whole table, data and schema.
 
-Row counts per month are gathered with ``DataFrame.observe`` during the
-write itself, so auditing costs no extra pass over the data.
+Which months a write touched is observed during the write itself; their rows are then
+counted from the files' footers, so auditing reads no data.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lendmart import presets
 
@@ -37,6 +37,7 @@ _WORK_SUBDIR = "lendmart-work"
 _REWRITE = "_rewrite"
 #: Partition column of tables written batch by batch.
 BATCH_COL = "batch"
+_MONTHS_A_MASK = 60
 #: Codec of the tables' files; smaller than Spark's default.
 COMPRESSION = "zstd"
 
@@ -84,9 +85,16 @@ def partition_path(path: str, date_col: str, value: dt.date) -> str:
     return f"{path.rstrip('/')}/{date_col}={value.isoformat()}"
 
 
-def month_count_exprs(date_col: str, months: Sequence[dt.date]) -> list[Column]:
-    """One row-count aggregate per month, named by the month's ISO date."""
-    return [F.count_if(F.col(date_col) == F.lit(m)).alias(m.isoformat()) for m in months]
+def months_seen(date_col: str, months: Sequence[dt.date]) -> list[Column]:
+    """Aggregates that tell which of ``months`` have rows: one bit per month, in numbers of up to 60.
+
+    Observed aggregates are worked out row by row, so a count for every month would take longer than the write.
+    """
+    masks = []
+    for at in range(0, len(months), _MONTHS_A_MASK):
+        place = F.array_position(F.array(*map(F.lit, months[at : at + _MONTHS_A_MASK])), F.col(date_col))
+        masks.append(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))).alias(f"months from {at}"))
+    return masks
 
 
 def observed(obs: Observation) -> dict[str, int]:
@@ -103,9 +111,21 @@ def observed(obs: Observation) -> dict[str, int]:
         return {}
 
 
-def observed_counts(obs: Observation, months: Sequence[dt.date]) -> dict[dt.date, int]:
+def observed_months(obs: Observation, months: Sequence[dt.date]) -> list[dt.date]:
+    """The months that :func:`months_seen` found rows of."""
     got = observed(obs)
-    return {m: int(got.get(m.isoformat(), 0) or 0) for m in months}
+    masks = [int(got.get(f"months from {at}") or 0) for at in range(0, len(months), _MONTHS_A_MASK)]
+    # Positions in an array begin at 1.
+    return [m for i, m in enumerate(months) if masks[i // _MONTHS_A_MASK] >> (i % _MONTHS_A_MASK + 1) & 1]
+
+
+def stored_counts(spark: SparkSession, path: str, months: Sequence[dt.date], date_col: str = presets.SNAPSHOT_COL) -> dict[dt.date, int]:
+    """The rows that a table holds of each of ``months``, all of which must be stored."""
+    if not months:
+        return {}
+    folders = [partition_path(path, date_col, m) for m in months]
+    rows = spark.read.schema(StructType([StructField(date_col, DateType())])).option("basePath", path).parquet(*folders)
+    return {month: int(n) for month, n in rows.groupBy(date_col).count().collect()}  # one row per month
 
 
 def replace_months(
@@ -124,7 +144,7 @@ def replace_months(
     months = list(months)
     obs = Observation(f"months_{uuid.uuid4().hex[:8]}")
     # Every task writes the months that it holds: gathering them first would shuffle the whole table once more.
-    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *months_seen(date_col, months))
     (
         counted.write.mode("overwrite")
         .option("compression", COMPRESSION)
@@ -132,7 +152,7 @@ def replace_months(
         .partitionBy(date_col)
         .parquet(path)
     )
-    counts = observed_counts(obs, months)
+    counts = dict.fromkeys(months, 0) | stored_counts(spark, path, observed_months(obs, months), date_col)
     empty_schema = df.drop(date_col).schema
     for month, n in counts.items():
         target = partition_path(path, date_col, month)
@@ -211,7 +231,7 @@ def write_batch(
     neither read nor rewritten; readers choose among the versions of a key.
     """
     obs = Observation(f"batch_{uuid.uuid4().hex[:8]}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *month_count_exprs(date_col, months))
+    counted = df.observe(obs, F.count(F.lit(1)).alias("_all"), *months_seen(date_col, months))
     (
         counted.withColumn(BATCH_COL, F.lit(batch))
         .write.mode("overwrite")
@@ -220,7 +240,7 @@ def write_batch(
         .partitionBy(date_col, BATCH_COL)
         .parquet(path)
     )
-    return [m for m, n in observed_counts(obs, months).items() if n]
+    return observed_months(obs, months)
 
 
 def append_rows(df: DataFrame, path: str, date_col: str = presets.SNAPSHOT_COL) -> int:

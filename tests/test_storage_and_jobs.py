@@ -45,6 +45,18 @@ def test_emptied_month_is_cleared(spark):
     assert _read(spark, path) == [("a", 1, JAN)]
 
 
+def test_rows_of_many_months_are_counted_by_few_aggregates(spark):
+    months = [dt.date(2015 + n // 12, n % 12 + 1, 1) for n in range(130)]
+    assert len(storage.months_seen("snapshot_date", months[:24])) == 1
+    filled = {m: n % 3 + 1 for n, m in enumerate(months) if n in (0, 1, 58, 59, 60, 61, 119, 120, 129)}
+    rows = spark.createDataFrame([("a", v, m) for m, n in filled.items() for v in range(n)], SCHEMA)
+    path = _folder()
+    assert storage.replace_months(rows, path, months) == dict.fromkeys(months, 0) | filled
+    assert storage.write_batch(rows, _folder(), 0, months) == list(filled)
+    # Months that a later write leaves without rows count as empty, not as stored before.
+    assert storage.replace_months(rows.where(F.col("snapshot_date") == months[60]), path, months) == dict.fromkeys(months, 0) | {months[60]: filled[months[60]]}
+
+
 def test_append_doubles_rows(spark):
     path = _folder()
     rows = spark.createDataFrame([("a", 1, JAN), ("b", 2, dt.date(2023, 1, 15))], SCHEMA)
