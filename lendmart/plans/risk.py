@@ -47,7 +47,7 @@ def features_when_granted(loans: DataFrame, store: DataFrame) -> DataFrame:
     newest = dated.withColumn("_known", F.max("_known").over(so_far)).where("_asked AND _known IS NOT NULL").drop("_asked")
     found = newest.join(store.withColumnRenamed(SNAP, "_known"), [CUST, "_known"]).drop("_known")
     packed = found.select(F.struct(*keys).alias("_key"), *[c for c in store.columns if c not in (CUST, SNAP)])
-    return join_one_per_key(loans.withColumn("_key", F.struct(*keys)), packed, "_key", how="left").drop("_key")
+    return join_one_per_key(loans.withColumn("_key", F.struct(*keys)), packed, "_key", how="left", wide=True).drop("_key")
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:

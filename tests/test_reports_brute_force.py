@@ -172,3 +172,13 @@ def test_hot_key_join_keeps_every_row(spark):
     for salts in (1, 3, 8):
         got = sorted(map(tuple, join_one_per_key(rows, per_key, "k", salts=salts).select("k", "v", "tag").collect()))
         assert got == sorted([("hot", i, "H") for i in range(50)] + [("cold", 1, "C")])
+
+
+def test_hot_key_join_with_a_wide_side_gives_the_same_rows(spark):
+    from lendmart.operators.skew import join_one_per_key
+
+    rows = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("none", 2), (None, 3)], "k string, v int")
+    per_key = spark.createDataFrame([("hot", "H"), ("cold", "C"), *((f"other {i}", "-") for i in range(100))], "k string, tag string")
+    for how in ("inner", "left"):
+        plain, wide = (join_one_per_key(rows, per_key, "k", how=how, wide=w).select("k", "v", "tag") for w in (False, True))
+        assert sorted(map(str, wide.collect())) == sorted(map(str, plain.collect()))
